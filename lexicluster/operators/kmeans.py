@@ -270,7 +270,7 @@ def _last_saved_round(spark: SparkSession, state_path: str):
     return r, cents
 
 
-def _assignment_stats(assigned: DataFrame) -> tuple[int, float]:
+def assignment_stats(assigned: DataFrame) -> tuple[int, float]:
     row = assigned.agg(F.countDistinct("cluster_id").alias("n"),
                        F.sum("sq_dist").alias("wsse")).first()
     return int(row.n), float(row.wsse or 0.0)
@@ -297,7 +297,11 @@ def kmeans(features: DataFrame, k: int | None = None, iterations: int = 20,
     if iterations < 0:
         raise ValueError("iterations must be >= 0")
     spark = _spark(features)
-    feats = features.select("doc_id", "term", "weight").persist(StorageLevel.MEMORY_AND_DISK)
+    feats = features.select("doc_id", "term", "weight")
+    # Persist here only when the caller has not; never release the caller's copy.
+    owned = feats.storageLevel == StorageLevel.NONE
+    if owned:
+        feats = feats.persist(StorageLevel.MEMORY_AND_DISK)
 
     start_round, cents = 0, None
     if state_path is not None:
@@ -325,7 +329,7 @@ def kmeans(features: DataFrame, k: int | None = None, iterations: int = 20,
                           max_broadcast_terms=max_broadcast_terms)
         assigned = assigned.persist(StorageLevel.MEMORY_AND_DISK)
         if trace:
-            n, wsse = _assignment_stats(assigned)
+            n, wsse = assignment_stats(assigned)
             history.append(RoundStats(r, len(summary.ids), wsse))
         if stop_at_fixed_point and previous is not None:
             moved = (assigned.join(previous.withColumnRenamed("cluster_id", "before"), "doc_id")
@@ -355,12 +359,13 @@ def kmeans(features: DataFrame, k: int | None = None, iterations: int = 20,
                    max_broadcast_terms=max_broadcast_terms).checkpoint()
     if trace:
         if not fixed:
-            n, wsse = _assignment_stats(final)
+            n, wsse = assignment_stats(final)
             history.append(RoundStats(r, len(summary.ids), wsse))
         last = history[-1]
         # After a fixed point every later round repeats the last one.
         for later in range(last.round + 1, iterations + 1) if fixed else []:
             history.append(RoundStats(later, last.n_clusters, last.wsse))
-    feats.unpersist()
+    if owned:
+        feats.unpersist()
     return KMeansResult(centroids=cents, assigned=final, trace=history,
                         rounds_run=r - start_round)
