@@ -77,7 +77,8 @@ def seed_doc_ids(doc_ids: DataFrame, k: int, seed: int = DEFAULT_SEED) -> list[i
 def centroids_from_docs(features: DataFrame, chosen: list[int]) -> DataFrame:
     """Centroid i is a copy of document chosen[i]: (cluster_id, doc_id, term, weight)."""
     spark = _spark(features)
-    picks = spark.createDataFrame(list(enumerate(chosen)), "cluster_id int, doc_id long")
+    id_type = features.schema["doc_id"].dataType.simpleString()
+    picks = spark.createDataFrame(list(enumerate(chosen)), f"cluster_id int, doc_id {id_type}")
     rows = (features.where(F.col("doc_id").isin(chosen) & (F.col("weight") != 0))
             .join(F.broadcast(picks), "doc_id")
             .select("cluster_id", "doc_id", "term", "weight"))
