@@ -97,42 +97,78 @@ def validate_reviews(reviews: DataFrame, businesses: DataFrame, reviewers: DataF
     return quarantine, passed
 
 
-def merge_changes(current: DataFrame, updates: DataFrame) -> DataFrame:
-    """Apply a change feed to the current reviews (one row per review_id).
-
-    The winning change of each review has the latest event_at, ties to the
-    higher update_id; arrival order plays no part.  Re-delivered changes are
-    exact copies of one update_id, so they collapse in the same aggregation
-    without a separate de-duplication pass.  A delete removes the review;
-    an upsert replaces it (source 'feed', updated_at = event_at); reviews
-    without changes keep their row (source 'base', updated_at = date).
-    Applying the same feed again gives the same table.
+# Columns a merged table carries beyond the public ones: the (event_at,
+# update_id) of the change last applied to each review, and whether it was a
+# delete.  A deleted review stays as a tombstone so that an older change
+# arriving later cannot bring it back.
+TRACKING_COLUMNS = ("change_event_at", "change_update_id", "deleted")
+
+
+def start_tracking(current: DataFrame) -> DataFrame:
+    """Current reviews (latest versions) as a merge table: source 'base', no change applied."""
+    return current.select(
+        "review_id", "user_id", "business_id", F.col("stars").cast("int").alias("stars"),
+        "text", F.col("date").alias("updated_at"), F.lit("base").alias("source"),
+        F.lit(None).cast("timestamp").alias("change_event_at"),
+        F.lit(None).cast("long").alias("change_update_id"),
+        F.lit(False).alias("deleted"))
+
+
+def apply_changes(tracked: DataFrame, updates: DataFrame) -> DataFrame:
+    """Apply a batch of changes to a merge table; the result is a merge table again.
+
+    Per review the batch's winning change has the latest event_at, ties to
+    the higher update_id; re-delivered changes are exact copies of one
+    update_id and collapse in the same aggregation.  The winner replaces the
+    stored row only if it outranks the change already applied (any change
+    outranks a base row), so applying batches in any grouping or order, or
+    applying one twice, gives the same table.
     """
-    change = F.struct("op", "user_id", "business_id", "stars", "text", "event_at")
+    change = F.struct("op", "user_id", "business_id", "stars", "text", "event_at", "update_id")
     winners = (updates.groupBy("review_id")
                .agg(F.max_by(change, F.struct("event_at", "update_id")).alias("w")))
-    # A table merged before already carries updated_at and source.
-    updated_at = F.col("updated_at" if "updated_at" in current.columns else "date")
-    source = F.col("source") if "source" in current.columns else F.lit("base")
-    base = current.select(
+    joined = tracked.join(winners, "review_id", "full_outer")
+    newer = F.col("w").isNotNull() & (
+        F.col("change_event_at").isNull()
+        | (F.struct(F.col("w.event_at"), F.col("w.update_id"))
+           > F.struct(F.col("change_event_at"), F.col("change_update_id"))))
+    is_delete = F.col("w.op") == "delete"
+
+    def pick(feed, kept, on_delete=None):
+        on_delete = F.lit(None) if on_delete is None else on_delete
+        return (F.when(newer & is_delete, on_delete)
+                .when(newer, feed).otherwise(kept))
+
+    return joined.select(
         "review_id",
-        F.struct("user_id", "business_id", "stars", "text",
-                 updated_at.alias("updated_at"), source.alias("source")).alias("b"))
-    joined = base.join(winners, "review_id", "full_outer")
-    from_feed = F.col("w").isNotNull()
-    merged = joined.where(~from_feed | (F.col("w.op") != "delete"))
+        pick(F.col("w.user_id"), F.col("user_id")).alias("user_id"),
+        pick(F.col("w.business_id"), F.col("business_id")).alias("business_id"),
+        pick(F.col("w.stars"), F.col("stars")).cast("int").alias("stars"),
+        pick(F.col("w.text"), F.col("text")).alias("text"),
+        pick(F.col("w.event_at"), F.col("updated_at"), F.col("w.event_at")).alias("updated_at"),
+        pick(F.lit("feed"), F.col("source"), F.lit("feed")).alias("source"),
+        pick(F.col("w.event_at"), F.col("change_event_at"), F.col("w.event_at"))
+        .alias("change_event_at"),
+        pick(F.col("w.update_id"), F.col("change_update_id"), F.col("w.update_id"))
+        .cast("long").alias("change_update_id"),
+        pick(F.lit(False), F.col("deleted"), F.lit(True)).alias("deleted"))
 
-    def pick(feed: Column, kept: Column) -> Column:
-        return F.when(from_feed, feed).otherwise(kept)
 
-    return merged.select(
-        "review_id",
-        pick(F.col("w.user_id"), F.col("b.user_id")).alias("user_id"),
-        pick(F.col("w.business_id"), F.col("b.business_id")).alias("business_id"),
-        pick(F.col("w.stars"), F.col("b.stars")).cast("int").alias("stars"),
-        pick(F.col("w.text"), F.col("b.text")).alias("text"),
-        pick(F.col("w.event_at"), F.col("b.updated_at")).alias("updated_at"),
-        pick(F.lit("feed"), F.col("b.source")).alias("source"))
+def current_rows(tracked: DataFrame) -> DataFrame:
+    """The public reviews table of a merge table: live rows, public columns."""
+    return tracked.where(~F.col("deleted")).select(*MERGED_COLUMNS)
+
+
+def merge_changes(current: DataFrame, updates: DataFrame) -> DataFrame:
+    """Apply a whole change feed to the current reviews (one row per review_id).
+
+    A delete removes the review; an upsert replaces it (source 'feed',
+    updated_at = event_at, nulls taken from the change); reviews without
+    changes keep their row (source 'base', updated_at = date); a delete of
+    an unknown review changes nothing.  The latest change by event_at wins,
+    ties to the higher update_id; arrival order plays no part.
+    """
+    return current_rows(apply_changes(start_tracking(current), updates))
 
 
 def prepared_corpus(reviews: DataFrame, more_than: int = MIN_WORDS,

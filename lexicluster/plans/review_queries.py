@@ -105,18 +105,18 @@ def merged_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def review_upsert_merge(spark: SparkSession, base_dir: str,
                         table_path: str | None = None) -> DataFrame:
-    """Merge the change feed into the current reviews table and return the new table.
+    """Merge the change feed into the current reviews table and return it.
 
-    The current table is written first; the merged result replaces it as a
-    new version of the same table folder.
+    The current table (latest version of each review) is written first; the
+    merge then commits the next version of the same table folder.
     """
     from lexicluster.sources.table import VersionedTable
 
     table = VersionedTable(spark, table_path or new_output_path(spark, "reviews-table"))
     if table.latest_version() is None:
-        table.commit(rv.latest_versions(reviews(spark, base_dir)))
-    table.commit(rv.merge_changes(table.read(), updates(spark, base_dir)))
-    return table.read()
+        table.commit(rv.start_tracking(rv.latest_versions(reviews(spark, base_dir))))
+    table.commit(rv.apply_changes(table.read(), updates(spark, base_dir)))
+    return rv.current_rows(table.read())
 
 
 # ---------------------------------------------------------------- clustering
