@@ -19,7 +19,7 @@ the doc_id partitioning of the features without a shuffle.  Otherwise the
 join shuffles on term and adaptive execution splits hot terms.
 
 The Lloyd loop runs on the Spark driver but only ever collects k-row
-summaries; each round's centroids are checkpointed to the shared folder, so
+summaries; each round's centroids are written to the shared folder, so
 lineage stays one round deep and a lost executor costs at most one round.
 """
 
@@ -244,9 +244,19 @@ class KMeansResult:
     rounds_run: int        # updates actually computed (a fixed point stops early)
 
 
-def _save_round(centroids: DataFrame, state_path: str, r: int) -> None:
-    (centroids.select("cluster_id", "term", "weight")
-     .write.mode("overwrite").parquet(os.path.join(state_path, f"round={r:05d}")))
+def _round_path(state_path: str, r: int) -> str:
+    return os.path.join(state_path, f"round={r:05d}")
+
+
+def _write_round(centroids: DataFrame, state_path: str, r: int) -> DataFrame:
+    """Write one round's centroids to the shared folder and read them back.
+
+    The write computes the centroids once; reading the files back cuts the
+    lineage, and the files are the restart point of the loop.
+    """
+    path = _round_path(state_path, r)
+    centroids.select("cluster_id", "term", "weight").write.mode("overwrite").parquet(path)
+    return _spark(centroids).read.schema(CENTROID_SCHEMA).parquet(path)
 
 
 def _last_saved_round(spark: SparkSession, state_path: str):
@@ -266,8 +276,7 @@ def _last_saved_round(spark: SparkSession, state_path: str):
     if not done:
         return None
     r = max(done)
-    cents = spark.read.schema(CENTROID_SCHEMA).parquet(
-        os.path.join(state_path, f"round={r:05d}"))
+    cents = spark.read.schema(CENTROID_SCHEMA).parquet(_round_path(state_path, r))
     return r, cents
 
 
@@ -304,6 +313,11 @@ def kmeans(features: DataFrame, k: int | None = None, iterations: int = 20,
     if owned:
         feats = feats.persist(StorageLevel.MEMORY_AND_DISK)
 
+    # Rounds are written under the restart folder when one is given, else
+    # under a folder of this run in the shared working folder.
+    from lexicluster.session import new_output_path
+
+    run_path = state_path or new_output_path(spark, "kmeans-run")
     start_round, cents = 0, None
     if state_path is not None:
         saved = _last_saved_round(spark, state_path)
@@ -314,18 +328,16 @@ def kmeans(features: DataFrame, k: int | None = None, iterations: int = 20,
             cents = init.select("cluster_id", "term", "weight")
         else:
             cents = seed_centroids(feats, k, seed).select("cluster_id", "term", "weight")
-        cents = cents.checkpoint()
-        if state_path is not None:
-            _save_round(cents, state_path, 0)
+        cents = _write_round(cents, run_path, 0)
 
     history: list[RoundStats] = []
     previous = None
     r = start_round
     fixed = False
+    summary = summarize_centroids(cents)
     while r < iterations and not fixed:
         if stop_after is not None and r - start_round >= stop_after:
             break
-        summary = summarize_centroids(cents)
         assigned = assign(feats, cents, summary=summary,
                           max_broadcast_terms=max_broadcast_terms)
         assigned = assigned.persist(StorageLevel.MEMORY_AND_DISK)
@@ -341,23 +353,22 @@ def kmeans(features: DataFrame, k: int | None = None, iterations: int = 20,
             # remaining round is this one again.
             assigned.unpersist()
             break
-        new_cents = update_centroids(feats, assigned).checkpoint()
+        cents = _write_round(update_centroids(feats, assigned), run_path, r + 1)
+        summary = summarize_centroids(cents)
         if previous is not None:
             previous.unpersist()
         previous = assigned
-        cents = new_cents
         r += 1
-        if state_path is not None:
-            _save_round(cents, state_path, r)
     if previous is not None:
         previous.unpersist()
 
     if fixed and state_path is not None and r < iterations:
-        _save_round(cents, state_path, iterations)
+        _write_round(cents, state_path, iterations)
 
-    summary = summarize_centroids(cents)
-    final = assign(feats, cents, summary=summary,
-                   max_broadcast_terms=max_broadcast_terms).checkpoint()
+    final_path = os.path.join(run_path, f"final-{r:05d}")
+    (assign(feats, cents, summary=summary, max_broadcast_terms=max_broadcast_terms)
+     .write.mode("overwrite").parquet(final_path))
+    final = spark.read.parquet(final_path)
     if trace:
         if not fixed:
             n, wsse = assignment_stats(final)

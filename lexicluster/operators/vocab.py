@@ -44,13 +44,15 @@ def index_vocabulary(vocab: DataFrame) -> DataFrame:
     passes), their sizes give each partition's starting offset, and a term's
     id is its offset plus its position in the partition.
     """
-    ranged = (vocab.select("term")
-              .repartitionByRange("term")
-              .sortWithinPartitions("term")
-              .select("term",
-                      F.spark_partition_id().alias("part"),
-                      F.monotonically_increasing_id().alias("mono"))
-              .checkpoint())
+    from lexicluster.session import materialize
+
+    ranged = materialize(vocab.select("term")
+                         .repartitionByRange("term")
+                         .sortWithinPartitions("term")
+                         .select("term",
+                                 F.spark_partition_id().alias("part"),
+                                 F.monotonically_increasing_id().alias("mono")),
+                         "vocab-ranges")
     # One row per partition: bounded by the partition count, not the data.
     sizes = (ranged.groupBy("part")
              .agg(F.count("*").alias("rows"), F.min("mono").alias("first_mono")))

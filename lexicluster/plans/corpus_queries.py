@@ -20,7 +20,7 @@ from lexicluster.operators import vocab
 from lexicluster.operators.prepare import joined_tokens, kept_corpus
 from lexicluster.plans.features import materialize_features
 from lexicluster.plans.jobs import cluster_corpus, lloyd_report
-from lexicluster.session import new_output_path, work_dir
+from lexicluster.session import materialize, new_output_path, work_dir
 from lexicluster.sources.corpus import read_corpus, read_text_lines, write_text_lines
 from lexicluster.sources.report_io import read_report, write_report
 
@@ -166,7 +166,7 @@ def dense_counts_top_terms(spark: SparkSession, base_dir: str, n: int = 100) ->
 def _tfidf_and_seeds(spark: SparkSession, base_dir: str, k: int = K):
     work_dir(spark)
     features = materialize_features(kept(spark, base_dir), "tfidf_ln")
-    seeds = km.seed_centroids(features, k).checkpoint()
+    seeds = materialize(km.seed_centroids(features, k), "seeds")
     return features, seeds
 
 
@@ -197,14 +197,14 @@ def assign_manhattan(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def centroid_update(spark: SparkSession, base_dir: str) -> DataFrame:
     features, seeds = _tfidf_and_seeds(spark, base_dir)
-    return km.update_centroids(features, km.assign(features, seeds).checkpoint())
+    return km.update_centroids(features, materialize(km.assign(features, seeds), "assigned"))
 
 
 def lloyd_step(spark: SparkSession, base_dir: str) -> DataFrame:
     """One round on word counts from the hash-order seeds."""
     work_dir(spark)
     features = materialize_features(kept(spark, base_dir), "counts")
-    seeds = km.seed_centroids(features, K).checkpoint()
+    seeds = materialize(km.seed_centroids(features, K), "seeds")
     return km.lloyd_step(features, seeds)
 
 

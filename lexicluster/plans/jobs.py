@@ -17,6 +17,7 @@ from lexicluster.operators.kmeans import DEFAULT_SEED, kmeans
 from lexicluster.operators.prepare import kept_corpus
 from lexicluster.operators.report import ALGORITHM_LABELS, build_report
 from lexicluster.plans.features import materialize_features
+from lexicluster.session import materialize
 from lexicluster.session import state_path as shared_state_path
 from lexicluster.sources.report_io import write_report
 
@@ -82,7 +83,7 @@ def cluster_corpus(spark: SparkSession, docs: DataFrame, mode: str, k: int,
 
         report = library_report(tokens, mode, k, iterations,
                                 seed if seed is not None else LIBRARY_SEED)
-    report = report.checkpoint()
+    report = materialize(report, "report")
     if output_path is not None:
         write_report(report, output_path)
     return report

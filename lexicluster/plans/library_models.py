@@ -23,7 +23,7 @@ from lexicluster.operators import vocab
 from lexicluster.operators.prepare import kept_corpus
 from lexicluster.plans.features import materialize_features
 from lexicluster.plans.jobs import LIBRARY_SEED, run_state_key, validate
-from lexicluster.session import state_path, work_dir
+from lexicluster.session import materialize, state_path, work_dir
 from lexicluster.sources.corpus import read_corpus
 
 KMEANS_K = 8
@@ -69,15 +69,15 @@ def kmeans_model(inputs: LibraryInputs, k: int, iterations: int, seed: int,
 
 def kmeans_centroids(inputs: LibraryInputs, model_path: str, k: int) -> DataFrame:
     spark = inputs.tokens.sparkSession
-    return models.centers_with_terms(
-        models.saved_kmeans_centers(spark, model_path), inputs.vocab, list(range(k))).checkpoint()
+    return materialize(models.centers_with_terms(
+        models.saved_kmeans_centers(spark, model_path), inputs.vocab, list(range(k))), "centers")
 
 
 def fit_kmeans_job(inputs: LibraryInputs, k: int, iterations: int, seed: int, model_path: str):
     model = kmeans_model(inputs, k, iterations, seed, model_path)
     centroids = kmeans_centroids(inputs, model_path, len(model.clusterCenters()))
     labels = models.predict(model, inputs.vectors)
-    return model, centroids, _labelled(inputs, labels, centroids).checkpoint()
+    return model, centroids, materialize(_labelled(inputs, labels, centroids), "labelled")
 
 
 def fit_bisecting_job(inputs: LibraryInputs, k: int, iterations: int, seed: int,
@@ -87,10 +87,10 @@ def fit_bisecting_job(inputs: LibraryInputs, k: int, iterations: int, seed: int,
     model = BisectingKMeansModel.load(model_path)
     spark = inputs.tokens.sparkSession
     n_leaves = len(model.clusterCenters())
-    centroids = models.centers_with_terms(models.driver_centers(spark, model), inputs.vocab,
-                                          list(range(n_leaves))).checkpoint()
+    centroids = materialize(models.centers_with_terms(
+        models.driver_centers(spark, model), inputs.vocab, list(range(n_leaves))), "centers")
     labels = models.predict(model, inputs.vectors)
-    return model, centroids, _labelled(inputs, labels, centroids).checkpoint()
+    return model, centroids, materialize(_labelled(inputs, labels, centroids), "labelled")
 
 
 def library_report(tokens: DataFrame, mode: str, k: int, iterations: int,

@@ -19,7 +19,7 @@ from lexicluster.operators import report as rep
 from lexicluster.operators import reviews as rv
 from lexicluster.operators.prepare import kept_corpus
 from lexicluster.plans.features import materialize_features
-from lexicluster.session import new_output_path, work_dir
+from lexicluster.session import materialize, new_output_path, work_dir
 from lexicluster.sources.corpus import CORPUS_SCHEMA, write_text_lines
 from lexicluster.sources.records import (read_businesses, read_reviewers, read_reviews,
                                          read_updates)
@@ -137,7 +137,7 @@ def cluster_reviews_end_to_end(spark: SparkSession, base_dir: str) -> DataFrame:
 
     corpus = prepare_corpus(spark, base_dir)
     _, report = _cluster_reviews(spark, corpus)
-    report = report.checkpoint()
+    report = materialize(report, "report")
     write_report(report, new_output_path(spark, "report-reviews"))
     return report
 
@@ -179,6 +179,6 @@ def recluster_after_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     refreshed = rv.prepared_corpus(merged, latest=False).persist(StorageLevel.MEMORY_AND_DISK)
     write_text_lines(refreshed, new_output_path(spark, "refreshed-corpus"))
     _, report = _cluster_reviews(spark, refreshed, init=previous.centroids)
-    report = report.checkpoint()
+    report = materialize(report, "report")
     write_report(report, new_output_path(spark, "report-refreshed"))
     return report

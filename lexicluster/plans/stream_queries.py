@@ -11,7 +11,7 @@ from lexicluster.operators import features as feat
 from lexicluster.operators import kmeans as km
 from lexicluster.operators import reviews as rv
 from lexicluster.plans.features import materialize_features
-from lexicluster.session import new_output_path, work_dir
+from lexicluster.session import materialize, new_output_path, work_dir
 from lexicluster.sources.records import read_reviews
 from lexicluster.sources.table import VersionedTable
 from lexicluster.streaming import feed as fs
@@ -50,7 +50,7 @@ def batch_model(spark: SparkSession, base_dir: str):
     features = materialize_features(tokens, "tfidf_ln")
     result = km.kmeans(features, K, ITERATIONS)
     counts = feat.term_counts(tokens)
-    idf_table = feat.idf(counts, tokens.count(), "e").checkpoint()
+    idf_table = materialize(feat.idf(counts, tokens.count(), "e"), "idf")
     return result.centroids, idf_table
 
 

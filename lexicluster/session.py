@@ -73,3 +73,15 @@ def new_output_path(spark: SparkSession, name: str) -> str:
 def state_path(spark: SparkSession, name: str) -> str:
     """A stable path under the shared folder for state that must outlive the run."""
     return os.path.join(work_dir(spark), "state", name)
+
+
+def materialize(df, name: str):
+    """Compute ``df`` once into the shared folder and return it read back.
+
+    Unlike an eager ``checkpoint()``, which computes an unpersisted input
+    twice (once to count it, once to write it), this writes once.  The files
+    survive executor loss and cut the lineage.
+    """
+    path = new_output_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
