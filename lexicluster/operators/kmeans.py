@@ -29,7 +29,7 @@ import dataclasses
 import os
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexicluster.functions.text import seed_order_key
@@ -122,6 +122,42 @@ def summarize_centroids(centroids: DataFrame) -> CentroidSummary:
         n_rows=sum(r.terms for r in rows))
 
 
+# Two centroid weights are the same when they differ by at most this much,
+# relative to the larger of 1 and the earlier weight.
+SAME_WEIGHT = 1e-12
+
+
+def summarize_and_compare(new: DataFrame, old: DataFrame) -> tuple[CentroidSummary, bool]:
+    """Summary of ``new`` and whether it repeats ``old`` exactly (up to rounding).
+
+    One aggregation over the full outer join of the two centroid tables:
+    at most k rows per table, so at most 2k rows reach the driver.
+    """
+    n = new.select("cluster_id", "term", F.col("weight").alias("nw"),
+                   F.lit(True).alias("in_new"))
+    o = old.select(F.col("cluster_id").alias("o_cluster_id"), F.col("term").alias("o_term"),
+                   F.col("weight").alias("ow"))
+    joined = n.join(o, (F.col("cluster_id") == F.col("o_cluster_id"))
+                    & F.col("term").eqNullSafe(F.col("o_term")), "full_outer")
+    differs = (F.col("nw").isNull() | F.col("ow").isNull()
+               | (F.abs(F.col("nw") - F.col("ow"))
+                  > F.lit(SAME_WEIGHT) * F.greatest(F.lit(1.0), F.abs(F.col("ow")))))
+    rows = (joined.groupBy(F.coalesce("cluster_id", "o_cluster_id").alias("cid"))
+            .agg(F.sum(F.col("nw") * F.col("nw")).alias("sq"),
+                 F.sum(F.abs("nw")).alias("l1"),
+                 F.count("term").alias("terms"),
+                 F.count("in_new").alias("rows"),
+                 F.sum(F.when(differs, 1).otherwise(0)).alias("diffs"))
+            .collect())
+    live = sorted((r for r in rows if r.rows > 0), key=lambda r: r.cid)
+    summary = CentroidSummary(
+        ids=[r.cid for r in live],
+        sq_norms={r.cid: float(r.sq or 0.0) for r in live},
+        l1_norms={r.cid: float(r.l1 or 0.0) for r in live},
+        n_rows=sum(r.terms for r in live))
+    return summary, all(r.diffs == 0 for r in rows)
+
+
 def _by_term(centroids: DataFrame, summary: CentroidSummary,
              max_broadcast_terms: int) -> DataFrame:
     by_term = (centroids.where(F.col("term").isNotNull())
@@ -225,6 +261,15 @@ def lloyd_step(features: DataFrame, centroids: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------
 # The loop
+#
+# Inside the loop the centroids of a round are one wide table: a row per
+# term with the running sum s<c> of the members' weights for every cluster c
+# in play, and one row with a null term holding each cluster's size (s<c>)
+# and squared error (e<c>).  The weight of a term in centroid c is
+# s<c> / size<c>.  One job per round joins the features to this table,
+# finds every document's nearest centroid with window sums over the
+# document, and aggregates the next table by term; partial aggregation runs
+# before the shuffle, so a hot term costs one row per map task.
 
 
 @dataclasses.dataclass
@@ -244,23 +289,147 @@ class KMeansResult:
     rounds_run: int        # updates actually computed (a fixed point stops early)
 
 
+@dataclasses.dataclass
+class _Round:
+    """A round's wide centroid table and its k-row summary."""
+
+    table: DataFrame
+    ids: list[int]
+    sizes: dict[int, float]
+    errors: dict[int, float]
+    sq_norms: dict[int, float]   # squared norm of each centroid (weights, not sums)
+    n_terms: int                 # rows of the table with a term
+
+    def weight(self, c: int):
+        return F.coalesce(F.col(f"s{c}"), F.lit(0.0)) / F.lit(self.sizes[c])
+
+
+def _sum_col(c: int) -> str:
+    return f"s{c}"
+
+
+def _err_col(c: int) -> str:
+    return f"e{c}"
+
+
+def _summarize_round(table: DataFrame) -> _Round:
+    """Collect sizes, errors and norms of a wide table: one row to the driver."""
+    ids = sorted(int(name[1:]) for name in table.columns if name.startswith("s"))
+    has_term = F.col("term").isNotNull()
+    aggs = [F.count(F.when(has_term, 1)).alias("n_terms")]
+    for c in ids:
+        sc = F.col(_sum_col(c))
+        aggs += [F.sum(F.when(~has_term, sc)).alias(f"size{c}"),
+                 F.sum(F.when(~has_term, F.col(_err_col(c)))).alias(f"err{c}"),
+                 F.sum(F.when(has_term, sc * sc)).alias(f"sq{c}")]
+    row = table.agg(*aggs).first()
+    live = [c for c in ids if (row[f"size{c}"] or 0) > 0]
+    sizes = {c: float(row[f"size{c}"]) for c in live}
+    return _Round(
+        table=table.select("term", *[_sum_col(c) for c in live], *[_err_col(c) for c in live]),
+        ids=live, sizes=sizes,
+        errors={c: float(row[f"err{c}"] or 0.0) for c in live},
+        sq_norms={c: float(row[f"sq{c}"] or 0.0) / (sizes[c] * sizes[c]) for c in live},
+        n_terms=int(row["n_terms"]))
+
+
+def _wide_from_long(centroids: DataFrame) -> DataFrame:
+    """A centroid table (cluster_id, term, weight) as a wide table of size 1 each."""
+    ids = sorted(r.cluster_id for r in centroids.select("cluster_id").distinct().collect())
+    terms = (centroids.where(F.col("term").isNotNull())
+             .groupBy("term")
+             .agg(*[F.sum(F.when(F.col("cluster_id") == c, F.col("weight"))).alias(_sum_col(c))
+                    for c in ids],
+                  *[F.lit(None).cast("double").alias(_err_col(c)) for c in ids]))
+    spark = _spark(centroids)
+    sizes = spark.createDataFrame(
+        [tuple([None] + [1.0] * len(ids) + [None] * len(ids))],
+        ", ".join(["term string"] + [f"{_sum_col(c)} double" for c in ids]
+                  + [f"{_err_col(c)} double" for c in ids]))
+    return terms.unionByName(sizes)
+
+
+def _long_from_wide(rnd: _Round) -> DataFrame:
+    """The centroids (cluster_id, term, weight) of a wide table; all-zero ones get a null row."""
+    spark = _spark(rnd.table)
+    if not rnd.ids:
+        return spark.createDataFrame([], CENTROID_SCHEMA)
+    entries = F.array(*[F.struct(F.lit(c).alias("cluster_id"), rnd.weight(c).alias("weight"))
+                        for c in rnd.ids])
+    rows = (rnd.table.where(F.col("term").isNotNull())
+            .select("term", F.inline(entries))
+            .where(F.col("weight") != 0)
+            .select(F.col("cluster_id").cast("int"), "term", "weight"))
+    ids = spark.createDataFrame([(c,) for c in rnd.ids], "cluster_id int")
+    empty = (ids.join(rows.select("cluster_id").distinct(), "cluster_id", "left_anti")
+             .select("cluster_id", F.lit(None).cast("string").alias("term"),
+                     F.lit(0.0).alias("weight")))
+    return rows.unionByName(empty)
+
+
+def _nearest_rows(feats: DataFrame, rnd: _Round, max_broadcast_terms: int) -> DataFrame:
+    """Every feature row with its document's nearest centroid and distance.
+
+    Columns: doc_id, term, weight, cluster_id, sq_dist, first (one row per
+    document is marked first).  Window sums over the document run on the
+    doc_id partitioning of the features.
+    """
+    table = rnd.table.where(F.col("term").isNotNull()).select(
+        "term", *[_sum_col(c) for c in rnd.ids])
+    if rnd.n_terms <= max_broadcast_terms:
+        table = F.broadcast(table)
+    joined = feats.join(table, "term", "left")
+    doc = Window.partitionBy("doc_id")
+    w = F.col("weight")
+    # Window sums first, as plain columns, so each is computed once.
+    sums = joined.select(
+        "doc_id", "term", "weight",
+        F.sum(w * w).over(doc).alias("x2"),
+        *[F.sum(w * rnd.weight(c)).over(doc).alias(f"dot{c}") for c in rnd.ids],
+        (F.col("term") == F.min("term").over(doc)).alias("first"))
+    candidates = []
+    for c in rnd.ids:
+        d = F.greatest(F.col("x2") + F.lit(rnd.sq_norms[c]) - F.lit(2.0) * F.col(f"dot{c}"),
+                       F.lit(0.0))
+        candidates.append(F.struct(F.round(d, TIE_DECIMALS).alias("r"),
+                                   F.lit(c).alias("cluster_id"), d.alias("d")))
+    best = sums.select("doc_id", "term", "weight", "first",
+                       F.array_min(F.array(*candidates)).alias("best"))
+    return best.select("doc_id", "term", "weight",
+                       F.col("best.cluster_id").cast("int").alias("cluster_id"),
+                       F.col("best.d").alias("sq_dist"), "first")
+
+
+def _next_table(rows: DataFrame, ids: list[int]) -> DataFrame:
+    """Aggregate the next wide table from the assigned feature rows."""
+    contrib = rows.select(F.explode(F.array(
+        F.struct("term", "cluster_id", F.col("weight").alias("w"),
+                 F.lit(None).cast("double").alias("e")),
+        F.when(F.col("first"), F.struct(F.lit(None).cast("string").alias("term"), "cluster_id",
+                                        F.lit(1.0).alias("w"), F.col("sq_dist").alias("e"))),
+    )).alias("x")).where(F.col("x").isNotNull()).select("x.*")
+    return contrib.groupBy("term").agg(
+        *[F.sum(F.when(F.col("cluster_id") == c, F.col("w"))).alias(_sum_col(c)) for c in ids],
+        *[F.sum(F.when(F.col("cluster_id") == c, F.col("e"))).alias(_err_col(c)) for c in ids])
+
+
 def _round_path(state_path: str, r: int) -> str:
     return os.path.join(state_path, f"round={r:05d}")
 
 
-def _write_round(centroids: DataFrame, state_path: str, r: int) -> DataFrame:
-    """Write one round's centroids to the shared folder and read them back.
+def _write_round(table: DataFrame, state_path: str, r: int) -> DataFrame:
+    """Write one round's wide table to the shared folder and read it back.
 
-    The write computes the centroids once; reading the files back cuts the
+    The write computes the round once; reading the files back cuts the
     lineage, and the files are the restart point of the loop.
     """
     path = _round_path(state_path, r)
-    centroids.select("cluster_id", "term", "weight").write.mode("overwrite").parquet(path)
-    return _spark(centroids).read.schema(CENTROID_SCHEMA).parquet(path)
+    table.write.mode("overwrite").parquet(path)
+    return _spark(table).read.parquet(path)
 
 
 def _last_saved_round(spark: SparkSession, state_path: str):
-    """(round, centroids) of the last fully written round, or None."""
+    """(round, wide table) of the last fully written round, or None."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     path = jvm.org.apache.hadoop.fs.Path(state_path)
@@ -276,8 +445,24 @@ def _last_saved_round(spark: SparkSession, state_path: str):
     if not done:
         return None
     r = max(done)
-    cents = spark.read.schema(CENTROID_SCHEMA).parquet(_round_path(state_path, r))
-    return r, cents
+    return r, spark.read.parquet(_round_path(state_path, r))
+
+
+def _same_centroids(new: _Round, old: _Round) -> bool:
+    """Whether two rounds hold the same centroids, up to the order of sums."""
+    if new.ids != old.ids or new.sizes != old.sizes:
+        return False
+    n = new.table.where(F.col("term").isNotNull()).select(
+        "term", *[new.weight(c).alias(f"n{c}") for c in new.ids])
+    o = old.table.where(F.col("term").isNotNull()).select(
+        F.col("term").alias("o_term"), *[old.weight(c).alias(f"o{c}") for c in old.ids])
+    joined = n.join(o, F.col("term") == F.col("o_term"), "full_outer")
+    differs = F.lit(False)
+    for c in new.ids:
+        a = F.coalesce(F.col(f"n{c}"), F.lit(0.0))
+        b = F.coalesce(F.col(f"o{c}"), F.lit(0.0))
+        differs = differs | (F.abs(a - b) > F.lit(SAME_WEIGHT) * F.greatest(F.lit(1.0), F.abs(b)))
+    return joined.where(differs).isEmpty()
 
 
 def assignment_stats(assigned: DataFrame) -> tuple[int, float]:
@@ -295,14 +480,18 @@ def kmeans(features: DataFrame, k: int | None = None, iterations: int = 20,
 
     Exactly ``iterations`` updates (assign, then mean), then one final
     assignment to the last centroids.  There is no tolerance test: the loop
-    only stops early at an exact fixed point, where the assignment repeats
-    and so every later round would reproduce the same centroids.
+    only stops early at a fixed point, where an update reproduces the
+    centroids it started from (to within 1e-12 relative, i.e. up to the
+    order of floating-point sums); since an assignment depends only on the
+    centroids, every later round would reproduce them again.
 
     ``init`` gives starting centroids (cluster_id, term, weight) instead of
     seeding k documents.  With ``state_path`` the centroids and the round
     number are saved after every round, and a later call with the same path
     resumes after the last saved round.  ``stop_after`` ends the call after
-    that many rounds (the state stays resumable).
+    that many rounds (the state stays resumable).  With ``trace`` the result
+    lists, for every round r, the squared error of assigning the documents
+    to the centroids after r updates.
     """
     if iterations < 0:
         raise ValueError("iterations must be >= 0")
@@ -318,66 +507,55 @@ def kmeans(features: DataFrame, k: int | None = None, iterations: int = 20,
     from lexicluster.session import new_output_path
 
     run_path = state_path or new_output_path(spark, "kmeans-run")
-    start_round, cents = 0, None
+    start_round, table = 0, None
     if state_path is not None:
         saved = _last_saved_round(spark, state_path)
         if saved is not None:
-            start_round, cents = saved
-    if cents is None:
+            start_round, table = saved
+    if table is None:
         if init is not None:
-            cents = init.select("cluster_id", "term", "weight")
+            start = init.select("cluster_id", "term", "weight")
         else:
-            cents = seed_centroids(feats, k, seed).select("cluster_id", "term", "weight")
-        cents = _write_round(cents, run_path, 0)
+            start = seed_centroids(feats, k, seed).select("cluster_id", "term", "weight")
+        table = _write_round(_wide_from_long(start), run_path, 0)
+    rnd = _summarize_round(table)
 
     history: list[RoundStats] = []
-    previous = None
     r = start_round
     fixed = False
-    summary = summarize_centroids(cents)
-    while r < iterations and not fixed:
+    while r < iterations:
         if stop_after is not None and r - start_round >= stop_after:
             break
-        assigned = assign(feats, cents, summary=summary,
-                          max_broadcast_terms=max_broadcast_terms)
-        assigned = assigned.persist(StorageLevel.MEMORY_AND_DISK)
-        if trace:
-            n, wsse = assignment_stats(assigned)
-            history.append(RoundStats(r, len(summary.ids), wsse))
-        if stop_at_fixed_point and previous is not None:
-            moved = (assigned.join(previous.withColumnRenamed("cluster_id", "before"), "doc_id")
-                     .where(F.col("cluster_id") != F.col("before")))
-            fixed = moved.isEmpty()
+        # One job: assign every document and aggregate the next centroids.
+        rows = _nearest_rows(feats, rnd, max_broadcast_terms)
+        nxt = _summarize_round(_write_round(_next_table(rows, rnd.ids), run_path, r + 1))
+        # The null-term row of the next table holds this round's assignment.
+        history.append(RoundStats(r, len(rnd.ids), sum(nxt.errors.values())))
+        fixed = stop_at_fixed_point and _same_centroids(nxt, rnd)
+        rnd = nxt
+        r += 1
         if fixed:
-            # The centroids would be recomputed from the same members: every
-            # remaining round is this one again.
-            assigned.unpersist()
+            # The next assignment depends only on the centroids, which
+            # repeat: every remaining round reproduces this one.
             break
-        cents = _write_round(update_centroids(feats, assigned), run_path, r + 1)
-        summary = summarize_centroids(cents)
-        if previous is not None:
-            previous.unpersist()
-        previous = assigned
-        r += 1
-    if previous is not None:
-        previous.unpersist()
-
-    if fixed and state_path is not None and r < iterations:
-        _write_round(cents, state_path, iterations)
+    fixed = fixed and r < iterations
+    if fixed and state_path is not None:
+        _write_round(rnd.table, state_path, iterations)
 
     final_path = os.path.join(run_path, f"final-{r:05d}")
-    (assign(feats, cents, summary=summary, max_broadcast_terms=max_broadcast_terms)
+    (_nearest_rows(feats, rnd, max_broadcast_terms).where(F.col("first"))
+     .select("doc_id", "cluster_id", "sq_dist")
      .write.mode("overwrite").parquet(final_path))
     final = spark.read.parquet(final_path)
+    centroids_path = os.path.join(run_path, f"centroids-{r:05d}")
+    _long_from_wide(rnd).write.mode("overwrite").parquet(centroids_path)
+    centroids = spark.read.schema(CENTROID_SCHEMA).parquet(centroids_path)
     if trace:
-        if not fixed:
-            n, wsse = assignment_stats(final)
-            history.append(RoundStats(r, len(summary.ids), wsse))
-        last = history[-1]
-        # After a fixed point every later round repeats the last one.
-        for later in range(last.round + 1, iterations + 1) if fixed else []:
-            history.append(RoundStats(later, last.n_clusters, last.wsse))
+        n, wsse = assignment_stats(final)
+        history.append(RoundStats(r, len(rnd.ids), wsse))
+        for later in range(r + 1, iterations + 1) if fixed else []:
+            history.append(RoundStats(later, len(rnd.ids), wsse))
     if owned:
         feats.unpersist()
-    return KMeansResult(centroids=cents, assigned=final, trace=history,
-                        rounds_run=r - start_round)
+    return KMeansResult(centroids=centroids, assigned=final,
+                        trace=history if trace else [], rounds_run=r - start_round)

@@ -8,11 +8,12 @@ over the union of the two sparse supports instead of through norms.
 
 from __future__ import annotations
 
-# Cleaning, tokenising and the more-than-50-words filter, as CTEs.
-_PREPARED = r"""
-docs AS (SELECT line_no AS doc_id, value AS text FROM review_lines),
+# Cleaning, tokenising and the more-than-50-words filter, as CTEs over a
+# source of (doc_id, text).
+_PREPARED_FROM = r"""
+docs AS ({source}),
 stripped AS (
-  SELECT doc_id, regexp_replace(text, '[^\p{L}\p{N}_ \t\n\r\f]', '', 'g') AS text FROM docs),
+  SELECT doc_id, regexp_replace(text, '[^\p{{L}}\p{{N}}_ \t\n\r\f]', '', 'g') AS text FROM docs),
 lowered AS (SELECT doc_id, lower(text) AS text FROM stripped),
 toks AS (
   SELECT doc_id,
@@ -22,7 +23,7 @@ kept AS (SELECT doc_id, tokens FROM toks WHERE len(tokens) > 50)
 """
 
 # Term counts, document frequency, idf and TF-IDF of the kept corpus.
-_FEATURES = _PREPARED + r""",
+_FEATURES_FROM = _PREPARED_FROM + r""",
 exploded AS (SELECT doc_id, unnest(tokens) AS term FROM kept),
 counts AS (SELECT doc_id, term, count(*)::DOUBLE AS weight FROM exploded GROUP BY doc_id, term),
 n_kept AS (SELECT count(*)::DOUBLE AS n FROM kept),
@@ -35,6 +36,12 @@ tfidf_log10 AS (SELECT tf.doc_id, tf.term, tf.weight * i.idf AS weight FROM tf J
 vocab AS (SELECT term, (row_number() OVER (ORDER BY term) - 1)::INTEGER AS term_id FROM dfs)
 """
 
+_LINES = "SELECT line_no AS doc_id, value AS text FROM review_lines"
+_DOCUMENTS = "SELECT doc_id, text FROM documents"
+
+_PREPARED = _PREPARED_FROM.format(source=_LINES)
+_FEATURES = _FEATURES_FROM.format(source=_LINES)
+
 # The first five kept documents in seeded MD5 order become centroids 0..4,
 # copied from the features table named by {x}.
 _SEEDS = r""",
