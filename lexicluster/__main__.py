@@ -14,11 +14,9 @@ from __future__ import annotations
 
 import argparse
 
-from pyspark.sql import functions as F
-
 from lexicluster.plans.jobs import MODES, cluster_corpus, validate
 from lexicluster.session import build_session
-from lexicluster.sources.corpus import read_corpus
+from lexicluster.sources.corpus import read_corpus, read_text_corpus
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -40,9 +38,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.format == "parquet":
         docs = read_corpus(spark, args.corpus)
     else:
-        # Text lines get unique ids; the seed order depends only on them.
-        docs = spark.read.text(args.corpus).select(
-            F.monotonically_increasing_id().alias("doc_id"), F.col("value").alias("text"))
+        docs = read_text_corpus(spark, args.corpus)
     cluster_corpus(spark, docs, args.mode, args.k, args.iterations, output_path=args.output,
                    seed=args.seed, normalize=args.normalize)
     return 0

@@ -312,17 +312,19 @@ def _err_col(c: int) -> str:
     return f"e{c}"
 
 
-def _summarize_round(table: DataFrame) -> _Round:
-    """Collect sizes, errors and norms of a wide table: one row to the driver."""
-    ids = sorted(int(name[1:]) for name in table.columns if name.startswith("s"))
+def _summary_exprs(ids: list[int]) -> list:
+    """Aggregates giving sizes, errors and squared norms of a wide table."""
     has_term = F.col("term").isNotNull()
-    aggs = [F.count(F.when(has_term, 1)).alias("n_terms")]
+    exprs = [F.count(F.when(has_term, 1)).alias("n_terms")]
     for c in ids:
         sc = F.col(_sum_col(c))
-        aggs += [F.sum(F.when(~has_term, sc)).alias(f"size{c}"),
-                 F.sum(F.when(~has_term, F.col(_err_col(c)))).alias(f"err{c}"),
-                 F.sum(F.when(has_term, sc * sc)).alias(f"sq{c}")]
-    row = table.agg(*aggs).first()
+        exprs += [F.sum(F.when(~has_term, sc)).alias(f"size{c}"),
+                  F.sum(F.when(~has_term, F.col(_err_col(c)))).alias(f"err{c}"),
+                  F.sum(F.when(has_term, sc * sc)).alias(f"sq{c}")]
+    return exprs
+
+
+def _round_from_summary(table: DataFrame, ids: list[int], row) -> _Round:
     live = [c for c in ids if (row[f"size{c}"] or 0) > 0]
     sizes = {c: float(row[f"size{c}"]) for c in live}
     return _Round(
@@ -333,6 +335,16 @@ def _summarize_round(table: DataFrame) -> _Round:
         n_terms=int(row["n_terms"]))
 
 
+def _table_ids(table: DataFrame) -> list[int]:
+    return sorted(int(name[1:]) for name in table.columns if name.startswith("s"))
+
+
+def _summarize_round(table: DataFrame) -> _Round:
+    """Collect sizes, errors and norms of a wide table: one row to the driver."""
+    ids = _table_ids(table)
+    return _round_from_summary(table, ids, table.agg(*_summary_exprs(ids)).first())
+
+
 def _wide_from_long(centroids: DataFrame) -> DataFrame:
     """A centroid table (cluster_id, term, weight) as a wide table of size 1 each."""
     ids = sorted(r.cluster_id for r in centroids.select("cluster_id").distinct().collect())
@@ -428,6 +440,22 @@ def _write_round(table: DataFrame, state_path: str, r: int) -> DataFrame:
     return _spark(table).read.parquet(path)
 
 
+def _write_and_summarize(table: DataFrame, state_path: str, r: int) -> _Round:
+    """Write a round and collect its summary in the same job.
+
+    The summary aggregates are observed while the rows are written, so no
+    second pass reads the table back.
+    """
+    from pyspark.sql import Observation
+
+    ids = _table_ids(table)
+    seen = Observation(f"round-{r}")
+    path = _round_path(state_path, r)
+    table.observe(seen, *_summary_exprs(ids)).write.mode("overwrite").parquet(path)
+    written = _spark(table).read.parquet(path)
+    return _round_from_summary(written, ids, seen.get)
+
+
 def _last_saved_round(spark: SparkSession, state_path: str):
     """(round, wide table) of the last fully written round, or None."""
     jvm = spark.sparkContext._jvm
@@ -528,7 +556,7 @@ def kmeans(features: DataFrame, k: int | None = None, iterations: int = 20,
             break
         # One job: assign every document and aggregate the next centroids.
         rows = _nearest_rows(feats, rnd, max_broadcast_terms)
-        nxt = _summarize_round(_write_round(_next_table(rows, rnd.ids), run_path, r + 1))
+        nxt = _write_and_summarize(_next_table(rows, rnd.ids), run_path, r + 1)
         # The null-term row of the next table holds this round's assignment.
         history.append(RoundStats(r, len(rnd.ids), sum(nxt.errors.values())))
         fixed = stop_at_fixed_point and _same_centroids(nxt, rnd)

@@ -161,3 +161,70 @@ BY_QUERY = {
     "minimum_slice_documents": MINIMUM_SLICE_DOCUMENTS,
     "kmeans_counts_documents": KMEANS_COUNTS_DOCUMENTS,
 }
+
+
+# The same loop over the prepared reviews, documents keyed by review_id.
+def _review_corpus() -> str:
+    from lexicluster.plans.review_sql import PREPARE_CORPUS
+
+    return f"SELECT review_id AS doc_id, value AS text FROM ({PREPARE_CORPUS})"
+
+
+_REVIEWS_TFIDF_20 = _lloyd(_review_corpus(), "tfidf_ln", 20)
+
+# Flattened report of the end-to-end review clustering (one row per cluster).
+CLUSTER_REVIEWS_END_TO_END_FLAT = (_REVIEWS_TFIDF_20 + r"""
+SELECT 'TF-IDF' AS algorithm, (SELECT sum(error) FROM stats) AS wsse,
+       cluster_id, size, error, terms
+FROM report
+""")
+
+CLUSTER_STAR_PROFILE = (_REVIEWS_TFIDF_20 + r""",
+latest AS (
+  SELECT DISTINCT review_id, stars, business_id FROM reviews
+  QUALIFY date = max(date) OVER (PARTITION BY review_id)),
+members AS (
+  SELECT f.cluster_id, l.stars, l.business_id
+  FROM final f JOIN latest l ON l.review_id = f.doc_id)
+SELECT cluster_id::INTEGER AS cluster_id, count(*)::BIGINT AS size,
+       count(*) FILTER (WHERE stars BETWEEN 1 AND 5)::BIGINT AS rated,
+       avg(stars) FILTER (WHERE stars BETWEEN 1 AND 5) AS avg_stars,
+       count(DISTINCT business_id)::BIGINT AS businesses,
+       count(DISTINCT business_id) FILTER (
+         WHERE business_id IN (SELECT business_id FROM businesses))::BIGINT AS known_businesses
+FROM members GROUP BY cluster_id
+""")
+
+# Flattened reports of the W and T jobs over the corpus table, and of T with
+# each document scaled to unit length.
+CLUSTER_TFIDF_REPORT_FLAT = CLUSTER_REPORT
+
+CLUSTER_COUNTS_REPORT_FLAT = (_COUNTS_20 + r"""
+SELECT 'K-means' AS algorithm, (SELECT sum(error) FROM stats) AS wsse,
+       cluster_id, size, error, terms
+FROM report
+""")
+
+_L2_FEATURES = r"""(
+  SELECT doc_id, term,
+         CASE WHEN sum(weight * weight) OVER (PARTITION BY doc_id) = 0 THEN 0.0
+              ELSE weight / sqrt(sum(weight * weight) OVER (PARTITION BY doc_id)) END AS weight
+  FROM tfidf_ln)"""
+
+CLUSTER_TFIDF_NORMALIZED_REPORT_FLAT = (_lloyd(_LINES, _L2_FEATURES, 20) + r"""
+SELECT 'TF-IDF' AS algorithm, (SELECT sum(error) FROM stats) AS wsse,
+       cluster_id, size, error, terms
+FROM report
+""")
+
+BY_QUERY["cluster_star_profile"] = CLUSTER_STAR_PROFILE
+
+# Report-shaped jobs, compared after flattening their single report row.
+FLAT_REPORTS = {
+    "cluster_tfidf_report": CLUSTER_TFIDF_REPORT_FLAT,
+    "cluster_counts_report": CLUSTER_COUNTS_REPORT_FLAT,
+    "cluster_tfidf_normalized_report": CLUSTER_TFIDF_NORMALIZED_REPORT_FLAT,
+    "cluster_reviews_end_to_end": CLUSTER_REVIEWS_END_TO_END_FLAT,
+    "kmeans_restart": CLUSTER_TFIDF_REPORT_FLAT,
+    "report_json_roundtrip": CLUSTER_TFIDF_REPORT_FLAT,
+}

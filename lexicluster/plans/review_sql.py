@@ -82,6 +82,19 @@ UNION ALL SELECT line_no, 'spacing', NULL FROM lines WHERE respaced <> value
 UNION ALL SELECT line_no, 'repeat', first_line_no FROM lines WHERE first_line_no < line_no
 """
 
+STREAM_TERM_DF_DAILY = r"""
+WITH changes AS (
+  SELECT DISTINCT update_id, review_id, event_at, text FROM review_updates
+  WHERE op = 'upsert' AND text IS NOT NULL),
+toks AS (
+  SELECT review_id, CAST(event_at AS DATE) AS day,
+         list_filter(string_split_regex(lower(regexp_replace(text,
+             '[^\p{L}\p{N}_ \t\n\r\f]', '', 'g')), '[ \t\n\r\f]+'), lambda x: x <> '') AS tokens
+  FROM changes),
+terms AS (SELECT DISTINCT day, unnest(tokens) AS term, review_id FROM toks)
+SELECT day, term, count(*)::BIGINT AS reviews FROM terms GROUP BY day, term
+"""
+
 BY_QUERY = {
     "extract_text": EXTRACT_TEXT,
     "review_dedup_latest": REVIEW_DEDUP_LATEST,
@@ -90,4 +103,5 @@ BY_QUERY = {
     "review_upsert_merge": REVIEW_UPSERT_MERGE,
     "review_feed_stream_merge": REVIEW_UPSERT_MERGE,
     "corpus_line_checks": CORPUS_LINE_CHECKS,
+    "stream_term_df_daily": STREAM_TERM_DF_DAILY,
 }

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,6 +42,33 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
+def read_text_corpus(spark: SparkSession, path: str) -> DataFrame:
+    """Read a text folder as documents (doc_id, text), doc_id the line ordinal.
+
+    Ordinals follow file name, then position in the file, whatever the split
+    size: each file split is identified by its file and start offset, its
+    lines are numbered within the task that reads it, and a split's first
+    ordinal is the number of lines in all earlier splits.  Only one row per
+    split (not per line) is counted on the driver side of that offset sum.
+    """
+    from lexicluster.session import materialize
+
+    lines = materialize(
+        spark.read.text(path).select(
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("start"),
+            F.monotonically_increasing_id().alias("pos"),
+            F.col("value").alias("text")),
+        "text-lines")
+    splits = (lines.groupBy("file", "start")
+              .agg(F.count("*").alias("rows"), F.min("pos").alias("first_pos")))
+    order = Window.orderBy("file", "start")
+    offsets = splits.select("file", "start", "first_pos",
+                            (F.sum("rows").over(order) - F.col("rows")).alias("offset"))
+    return (lines.join(F.broadcast(offsets), ["file", "start"])
+            .select((F.col("offset") + F.col("pos") - F.col("first_pos")).alias("doc_id"), "text"))
+
+
 def write_text_lines(lines: DataFrame, path: str, column: str = "value") -> None:
     """Write one string column as a UTF-8 text folder, one row per line."""
     lines.select(F.col(column).alias("value")).write.mode("errorifexists").text(path)

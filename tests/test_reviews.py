@@ -186,3 +186,19 @@ def test_versioned_table_ignores_unfinished_versions(spark, tmp_path):
     os.makedirs(table.version_path(1))
     assert table.latest_version() == 0
     assert table.read().count() == 3
+
+
+def test_text_corpus_ordinals_ignore_splits(spark, tmp_path):
+    from lexicluster.sources.corpus import read_text_corpus
+
+    folder = tmp_path / "corpus"
+    folder.mkdir()
+    lines = [f"line {i} " + "x" * (i % 17) for i in range(3000)]
+    (folder / "a.txt").write_text("\n".join(lines[:2000]) + "\n")
+    (folder / "b.txt").write_text("\n".join(lines[2000:]) + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        got = {r.doc_id: r.text for r in read_text_corpus(spark, str(folder)).collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert got == dict(enumerate(lines))
