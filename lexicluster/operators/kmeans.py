@@ -524,9 +524,9 @@ def kmeans(features: DataFrame, k: int | None = None, iterations: int = 20,
     if iterations < 0:
         raise ValueError("iterations must be >= 0")
     spark = _spark(features)
-    feats = features.select("doc_id", "term", "weight")
     # Persist here only when the caller has not; never release the caller's copy.
-    owned = feats.storageLevel == StorageLevel.NONE
+    owned = features.storageLevel == StorageLevel.NONE
+    feats = features.select("doc_id", "term", "weight")
     if owned:
         feats = feats.persist(StorageLevel.MEMORY_AND_DISK)
 

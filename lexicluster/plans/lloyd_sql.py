@@ -228,3 +228,74 @@ FLAT_REPORTS = {
     "kmeans_restart": CLUSTER_TFIDF_REPORT_FLAT,
     "report_json_roundtrip": CLUSTER_TFIDF_REPORT_FLAT,
 }
+
+
+# Each distinct long-enough upsert of the change feed scored against the
+# final TF-IDF centroids of the corpus table: tf over all its tokens, the
+# corpus idf (unknown terms dropped), nearest centroid by the usual rule.
+STREAM_ASSIGN_REVIEWS = (_TFIDF_20 + r""",
+changes AS (
+  SELECT DISTINCT update_id, review_id, text FROM review_updates WHERE op = 'upsert'),
+change_tokens AS (
+  SELECT update_id, review_id,
+         list_filter(string_split_regex(lower(regexp_replace(coalesce(text, ''),
+             '[^\p{L}\p{N}_ \t\n\r\f]', '', 'g')), '[ \t\n\r\f]+'), lambda x: x <> '') AS tokens
+  FROM changes),
+long_changes AS (SELECT * FROM change_tokens WHERE len(tokens) > 50),
+change_counts AS (
+  SELECT update_id, term, count(*)::DOUBLE AS n
+  FROM (SELECT update_id, unnest(tokens) AS term FROM long_changes) GROUP BY ALL),
+change_tf AS (
+  SELECT update_id, term, n / max(n) OVER (PARTITION BY update_id) AS tf FROM change_counts),
+change_feats AS (
+  SELECT t.update_id, t.term, t.tf * i.idf AS weight FROM change_tf t JOIN idf_ln i USING (term)),
+change_norms AS (
+  SELECT c.update_id, coalesce(sum(f.weight * f.weight), 0) AS x2
+  FROM long_changes c LEFT JOIN change_feats f USING (update_id) GROUP BY c.update_id),
+cent_norms AS (
+  SELECT cluster_id, coalesce(sum(weight * weight), 0) AS c2 FROM final_centroids GROUP BY cluster_id),
+change_shared AS (
+  SELECT f.update_id, c.cluster_id, sum((f.weight - c.weight) ^ 2) AS both_sq,
+         sum(f.weight ^ 2) AS x_sq, sum(c.weight ^ 2) AS c_sq
+  FROM change_feats f JOIN final_centroids c ON c.term = f.term GROUP BY ALL),
+change_dist AS (
+  SELECT d.update_id, n.cluster_id,
+         greatest(coalesce(s.both_sq, 0) + (d.x2 - coalesce(s.x_sq, 0))
+                  + (n.c2 - coalesce(s.c_sq, 0)), 0) AS sq
+  FROM change_norms d CROSS JOIN cent_norms n
+  LEFT JOIN change_shared s ON s.update_id = d.update_id AND s.cluster_id = n.cluster_id)
+SELECT d.update_id, c.review_id, d.cluster_id::INTEGER AS cluster_id, d.sq AS sq_dist
+FROM change_dist d JOIN long_changes c USING (update_id)
+QUALIFY row_number() OVER (PARTITION BY d.update_id ORDER BY round(d.sq, 6), d.cluster_id) = 1
+""")
+
+BY_QUERY["stream_assign_reviews"] = STREAM_ASSIGN_REVIEWS
+
+
+# The loop started from given centroids {init} (cluster_id, term, weight)
+# instead of hash-order seeds; cluster ids are kept.
+_SEED_BLOCK = _LLOYD[_LLOYD.index("ks AS ("):_LLOYD.index("lloyd(kk, r, cluster_id, term, weight) AS (")]
+_LLOYD_FROM_INIT = _LLOYD.replace(_SEED_BLOCK, r"""ks AS (SELECT 5 AS kk),
+seeds AS (SELECT 5 AS kk, 0 AS r, cluster_id, term, weight FROM {init}),
+""")
+
+
+def _merged_corpus() -> str:
+    from lexicluster.plans.review_sql import REVIEW_UPSERT_MERGE
+
+    return f"SELECT review_id AS doc_id, text FROM ({REVIEW_UPSERT_MERGE})"
+
+
+_PREVIOUS_CENTROIDS = ("(" + _REVIEWS_TFIDF_20 +
+                       " SELECT cluster_id, term, weight FROM final_centroids)")
+
+RECLUSTER_AFTER_MERGE_FLAT = (
+    "WITH RECURSIVE " + _FEATURES_FROM.format(source=_merged_corpus())
+    + _LLOYD_FROM_INIT.format(features="tfidf_ln", iterations=20, init=_PREVIOUS_CENTROIDS)
+    + r"""
+SELECT 'TF-IDF' AS algorithm, (SELECT sum(error) FROM stats) AS wsse,
+       cluster_id, size, error, terms
+FROM report
+""")
+
+FLAT_REPORTS["recluster_after_merge"] = RECLUSTER_AFTER_MERGE_FLAT

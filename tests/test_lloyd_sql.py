@@ -13,13 +13,16 @@ FOLDERS = ("sf0.01", "odd")
 
 # Jobs also run on the odd-rows copy; the rest run on sf0.01 only.
 ON_ODD = {"kmeans_tfidf", "kmeans_counts", "cluster_report", "wsse_by_round",
-          "cluster_star_profile"}
+          "cluster_star_profile", "stream_assign_reviews"}
 
 
 def _job(name):
     from lexicluster.plans import review_queries as rq
 
-    return getattr(cq, name, None) or getattr(dq, name, None) or getattr(rq, name)
+    from lexicluster.plans import stream_queries as sq
+
+    return (getattr(cq, name, None) or getattr(dq, name, None) or getattr(rq, name, None)
+            or getattr(sq, name))
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
