@@ -122,42 +122,6 @@ def summarize_centroids(centroids: DataFrame) -> CentroidSummary:
         n_rows=sum(r.terms for r in rows))
 
 
-# Two centroid weights are the same when they differ by at most this much,
-# relative to the larger of 1 and the earlier weight.
-SAME_WEIGHT = 1e-12
-
-
-def summarize_and_compare(new: DataFrame, old: DataFrame) -> tuple[CentroidSummary, bool]:
-    """Summary of ``new`` and whether it repeats ``old`` exactly (up to rounding).
-
-    One aggregation over the full outer join of the two centroid tables:
-    at most k rows per table, so at most 2k rows reach the driver.
-    """
-    n = new.select("cluster_id", "term", F.col("weight").alias("nw"),
-                   F.lit(True).alias("in_new"))
-    o = old.select(F.col("cluster_id").alias("o_cluster_id"), F.col("term").alias("o_term"),
-                   F.col("weight").alias("ow"))
-    joined = n.join(o, (F.col("cluster_id") == F.col("o_cluster_id"))
-                    & F.col("term").eqNullSafe(F.col("o_term")), "full_outer")
-    differs = (F.col("nw").isNull() | F.col("ow").isNull()
-               | (F.abs(F.col("nw") - F.col("ow"))
-                  > F.lit(SAME_WEIGHT) * F.greatest(F.lit(1.0), F.abs(F.col("ow")))))
-    rows = (joined.groupBy(F.coalesce("cluster_id", "o_cluster_id").alias("cid"))
-            .agg(F.sum(F.col("nw") * F.col("nw")).alias("sq"),
-                 F.sum(F.abs("nw")).alias("l1"),
-                 F.count("term").alias("terms"),
-                 F.count("in_new").alias("rows"),
-                 F.sum(F.when(differs, 1).otherwise(0)).alias("diffs"))
-            .collect())
-    live = sorted((r for r in rows if r.rows > 0), key=lambda r: r.cid)
-    summary = CentroidSummary(
-        ids=[r.cid for r in live],
-        sq_norms={r.cid: float(r.sq or 0.0) for r in live},
-        l1_norms={r.cid: float(r.l1 or 0.0) for r in live},
-        n_rows=sum(r.terms for r in live))
-    return summary, all(r.diffs == 0 for r in rows)
-
-
 def _by_term(centroids: DataFrame, summary: CentroidSummary,
              max_broadcast_terms: int) -> DataFrame:
     by_term = (centroids.where(F.col("term").isNotNull())
@@ -476,6 +440,11 @@ def _last_saved_round(spark: SparkSession, state_path: str):
     return r, spark.read.parquet(_round_path(state_path, r))
 
 
+# Two centroid weights are the same when they differ by at most this much,
+# relative to the larger of 1 and the earlier weight.
+SAME_WEIGHT = 1e-12
+
+
 def _same_centroids(new: _Round, old: _Round) -> bool:
     """Whether two rounds hold the same centroids, up to the order of sums."""
     if new.ids != old.ids or new.sizes != old.sizes:
@@ -528,6 +497,8 @@ def kmeans(features: DataFrame, k: int | None = None, iterations: int = 20,
     owned = features.storageLevel == StorageLevel.NONE
     feats = features.select("doc_id", "term", "weight")
     if owned:
+        # Grouped by document once, so the per-round windows need no sort.
+        feats = feats.sortWithinPartitions("doc_id")
         feats = feats.persist(StorageLevel.MEMORY_AND_DISK)
 
     # Rounds are written under the restart folder when one is given, else

@@ -21,6 +21,9 @@ def materialize_features(tokens: DataFrame, kind: str,
                          max_broadcast_terms: int = MAX_BROADCAST_TERMS) -> DataFrame:
     """Long-form features of a doc_id-partitioned token table, persisted.
 
+    The result is hash-partitioned by doc_id and sorted by doc_id within
+    each partition.
+
     For TF-IDF, the IDF table is computed first and its row count checked: up
     to ``max_broadcast_terms`` terms it is broadcast, so the document side
     never leaves its doc_id partitioning; beyond that it is joined by a
@@ -31,7 +34,7 @@ def materialize_features(tokens: DataFrame, kind: str,
     tokens = tokens.persist(StorageLevel.MEMORY_AND_DISK)
     counts = feat.term_counts(tokens)
     if kind == "counts":
-        return counts.persist(StorageLevel.MEMORY_AND_DISK)
+        return counts.sortWithinPartitions("doc_id").persist(StorageLevel.MEMORY_AND_DISK)
     n_docs = tokens.count()
     base = "10" if kind == "tfidf_log10" else "e"
     idf_table = feat.idf(counts, n_docs, base).persist(StorageLevel.MEMORY_AND_DISK)
@@ -42,4 +45,6 @@ def materialize_features(tokens: DataFrame, kind: str,
         features = features.repartition("doc_id")
     if kind == "tfidf_ln_l2":
         features = feat.l2_normalize(features)
-    return features.persist(StorageLevel.MEMORY_AND_DISK)
+    # Sorted by document within each partition, so per-document windows over
+    # the cached table need no sort of their own.
+    return features.sortWithinPartitions("doc_id").persist(StorageLevel.MEMORY_AND_DISK)

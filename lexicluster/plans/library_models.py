@@ -23,7 +23,7 @@ from lexicluster.operators import vocab
 from lexicluster.operators.prepare import kept_corpus
 from lexicluster.plans.features import materialize_features
 from lexicluster.plans.jobs import LIBRARY_SEED, run_state_key, validate
-from lexicluster.session import materialize, state_path, work_dir
+from lexicluster.session import materialize, path_exists, state_path, work_dir
 from lexicluster.sources.corpus import read_corpus
 
 KMEANS_K = 8
@@ -59,12 +59,11 @@ def _labelled(inputs: LibraryInputs, labels: DataFrame, centroids: DataFrame) ->
 def kmeans_model(inputs: LibraryInputs, k: int, iterations: int, seed: int,
                  model_path: str) -> KMeansModel:
     """Fit and save library k-means, or load it if this exact fit was saved."""
-    try:
-        return KMeansModel.load(model_path)
-    except Exception:
+    spark = inputs.tokens.sparkSession
+    if not path_exists(spark, os.path.join(model_path, "metadata", "_SUCCESS")):
         model = models.fit_kmeans(inputs.vectors, k, iterations, seed)
         model.write().overwrite().save(model_path)
-        return KMeansModel.load(model_path)
+    return KMeansModel.load(model_path)
 
 
 def kmeans_centroids(inputs: LibraryInputs, model_path: str, k: int) -> DataFrame:

@@ -299,3 +299,28 @@ FROM report
 """)
 
 FLAT_REPORTS["recluster_after_merge"] = RECLUSTER_AFTER_MERGE_FLAT
+
+
+CLUSTER_CATEGORY_PROFILE = (_REVIEWS_TFIDF_20 + r""",
+latest AS (
+  SELECT DISTINCT review_id, business_id FROM reviews
+  QUALIFY date = max(date) OVER (PARTITION BY review_id)),
+members AS (SELECT f.cluster_id, l.business_id FROM final f JOIN latest l ON l.review_id = f.doc_id),
+member_sizes AS (SELECT cluster_id, count(*) AS size FROM members GROUP BY cluster_id),
+business_categories AS (
+  SELECT DISTINCT business_id, trim(c) AS category
+  FROM (SELECT business_id, unnest(string_split(categories, ',')) AS c
+        FROM businesses WHERE categories IS NOT NULL)
+  WHERE trim(c) <> ''),
+category_counts AS (
+  SELECT m.cluster_id, b.category, count(*) AS reviews
+  FROM members m JOIN business_categories b USING (business_id) GROUP BY ALL),
+category_ranks AS (
+  SELECT *, row_number() OVER (PARTITION BY cluster_id ORDER BY reviews DESC, category) AS rank
+  FROM category_counts QUALIFY rank <= 5)
+SELECT r.cluster_id::INTEGER AS cluster_id, r.rank::INTEGER AS rank, r.category,
+       r.reviews::BIGINT AS reviews, r.reviews / s.size AS share
+FROM category_ranks r JOIN member_sizes s USING (cluster_id)
+""")
+
+BY_QUERY["cluster_category_profile"] = CLUSTER_CATEGORY_PROFILE

@@ -98,11 +98,6 @@ def approx_frequent_terms(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- change feed
 
 
-def merged_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rv.merge_changes(rv.latest_versions(reviews(spark, base_dir)),
-                            updates(spark, base_dir))
-
-
 def review_upsert_merge(spark: SparkSession, base_dir: str,
                         table_path: str | None = None) -> DataFrame:
     """Merge the change feed into the current reviews table and return it.
@@ -182,3 +177,40 @@ def recluster_after_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     report = materialize(report, "report")
     write_report(report, new_output_path(spark, "report-refreshed"))
     return report
+
+
+def cluster_category_profile(spark: SparkSession, base_dir: str, top: int = 5) -> DataFrame:
+    """The business categories most common among each review cluster's members.
+
+    Members are the reviews of the end-to-end TF-IDF clustering; each member
+    counts once for every category of its business (comma lists split and
+    trimmed; businesses without categories add nothing).  One row per
+    (cluster_id, rank) for the ``top`` categories by members, ties by
+    category: (cluster_id, rank, category, reviews, share), share being
+    reviews / cluster size.
+    """
+    from pyspark.sql import Window
+
+    result, _ = _cluster_reviews(spark, prepare_corpus(spark, base_dir))
+    latest = rv.latest_versions(reviews(spark, base_dir)).select("review_id", "business_id")
+    members = result.assigned.select(F.col("doc_id").alias("review_id"), "cluster_id") \
+        .join(latest, "review_id")
+    sizes = members.groupBy("cluster_id").agg(F.count("*").alias("size"))
+    businesses = read_businesses(spark, _path(base_dir, "businesses"))
+    categories = (businesses.where(F.col("categories").isNotNull())
+                  .select("business_id",
+                          F.array_distinct(F.filter(
+                              F.transform(F.split("categories", ","), lambda c: F.trim(c)),
+                              lambda c: c != F.lit(""))).alias("categories"))
+                  .persist(StorageLevel.MEMORY_AND_DISK))
+    if categories.count() <= rv.MAX_BROADCAST_KEYS:
+        categories = F.broadcast(categories)
+    counts = (members.join(categories, "business_id")
+              .select("cluster_id", F.explode("categories").alias("category"))
+              .groupBy("cluster_id", "category").agg(F.count("*").alias("reviews")))
+    order = Window.partitionBy("cluster_id").orderBy(F.col("reviews").desc(), F.col("category"))
+    ranked = counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    return (ranked.join(F.broadcast(sizes), "cluster_id")
+            .select(F.col("cluster_id").cast("int"), F.col("rank").cast("int"), "category",
+                    F.col("reviews").cast("long"),
+                    (F.col("reviews") / F.col("size")).alias("share")))
