@@ -47,6 +47,10 @@ MAX_BROADCAST_TERMS = 2_000_000
 
 CENTROID_SCHEMA = "cluster_id int, term string, weight double"
 
+# Layout of the per-round state the loop writes; part of every restart key,
+# so state written in another layout is never resumed.
+STATE_FORMAT = "wide-sums-1"
+
 METRICS = ("sqeuclidean", "euclidean", "manhattan")
 
 
@@ -405,19 +409,12 @@ def _write_round(table: DataFrame, state_path: str, r: int) -> DataFrame:
 
 
 def _write_and_summarize(table: DataFrame, state_path: str, r: int) -> _Round:
-    """Write a round and collect its summary in the same job.
-
-    The summary aggregates are observed while the rows are written, so no
-    second pass reads the table back.
-    """
-    from pyspark.sql import Observation
-
-    ids = _table_ids(table)
-    seen = Observation(f"round-{r}")
-    path = _round_path(state_path, r)
-    table.observe(seen, *_summary_exprs(ids)).write.mode("overwrite").parquet(path)
-    written = _spark(table).read.parquet(path)
-    return _round_from_summary(written, ids, seen.get)
+    """Write a round to the shared folder and collect its summary from the files."""
+    written = _write_round(table, state_path, r)
+    rnd = _summarize_round(written)
+    if not rnd.ids:
+        raise RuntimeError(f"round {r} at {state_path} holds no cluster sizes")
+    return rnd
 
 
 def _last_saved_round(spark: SparkSession, state_path: str):
@@ -437,7 +434,10 @@ def _last_saved_round(spark: SparkSession, state_path: str):
     if not done:
         return None
     r = max(done)
-    return r, spark.read.parquet(_round_path(state_path, r))
+    table = spark.read.parquet(_round_path(state_path, r))
+    if "term" not in table.columns or not _table_ids(table):
+        raise ValueError(f"{state_path} holds rounds of another layout; use a new state path")
+    return r, table
 
 
 # Two centroid weights are the same when they differ by at most this much,
@@ -518,6 +518,8 @@ def kmeans(features: DataFrame, k: int | None = None, iterations: int = 20,
             start = seed_centroids(feats, k, seed).select("cluster_id", "term", "weight")
         table = _write_round(_wide_from_long(start), run_path, 0)
     rnd = _summarize_round(table)
+    if not rnd.ids:
+        raise RuntimeError(f"the starting centroids in {run_path} hold no cluster sizes")
 
     history: list[RoundStats] = []
     r = start_round

@@ -13,7 +13,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lexicluster.operators.kmeans import DEFAULT_SEED, kmeans
+from lexicluster.operators.kmeans import DEFAULT_SEED, STATE_FORMAT, kmeans
 from lexicluster.operators.prepare import kept_corpus
 from lexicluster.operators.report import ALGORITHM_LABELS, build_report
 from lexicluster.plans.features import materialize_features
@@ -72,7 +72,7 @@ def cluster_corpus(spark: SparkSession, docs: DataFrame, mode: str, k: int,
     if mode in ("W", "T"):
         state = None
         if resume_key is not None:
-            key = run_state_key(resume_key, mode, k, iterations,
+            key = run_state_key(STATE_FORMAT, resume_key, mode, k, iterations,
                                 seed if seed is not None else DEFAULT_SEED, normalize)
             state = shared_state_path(spark, f"kmeans-{key}")
         report, _ = lloyd_report(tokens, mode, k, iterations,
