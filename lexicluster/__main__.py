@@ -1,7 +1,7 @@
 """Command line: cluster a corpus and write the JSON report.
 
-    spark-submit -m lexicluster CORPUS MODE K ITERATIONS OUTPUT [--format parquet|text]
-    python -m lexicluster CORPUS MODE K ITERATIONS OUTPUT
+    python -m lexicluster CORPUS MODE K ITERATIONS OUTPUT [--format parquet|text]
+    spark-submit --py-files lexicluster.zip lexicluster/__main__.py CORPUS MODE K ITERATIONS OUTPUT
 
 CORPUS is a Parquet table (line_no, value) or, with --format text, a text
 folder with one document per line.  MODE is W (k-means on word counts),
