@@ -34,6 +34,8 @@ def test_scan_reads_only_id_and_text(spark, lines_path):
 
 
 def test_per_document_steps_share_one_shuffle(spark, lines_path):
+    # Tables cached by other tests would be substituted into this plan.
+    spark.catalog.clearCache()
     tokens = kept_corpus(read_corpus(spark, lines_path))
     tf = feat.max_norm_tf(feat.term_counts(tokens))
     norms = tf.groupBy("doc_id").sum("weight")
