@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexicluster.llm import mixing, sharding, toxicity
+from lexicluster.llm import mixing, near_duplicates, sharding, toxicity
 
 SHARDS = 40
 
@@ -35,3 +35,8 @@ def score_toxicity(spark: SparkSession, tables: str) -> DataFrame:
     return toxicity.score_texts(docs, model).select(
         "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
         (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
+
+
+def group_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of documents whose sets of word pairs are alike to 80 percent."""
+    return near_duplicates.near_duplicates(spark.read.parquet(f"{tables}/documents.parquet"), n=2)

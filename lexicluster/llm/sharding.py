@@ -18,7 +18,9 @@ from pyspark.sql import types as T
 from lexicluster.session import materialize
 
 SEED = 20181031
-BUCKET_BYTES = 8 << 20
+BUCKET_BYTES = 16 << 20
+# Up to this many buckets, their starts (24 bytes each) go to every task; beyond, they are joined by a shuffle.
+BROADCAST_BUCKETS = 200_000
 RECORD_BYTES = 16   # what a record takes besides its text
 
 
@@ -64,11 +66,13 @@ def shard(docs: DataFrame, shards: int, seed: int = SEED, bucket_bytes: int = BU
     stay empty.  ``docs`` needs a ``text`` column, which may hold nulls.
     """
     written = shuffled_buckets(docs, seed, bucket_bytes)
-    counts = written.groupBy("bucket").agg(F.count("*").alias("n"))
+    counts = materialize(written.groupBy("bucket").agg(F.count("*").alias("n")), "bucket-counts")
     earlier = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     # One row per bucket of some megabytes: 100 TB make about ten million short rows.
     starts = counts.select("bucket", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("start"),
                            F.sum("n").over(Window.partitionBy()).alias("total"))
+    if counts.count() <= BROADCAST_BUCKETS:
+        starts = F.broadcast(starts)
     number = F.col("start") + F.col("place")
     return (written.join(starts, "bucket")
             .withColumn("shard", F.expr(f"((start + place + 1) * {shards} - 1) div total").cast("int"))

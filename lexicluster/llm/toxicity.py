@@ -106,7 +106,7 @@ class ToxicityModel:
     letters: CharacterModel
     markers: dict[str, float]       # word, or word beginning followed by "*" -> log-odds weight
     base: float                     # log odds of a text without markers
-    weights: dict[str, float] = field(default_factory=dict)
+    marked: dict[str, str] = field(default_factory=dict)    # tokens seen so far that carry a marker
     seen: set[str] = field(default_factory=set)
 
     def features(self, token: str) -> list[str]:
@@ -122,13 +122,13 @@ class ToxicityModel:
         """Probability that a text is toxic; an empty text has the odds of one without markers."""
         tokens = tokens_of(text)
         for token in tokens - self.seen:
-            weight = max((self.markers.get(f, 0.0) for f in self.features(token)), default=0.0)
-            if weight:
-                self.weights[token] = weight
+            marker = max(self.features(token), key=lambda f: self.markers.get(f, 0.0), default="")
+            if marker in self.markers:
+                self.marked[token] = marker
             self.seen.add(token)
-        evidence = self.base + sum(self.weights[t] for t in tokens & self.weights.keys())
+        evidence = self.base + sum(self.markers[m] for m in {self.marked[t] for t in tokens & self.marked.keys()})
         if len(self.seen) > _REMEMBERED:
-            self.seen = set(self.weights)
+            self.seen = set(self.marked)
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, evidence))))
 
 

@@ -1,8 +1,9 @@
 """Words of whole text columns as numpy arrays, without a Python loop per row.
 
 A word is a run of bytes other than the six ASCII white-space characters.
-Texts are read in pieces of whole documents of about ``PIECE_BYTES``, so the
-arrays made per piece stay small whatever the size of an Arrow batch.
+Texts are read in pieces of at most ``PIECE_ROWS`` whole documents and about
+``PIECE_BYTES``, so the arrays made per piece stay small whatever the size of
+an Arrow batch.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import pyarrow as pa
 # The same words for Spark's and Java's regular expressions.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 PIECE_BYTES = 2 << 20
+PIECE_ROWS = 4096
 
 _IS_WORD = np.ones(256, bool)
 _IS_WORD[[0x20, *range(0x09, 0x0E)]] = False
@@ -54,7 +56,8 @@ def pieces(texts: pa.Array | pa.ChunkedArray, limit: int = PIECE_BYTES) -> Itera
     data = np.frombuffer(data_buffer, np.uint8) if data_buffer is not None else np.empty(0, np.uint8)
     first = 0
     while first < len(texts):
-        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + limit, "right")) - 1)
+        last = min(first + PIECE_ROWS, int(np.searchsorted(offsets, offsets[first] + limit, "right")) - 1)
+        last = min(max(first + 1, last), len(texts))
         yield Piece(first, last, data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first])
         first = last
 
@@ -84,3 +87,25 @@ def words(piece: Piece) -> Words:
     powers = np.cumprod(np.full(int(lengths.max()), _BASE, np.uint64))
     hashes = np.add.reduceat(_BYTE_CODES[_LOWER[piece.data[places]]] * powers[inner], begins)
     return Words(starts, lengths, mix(hashes + lengths.astype(np.uint64)), bounds)
+
+
+def shingle_sets(piece: Piece, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct n-word shingles of each document, as (documents, hashes of 52 bits).
+
+    Both arrays are sorted by document, then hash.  A document with fewer than
+    n words has its whole sequence as its one shingle, one without words none.
+    """
+    found = words(piece)
+    counts = np.diff(found.bounds)
+    each = np.where(counts >= n, counts - n + 1, np.minimum(counts, 1))
+    documents = np.repeat(np.arange(len(counts)), each)
+    at = np.arange(each.sum()) - np.repeat(np.cumsum(each) - each, each) + found.bounds[:-1][documents]
+    hashes = np.zeros(len(at), np.uint64)
+    for j in range(n):
+        inside = at + j < found.bounds[1:][documents]
+        part = np.zeros(len(at), np.uint64)
+        part[inside] = found.hashes[at[inside] + j]
+        hashes = hashes * _BASE + part
+    keys = np.sort((documents.astype(np.uint64) << np.uint64(52)) | (mix(hashes) >> np.uint64(12)))
+    keys = keys[np.diff(keys, prepend=keys[:1] ^ np.uint64(1)) != 0]
+    return (keys >> np.uint64(52)).astype(np.int64), keys & np.uint64((1 << 52) - 1)
