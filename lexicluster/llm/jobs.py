@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexicluster.llm import mixing, near_duplicates, sharding, toxicity
+from lexicluster.llm import decontamination, mixing, near_duplicates, neighbours, sharding, toxicity
 
 SHARDS = 40
 
@@ -40,3 +40,16 @@ def score_toxicity(spark: SparkSession, tables: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of documents whose sets of word pairs are alike to 80 percent."""
     return near_duplicates.near_duplicates(spark.read.parquet(f"{tables}/documents.parquet"), n=2)
+
+
+def find_benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
+    """Benchmark items found in the documents, one row for each document and item."""
+    index = decontamination.item_index(spark.read.parquet(f"{tables}/benchmark.parquet"))
+    docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
+    return decontamination.find_leaks(docs, index).select("doc_id", F.inline("leaks"))
+
+
+def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth vector."""
+    vectors = spark.read.parquet(f"{tables}/embeddings.parquet")
+    return neighbours.nearest(vectors, vectors.where(F.col("vec_id") % 50 == 0), 5)

@@ -21,6 +21,9 @@ PIECE_ROWS = 4096
 
 _IS_WORD = np.ones(256, bool)
 _IS_WORD[[0x20, *range(0x09, 0x0E)]] = False
+# Letters and digits of ASCII and all bytes of other characters: words without punctuation.
+PLAIN = np.zeros(256, bool)
+PLAIN[[*b"0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz", *range(0x80, 0x100)]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
 _BYTE_CODES = np.random.default_rng(20181031).integers(1, 2**63, 256, np.uint64) | np.uint64(1)
@@ -69,9 +72,12 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def words(piece: Piece) -> Words:
-    """All words of a piece, each with a 64-bit hash of its lower-case bytes."""
-    inside = _IS_WORD[piece.data]
+def words(piece: Piece, word_bytes: np.ndarray = _IS_WORD) -> Words:
+    """All words of a piece, each with a 64-bit hash of its lower-case bytes.
+
+    ``word_bytes`` says for each of the 256 bytes whether words consist of it.
+    """
+    inside = word_bytes[piece.data]
     first = inside.copy()
     first[1:] &= ~inside[:-1]
     borders = piece.offsets[:-1][piece.offsets[:-1] < len(piece.data)]
