@@ -8,11 +8,13 @@ pairs that pass are compared on their full shingle sets.
 Equal sets are one class from the start, so exact copies make no pairs.  Each
 class enters only the lists of its rarest hashes: two sets with a similarity of
 0.8 share at least ``SHARED`` of the 24 kept hashes (but for one such pair in a
-million), so they meet in a list even without the most common ones.  A first
-round compares each class with its likeliest partner in each list, which joins
-a group of n copies by about n comparisons; a second round compares all pairs
-that the first has left in different groups.  Long lists are cut into blocks
-that meet two by two in separate tasks.
+million), so they meet in a list even without the most common ones.
+
+Sets that may be alike, directly or over others, form a neighbourhood.  A
+neighbourhood's full sets meet once, and the links found there are reported as
+a forest: n linked documents make n - 1 links, not all their pairs.  Long lists
+and large neighbourhoods are cut into blocks that meet two by two in separate
+tasks.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexicluster.llm.graph import components
@@ -30,7 +32,9 @@ from lexicluster.session import materialize
 
 SKETCH = 24
 SHARED = 9
-BLOCK = 3000
+# Most members of a block, most shingles in it (on average), and rows handled by one call.
+BLOCK, BLOCK_SHINGLES, CALL_ROWS = 2000, 1_000_000, 20_000
+SHORT_LIST = 24
 WORDS, SIMILARITY = 5, 80     # shingle length, and percent of the union that must be shared
 
 
@@ -92,80 +96,112 @@ def union_estimate(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (shared & inside).sum(1) / np.maximum((used & ~shared & inside).sum(1), 1)
 
 
-def _pairs_in_list(members: pa.Table, similarity: int, every: bool) -> pa.Table:
-    """Pairs of one list that may be near-duplicates: for each member its likeliest partner, or all.
-
-    With ``every``, only pairs from different groups count.
-    """
-    members = members.sort_by("id")
-    ids, sizes = members["id"].to_numpy(), members["n_shingles"].to_numpy()
-    groups = members["component"].to_numpy()
-    lists = members["sketch"].combine_chunks()
-    lists = lists.chunk(0) if isinstance(lists, pa.ChunkedArray) else lists
-    lengths = lists.value_lengths().to_numpy()
-    table = np.full((len(ids), SKETCH), -1, np.int64)
-    table[np.arange(SKETCH) < lengths[:, None]] = lists.flatten().to_numpy()
-
-    # Counts of shared hashes, as a product of the incidence matrix of hashes found more than once.
-    values, codes, counts = np.unique(table, return_inverse=True, return_counts=True)
-    codes = codes.reshape(table.shape)
-    useful = np.flatnonzero((counts > 1) & (values >= 0))
-    column = np.full(len(values), -1)
-    column[useful] = np.arange(len(useful))
-    row, place = np.nonzero(column[codes] >= 0)
-    incidence = np.zeros((len(ids), len(useful)), np.float32)
-    incidence[row, column[codes[row, place]]] = 1
-
-    left, right = [], []
-    step = max(1, 4_000_000 // max(len(ids), 1))
-    for first in range(0, len(ids), step):
-        rows = slice(first, first + step)
-        shared = incidence[rows] @ incidence.T
-        small, large = np.minimum(sizes[rows, None], sizes), np.maximum(sizes[rows, None], sizes)
-        least = np.where(large * similarity <= SKETCH * 100, np.ceil(large * similarity / 100), SHARED)
-        able = (shared >= np.minimum(least, SHARED)) & (small * 100 >= large * similarity)
-        able[np.arange(len(able)), np.arange(len(able)) + first] = False
-        if every:
-            a, b = np.nonzero(able & (groups[rows, None] < groups))
-        else:
-            able_before = np.where(np.tri(len(able), len(ids), first - 1, dtype=bool), able, False)
-            some = np.where(able_before.any(1)[:, None], able_before, able)
-            a = np.flatnonzero(some.any(1))
-            b = np.where(some, shared / (lengths[rows, None] + lengths - shared), -1)[a].argmax(1)
-        for part in range(0, len(a), 100_000):
-            i, j = a[part:part + 100_000] + first, b[part:part + 100_000]
-            near = union_estimate(table[i], table[j]) * SKETCH >= SHARED - 0.5
-            left.append(ids[i[near]])
-            right.append(ids[j[near]])
-    a, b = (np.concatenate(x) if x else np.empty(0, np.int64) for x in (left, right))
-    return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
-
-
-def _candidates(lists: DataFrame, classes: DataFrame, similarity: int, every: bool) -> DataFrame:
-    """Distinct pairs (a, b) to compare from the lists (value, id, component)."""
-    lengths = (lists.groupBy("value")
-               .agg(F.count("*").alias("length"), F.min("component").alias("low"), F.max("component").alias("high"))
-               .where("length > 1 and low <> high"))
-    blocks = F.ceil(F.col("length") / BLOCK).cast("int")
+def _padded(lists: pa.ListArray) -> np.ndarray:
+    """Sketches as the rows of a table, filled up with -1."""
+    table = np.full((len(lists), SKETCH), -1, np.int64)
+    table[np.arange(SKETCH) < lists.value_lengths().to_numpy()[:, None]] = lists.flatten().to_numpy()
+    return table
+
+
+def _one_array(column: pa.ChunkedArray) -> pa.Array:
+    joined = column.combine_chunks()
+    return joined if isinstance(joined, pa.Array) else pa.concat_arrays(joined.chunks)
+
+
+def shared_counts(rows: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
+    """How many values each two of n sets share; the sets are given as (row, value) entries."""
+    _, codes, counts = np.unique(values, return_inverse=True, return_counts=True)
+    several = counts[codes] > 1
+    rows, codes = rows[several], np.unique(codes[several], return_inverse=True)[1]
+    order = np.argsort(codes, kind="stable")
+    rows, codes = rows[order], codes[order]
+    total = np.zeros((n, n), np.float32)
+    width = 2048
+    for first in range(0, int(codes[-1]) + 1 if len(codes) else 0, width):
+        part = slice(*np.searchsorted(codes, [first, first + width]))
+        incidence = np.zeros((n, width), np.float32)
+        incidence[rows[part], codes[part] - first] = 1
+        total += incidence @ incidence.T
+    return total
+
+
+def forest(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A spanning forest of the graph whose links are the true cells of a symmetric table."""
+    fresh = np.ones(len(linked), bool)
+    left, right = [np.empty(0, int)], [np.empty(0, int)]
+    for root in range(len(linked)):
+        waiting = [root] if fresh[root] else []
+        fresh[root] = False
+        while waiting:
+            node = waiting.pop()
+            reached = np.flatnonzero(linked[node] & fresh)
+            fresh[reached] = False
+            left.append(np.full(len(reached), node))
+            right.append(reached)
+            waiting.extend(reached.tolist())
+    return np.concatenate(left), np.concatenate(right)
+
+
+def _likely(sketches: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether the estimate of each pair leaves a similarity of 0.8 possible."""
+    near = [union_estimate(sketches[a[i:i + 50_000]], sketches[b[i:i + 50_000]]) * SKETCH >= SHARED - 0.5
+            for i in range(0, len(a), 50_000)]
+    return np.concatenate(near) if near else np.empty(0, bool)
+
+
+def _pairs_in_lists(table: pa.Table, similarity: int) -> pa.Table:
+    """Pairs that may be alike, from many lists at once; a forest of them from each long list."""
+    table = table.sort_by([("cell", "ascending"), ("id", "ascending")])
+    ids, sizes, cells = (table[c].to_numpy() for c in ("id", "n_shingles", "cell"))
+    sketches = _padded(_one_array(table["sketch"]))
+    starts = np.flatnonzero(np.diff(cells, prepend=cells[0] - 1 if cells[0] > -2**63 else 0))
+    lengths = np.diff(np.append(starts, len(ids)))
+    pairs = []
+    for n in np.unique(lengths[(lengths > 1) & (lengths <= SHORT_LIST)]):
+        one, two = np.triu_indices(n, 1)
+        these = starts[lengths == n][:, None]
+        pairs.append(((these + one).ravel(), (these + two).ravel()))
+    a, b = (np.concatenate([p[i] for p in pairs] or [np.empty(0, int)]) for i in (0, 1))
+    a, b = _alike_sizes(a, b, sizes, similarity)
+    a, b = a[near := _likely(sketches, a, b)], b[near]
+    found = [(a, b)]
+    for start, n in zip(starts[lengths > SHORT_LIST], lengths[lengths > SHORT_LIST], strict=True):
+        part = sketches[start:start + n]
+        rows, places = np.nonzero(part >= 0)
+        shared = shared_counts(rows, part[rows, places], n)
+        small, large = (f(sizes[start:start + n, None], sizes[start:start + n]) for f in (np.minimum, np.maximum))
+        a, b = np.nonzero(np.triu((shared >= np.minimum(SHARED, large * similarity / 100)) & (small * 100 >= large * similarity), 1))
+        near = _likely(part, a, b)
+        linked = np.zeros((n, n), bool)
+        linked[a[near], b[near]] = linked[b[near], a[near]] = True
+        a, b = forest(linked)
+        found.append((a + start, b + start))
+    a, b = (ids[np.concatenate([p[i] for p in found])] for i in (0, 1))
+    different = a != b
+    return pa.table({"a": np.minimum(a, b)[different], "b": np.maximum(a, b)[different]}).group_by(["a", "b"]).aggregate([])
+
+
+def _alike_sizes(a, b, sizes, similarity):
+    """The pairs whose sizes alone do not rule the similarity out."""
+    able = np.minimum(sizes[a], sizes[b]) * 100 >= np.maximum(sizes[a], sizes[b]) * similarity
+    return a[able], b[able]
+
+
+def _links_in_block(table: pa.Table, similarity: int) -> pa.Table:
+    """A forest of the links between the full sets of one block."""
+    ids, sets = table["id"].to_numpy(), _one_array(table["shingles"])
+    sizes = sets.value_lengths().to_numpy().astype(np.int64)
+    shared = shared_counts(np.repeat(np.arange(len(ids)), sizes), sets.flatten().to_numpy(), len(ids)).astype(np.int64)
+    a, b = forest(shared * 100 >= (sizes[:, None] + sizes - shared) * similarity)
+    return pa.table({"a": ids[a], "b": ids[b]})
+
+
+def _in_blocks(members: DataFrame, key: str, blocks: Column) -> DataFrame:
+    """Add ``cell``: members of a key meet in the cells of each two of its blocks."""
     mine = F.pmod(F.xxhash64("id"), blocks).cast("int")
-    others = F.sequence(F.lit(0), blocks - 1) if every else F.array(mine)
-    cells = (lists.join(lengths.select("value", "length"), "value")
-             .withColumn("mine", mine).withColumn("other", F.explode(others))
-             .select("value", F.least("mine", "other").alias("one"), F.greatest("mine", "other").alias("two"),
-                     "id", "component"))
-    members = cells.join(classes.select("id", "n_shingles", "sketch"), "id")
-    return members.groupBy("value", "one", "two").applyInArrow(
-        lambda table: _pairs_in_list(table, similarity, every), "a long, b long").distinct()
-
-
-def _linked(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
-    """The pairs whose full sets share ``similarity`` percent of their union."""
-    shared = F.size(F.array_intersect("one", "two"))
-    return (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("one")), "a")
-            .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("two")), "b")
-            .withColumn("shared", shared)
-            .where(F.col("shared") * 100 >= (F.size("one") + F.size("two") - F.col("shared")) * similarity)
-            .select("a", "b"))
+    return (members.withColumn("mine", mine).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+            .withColumn("cell", F.xxhash64(key, F.least("mine", "other"), F.greatest("mine", "other")))
+            .drop("mine", "other"))
 
 
 def near_duplicates(docs: DataFrame, n: int = WORDS, similarity: int = SIMILARITY) -> DataFrame:
@@ -192,20 +228,25 @@ def near_duplicates(docs: DataFrame, n: int = WORDS, similarity: int = SIMILARIT
     lists = (entries.join(common, "value").withColumn("rarity", rarity)
              .where((F.col("holders") > 1)
                     & (F.col("rarity") <= F.least("n_shingles", F.lit(SKETCH)) - must_share + 1))
-             .select("value", "id"))
-    lists = materialize(lists, "lists")
-
-    first = materialize(_candidates(lists.withColumn("component", F.col("id")), classes, similarity, False), "pairs")
-    compared = first.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = materialize(_full_sets(docs.join(compared, "doc_id"), n).dropDuplicates(["id"]), "sets")
-    links = materialize(_linked(first, sets, similarity), "links")
+             .select("value", "id", "holders"))
+    lists = materialize(_in_blocks(lists, "value", F.ceil(F.col("holders") / BLOCK).cast("int")), "lists")
+    calls = lists.count() // CALL_ROWS + 1
+    likely = materialize(
+        lists.select("cell", "id").join(classes.select("id", "n_shingles", "sketch"), "id")
+        .withColumn("call", F.pmod("cell", F.lit(calls))).groupBy("call")
+        .applyInArrow(lambda table: _pairs_in_lists(table, similarity), "a long, b long"), "pairs")
+
+    near = components(likely).select("id", F.col("component").alias("near"))
+    near = near.unionAll(near.select(F.col("near").alias("id"), "near")).distinct()
+    extent = (near.join(classes, "id").groupBy("near")
+              .agg(F.greatest(F.ceil(F.count("*") / BLOCK), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES))
+                   .cast("int").alias("blocks")))
+    near = near.join(extent, "near")
+    sets = _full_sets(docs.join(near.select(F.col("id").alias("doc_id")), "doc_id", "left_semi"), n)
+    links = (_in_blocks(near.join(sets.dropDuplicates(["id"]), "id"), "near", F.col("blocks"))
+             .groupBy("cell").applyInArrow(lambda table: _links_in_block(table, similarity), "a long, b long"))
     groups = components(links)
 
-    grouped = (lists.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-               .join(compared.select(F.col("doc_id").alias("id")), "id", "left_semi"))
-    rest = _candidates(grouped, classes, similarity, True).join(first, ["a", "b"], "left_anti")
-    groups = components(links.unionAll(_linked(rest, sets, similarity)))
-
     labels = (classes.join(groups, "id", "left")
               .select("digest_a", "digest_b", F.coalesce("component", "id").alias("component")))
     component = F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id"))
