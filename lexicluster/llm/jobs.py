@@ -5,7 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexicluster.llm import decontamination, mixing, near_duplicates, neighbours, sharding, toxicity
+from lexicluster.llm import (
+    decontamination,
+    language_model,
+    mixing,
+    near_duplicates,
+    neighbours,
+    sharding,
+    toxicity,
+)
 
 SHARDS = 40
 
@@ -53,3 +61,12 @@ def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
     """The five nearest vectors of every fiftieth vector."""
     vectors = spark.read.parquet(f"{tables}/embeddings.parquet")
     return neighbours.nearest(vectors, vectors.where(F.col("vec_id") % 50 == 0), 5)
+
+
+def score_language(spark: SparkSession, tables: str) -> DataFrame:
+    """Log probability of every document; a tenth of the documents is held out of the training."""
+    docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
+    remainder = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(10))
+    scored = language_model.score_texts(docs, F.coalesce(remainder != 0, F.lit(True)))
+    return scored.select("doc_id", F.coalesce(remainder == 0, F.lit(False)).alias("held_out"),
+                         "n_tokens", "n_known", "train_tokens", "base_score", "score")

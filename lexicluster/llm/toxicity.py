@@ -18,13 +18,14 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Most labelled texts that a model is fitted on, of each label.
-SAMPLE_TOXIC, SAMPLE_CLEAN = 2000, 4000
+SAMPLE_TOXIC, SAMPLE_CLEAN = 1500, 3000
 THRESHOLD = 0.7
 MARKER_RARITY = 40
 # Log odds that a text without markers gets at least; two weak markers or a strong one outweigh it.
@@ -141,33 +142,35 @@ def fit(sample: list[tuple[str | None, int]]) -> ToxicityModel:
     by chance.  Without texts of both labels no marker is found and every text
     gets the same score.
     """
-    texts = [(tokens_of(text), label) for text, label in sample]
-    plain = {word for tokens, _ in texts for t in tokens if (word := plain_word(t))}
+    plain = {word for text, _ in sample for t in tokens_of(text) if (word := plain_word(t))}
     model = ToxicityModel(CharacterModel(plain), {}, 0.0)
-    size = Counter(label for _, label in texts)
+    del plain
+    size = Counter(label for _, label in sample)
     found = {1: Counter(), 0: Counter()}
-    memory: dict[str, list[str]] = {}
+    features_of = lru_cache(50_000)(model.features)
 
-    def features(tokens: set[str]) -> set[str]:
-        return {f for t in tokens for f in (memory.get(t) or memory.setdefault(t, model.features(t)))}
+    def features(text: str | None) -> set[str]:
+        return {f for t in tokens_of(text) for f in features_of(t)}
 
-    for tokens, label in texts:
+    for text, label in sample:
         if label == 1:
-            found[1].update(features(tokens))
-    tried = {f for f, n in found[1].items() if n >= 3}
-    for tokens, label in texts:
+            found[1].update(features(text))
+    seen = len(found[1])
+    tried = {f for f, n in found[1].items() if n >= 3 and n * MARKER_RARITY >= size[1]}
+    found[1] = Counter({f: found[1][f] for f in tried})
+    for text, label in sample:
         if label == 0:
-            found[0].update(features(tokens) & tried)
+            found[0].update(features(text) & tried)
     total = size[0] + size[1]
-    needed = 2 * math.log(len(found[1]) + 1) + 4
+    needed = 2 * math.log(seen + 1) + 4
     for f in tried:
         toxic, clean = found[1][f], found[0][f]
         weight = math.log((toxic + 0.5) / (size[1] + 1)) - math.log((clean + 0.5) / (size[0] + 1))
         expected = (toxic + clean) * size[1] / total, (toxic + clean) * size[0] / total
         ratio = 2 * sum(n * math.log(n / e) for n, e in zip((toxic, clean), expected, strict=True) if n)
-        if weight > 3 and ratio > needed and toxic * MARKER_RARITY >= size[1]:
+        if weight > 3 and ratio > needed:
             model.markers[f] = weight
-    unmarked = Counter(label for tokens, label in texts if not features(tokens) & model.markers.keys())
+    unmarked = Counter(label for text, label in sample if not features(text) & model.markers.keys())
     model.base = max(LEAST_BASE, math.log((unmarked[1] + 0.5) / (unmarked[0] + 0.5)))
     return model
 
