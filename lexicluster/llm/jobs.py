@@ -11,6 +11,7 @@ from lexicluster.llm import (
     mixing,
     near_duplicates,
     neighbours,
+    repeats,
     sharding,
     toxicity,
 )
@@ -70,3 +71,10 @@ def score_language(spark: SparkSession, tables: str) -> DataFrame:
     scored = language_model.score_texts(docs, F.coalesce(remainder != 0, F.lit(True)))
     return scored.select("doc_id", F.coalesce(remainder == 0, F.lit(False)).alias("held_out"),
                          "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def remove_repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of every document without the 50-byte strings of earlier documents."""
+    docs = spark.read.parquet(f"{tables}/documents.parquet")
+    return repeats.remove_repeats(docs).select("doc_id", "n_bytes", "n_removed", "n_spans",
+                                               F.sha2("kept", 256).alias("kept_sha256"))
