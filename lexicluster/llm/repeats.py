@@ -29,7 +29,8 @@ LENGTH, ANCHOR = 50, 24
 _BEFORE = LENGTH - ANCHOR                # bytes before an anchor that a string can cover
 _AROUND = LENGTH + _BEFORE
 _STRINGS = _BEFORE + 1                   # strings of LENGTH bytes around one anchor
-PART_BYTES, PIECE_BYTES = 4 << 20, 1 << 20
+# Text whose anchors, and whose surroundings of shared anchors, go to one task; text read at once.
+ANCHOR_BYTES, AROUND_BYTES, PIECE_BYTES = 16 << 20, 4 << 20, 1 << 20
 _M = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -139,8 +140,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     last = 2**63 - 1
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    keyed = docs.select("doc_id", "text", F.coalesce("doc_id", F.lit(last)).alias("place"), F.xxhash64("text").alias("text_key"))
-    parts = int((docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES) + 1
+    keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+    place = F.coalesce("doc_id", F.lit(last))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts, around_parts = int(size // ANCHOR_BYTES) + 1, int(size // AROUND_BYTES) + 1
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -160,7 +163,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
               .mapInArrow(find, "part int, hashes binary, keys binary, positions binary")
               .groupBy("part").applyInArrow(_repeated, "text_key long, positions array<int>")
               .groupBy("text_key").agg(F.array_distinct(F.flatten(F.collect_list("positions"))).alias("positions")))
-    firsts = keyed.groupBy("text_key").agg(F.min("place").alias("first"))
+    firsts = keyed.groupBy("text_key").agg(F.min(place).alias("first"))
 
     def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -170,7 +173,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 at = np.array(positions, np.int64)
                 around = np.lib.stride_tricks.sliding_window_view(np.pad(data, (_BEFORE, LENGTH)), _AROUND)[at]
                 value = np.ascontiguousarray(around[:, _BEFORE:_BEFORE + 8]).view(">u8").ravel().astype(np.uint64)
-                rows.append((mix(value) % np.uint64(parts), np.full(len(at), key), np.full(len(at), document), at - _BEFORE,
+                rows.append((mix(value) % np.uint64(around_parts), np.full(len(at), key), np.full(len(at), document), at - _BEFORE,
                              np.maximum(0, _BEFORE - at).astype(np.uint8),
                              np.minimum(_AROUND, len(data) - at + _BEFORE).astype(np.uint8), around))
                 if sum(len(r[0]) for r in rows) > 50_000:
@@ -182,14 +185,14 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         if rows:
             part, *columns = (np.concatenate(c) for c in zip(*rows, strict=True))
             order = np.argsort(part, kind="stable")
-            edges = np.searchsorted(part[order], np.arange(parts + 1).astype(np.uint64))
+            edges = np.searchsorted(part[order], np.arange(around_parts + 1).astype(np.uint64))
             for p in np.flatnonzero(np.diff(edges)):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([p], pa.int32()), *[_blob(c[order[edges[p]:edges[p + 1]]]) for c in columns]],
                     ["part", "keys", "documents", "starts", "low", "high", "bytes"])
 
-    spans = (keyed.join(firsts.join(shared, "text_key"), "text_key").where(F.col("place") == F.col("first"))
-             .dropDuplicates(["text_key"]).select("text_key", "place", "text", "positions")
+    spans = (keyed.join(firsts.join(shared, "text_key"), "text_key").where(place == F.col("first"))
+             .dropDuplicates(["text_key", "doc_id"]).select("text_key", place.alias("place"), "text", "positions")
              .mapInArrow(surroundings, "part int, keys binary, documents binary, starts binary, low binary, high binary, bytes binary")
              .groupBy("part").applyInArrow(_covered, "text_key long, starts array<int>, ends array<int>")
              .groupBy("text_key").agg(F.flatten(F.collect_list("starts")).alias("starts"), F.flatten(F.collect_list("ends")).alias("ends")))
@@ -213,5 +216,5 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     return (keyed.join(firsts, "text_key").join(spans, "text_key", "left")
-            .select("doc_id", "text", (F.col("place") > F.col("first")).alias("copy"), "starts", "ends")
+            .select("doc_id", "text", (place > F.col("first")).alias("copy"), "starts", "ends")
             .mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
