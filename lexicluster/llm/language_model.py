@@ -218,17 +218,23 @@ def score_texts(docs: DataFrame, learn_from: Column) -> DataFrame:
             p = np.where(both > 0, both * discounts[np.minimum(both, DISCOUNTED + 1)] / (count[context] + 1),
                          np.where(held, backoff[context], 1.0) * base)
             n = len(rows_asked)
-            sums = [np.bincount(documents, w, n) for w in (None, c > 0, np.log10(base), np.log10(p))]
-            there = np.flatnonzero(sums[0])
-            out.append(pa.table([pa.array(row["ids"], pa.int64()).take(pa.array(there)), pa.array(rows_asked[there]),
-                                 *[pa.array(x[there].astype(float)) for x in sums]],
-                                names=["doc_id", "row", "n_tokens", "n_known", "base_score", "score"]))
-        return pa.concat_tables(out) if out else pa.table({c: pa.array([], k) for c, k in (
-            ("doc_id", pa.int64()), ("row", pa.int64()), *[(x, pa.float64()) for x in ("n_tokens", "n_known", "base_score", "score")])})
-
-    sums_of = sent.groupBy("part").cogroup(pairs.groupBy("part")).applyInArrow(
-        score, "doc_id long, row long, n_tokens double, n_known double, base_score double, score double")
-    return (sums_of.groupBy("doc_id", "row")
-            .agg(F.sum("n_tokens").cast("long").alias("n_tokens"), F.sum("n_known").cast("long").alias("n_known"),
-                 F.lit(total).cast("long").alias("train_tokens"),
-                 F.sum("base_score").alias("base_score"), F.sum("score").alias("score")).drop("row"))
+            sums = np.stack([np.bincount(documents, w, n) for w in (None, c > 0, np.log10(base), np.log10(p))])
+            there = np.flatnonzero(sums[0]).astype(np.uint16)
+            out.append({"piece": int(rows_asked[0]), "ids": row["ids"], "there": there.tobytes(), "sums": sums[:, there].tobytes()})
+        return pa.Table.from_pylist(out, pa.schema([("piece", pa.int64()), ("ids", pa.list_(pa.int64())),
+                                                    ("there", pa.binary()), ("sums", pa.binary())]))
+
+    def add_up(piece: pa.Table) -> pa.Table:
+        """One row per document of a piece from the sums that each part has returned."""
+        ids = piece["ids"][0].values
+        totals = np.zeros((4, len(ids)))
+        for there, sums in zip(piece["there"].to_pylist(), piece["sums"].to_pylist(), strict=True):
+            there = np.frombuffer(there, np.uint16)
+            totals[:, there] += np.frombuffer(sums).reshape(4, -1)
+        return pa.table([ids, *[pa.array(x.astype(np.int64)) for x in totals[:2]], *[pa.array(x) for x in totals[2:]]],
+                        names=["doc_id", "n_tokens", "n_known", "base_score", "score"])
+
+    return (sent.groupBy("part").cogroup(pairs.groupBy("part"))
+            .applyInArrow(score, "piece long, ids array<long>, there binary, sums binary")
+            .groupBy("piece").applyInArrow(add_up, "doc_id long, n_tokens long, n_known long, base_score double, score double")
+            .withColumn("train_tokens", F.lit(total).cast("long")))
