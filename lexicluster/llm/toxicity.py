@@ -29,7 +29,7 @@ SAMPLE_TOXIC, SAMPLE_CLEAN = 1500, 3000
 THRESHOLD = 0.7
 MARKER_RARITY = 40
 # Log odds that a text without markers gets at least; two weak markers or a strong one outweigh it.
-LEAST_BASE = -4.5
+LEAST_BASE = -3.5
 
 # Letters that each look-alike character can stand for.
 LOOK_ALIKES = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "gb", "7": "t", "8": "b",
