@@ -30,8 +30,8 @@ def strip_special(text: Column | str) -> Column:
 
 
 def lowercase(text: Column | str) -> Column:
-    """Lower-case with the locale-independent Unicode case mapping."""
-    return F.lower(_col(text))
+    """Lower-case character by character: sigma has one form, and no letter turns into two."""
+    return F.lower(F.translate(_col(text), "\u03a3\u0130", "\u03c3i"))
 
 
 def clean_text(text: Column | str) -> Column:
@@ -55,7 +55,7 @@ def tokenize_keep_empty(text: Column | str) -> Column:
     # Dropping the trailing spaces before the split removes exactly the
     # trailing empty tokens.  A line of spaces only has nothing but trailing
     # empty tokens, so it gives [].
-    trimmed = F.regexp_replace(c, " +$", "")
+    trimmed = F.regexp_replace(c, r" +\z", "")
     return (F.when(c == "", F.array(F.lit("")))
             .when(trimmed == "", F.array().cast("array<string>"))
             .otherwise(F.split(trimmed, " ", -1)))

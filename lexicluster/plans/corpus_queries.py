@@ -20,7 +20,7 @@ from lexicluster.operators import vocab
 from lexicluster.operators.prepare import joined_tokens, kept_corpus
 from lexicluster.plans.features import materialize_features
 from lexicluster.plans.jobs import cluster_corpus, lloyd_report
-from lexicluster.session import materialize, new_output_path, work_dir
+from lexicluster.session import input_fingerprint, materialize, new_output_path, work_dir
 from lexicluster.sources.corpus import read_corpus, read_text_lines, write_text_lines
 from lexicluster.sources.report_io import read_report, write_report
 
@@ -318,7 +318,7 @@ def cluster_tfidf_normalized_report(spark: SparkSession, base_dir: str) -> DataF
 def kmeans_restart(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mode T that saves every round and resumes after the last saved one."""
     return _report_job(spark, base_dir, "T", K, ITERATIONS,
-                       resume_key=os.path.abspath(lines_path(base_dir)))
+                       resume_key=input_fingerprint(spark, lines_path(base_dir)))
 
 
 def cluster_kmeans_parallel_report(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from lexicluster.operators import vocab
 from lexicluster.operators.prepare import kept_corpus
 from lexicluster.plans.features import materialize_features
 from lexicluster.plans.jobs import LIBRARY_SEED, run_state_key, validate
-from lexicluster.session import materialize, path_exists, state_path, work_dir
+from lexicluster.session import input_fingerprint, materialize, path_exists, state_path, work_dir
 from lexicluster.sources.corpus import read_corpus
 
 KMEANS_K = 8
@@ -96,6 +96,8 @@ def library_report(tokens: DataFrame, mode: str, k: int, iterations: int,
                    seed: int = LIBRARY_SEED) -> DataFrame:
     """Report of mode K (k-means||) or B (bisecting) over a (doc_id, tokens) corpus."""
     validate(mode, k)
+    if k > tokens.count():
+        raise ValueError(f"k={k} is more than the number of documents")
     inputs = LibraryInputs(tokens)
     spark = tokens.sparkSession
     key = run_state_key(mode, k, iterations, seed, os.urandom(4).hex())
@@ -118,7 +120,7 @@ def _inputs(spark: SparkSession, base_dir: str) -> LibraryInputs:
 
 
 def _kmeans_path(spark: SparkSession, base_dir: str) -> str:
-    key = run_state_key(os.path.abspath(base_dir), "K", KMEANS_K, ITERATIONS, LIBRARY_SEED)
+    key = run_state_key(input_fingerprint(spark, os.path.join(base_dir, "review_lines.parquet")), "K", KMEANS_K, ITERATIONS, LIBRARY_SEED)
     return state_path(spark, f"kmeans-model-{key}")
 
 
@@ -155,7 +157,7 @@ def model_cost(spark: SparkSession, base_dir: str) -> DataFrame:
 def bisecting_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bisecting k-means (k=5): the model's tree label and squared distance per document."""
     inputs = _inputs(spark, base_dir)
-    key = run_state_key(os.path.abspath(base_dir), "B", BISECTING_K, ITERATIONS, LIBRARY_SEED)
+    key = run_state_key(input_fingerprint(spark, os.path.join(base_dir, "review_lines.parquet")), "B", BISECTING_K, ITERATIONS, LIBRARY_SEED)
     _, _, labelled = fit_bisecting_job(inputs, BISECTING_K, ITERATIONS, LIBRARY_SEED,
                                        state_path(spark, f"bisecting-model-{key}"))
     return labelled
@@ -170,7 +172,7 @@ def _gmm(spark: SparkSession, base_dir: str, k: int = GMM_K, n_terms: int = GMM_
     vectors = models.dense_vectors(inputs.features, terms, inputs.tokens.select("doc_id"))
     vectors = vectors.persist(StorageLevel.MEMORY_AND_DISK)
     model = models.fit_gmm(vectors, k, ITERATIONS, LIBRARY_SEED)
-    key = run_state_key(os.path.abspath(base_dir), "G", k, ITERATIONS, LIBRARY_SEED, n_terms)
+    key = run_state_key(input_fingerprint(spark, os.path.join(base_dir, "review_lines.parquet")), "G", k, ITERATIONS, LIBRARY_SEED, n_terms)
     model.write().overwrite().save(state_path(spark, f"gmm-model-{key}"))
     return inputs, terms, vectors, model
 

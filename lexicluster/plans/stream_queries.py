@@ -11,7 +11,7 @@ from lexicluster.operators import features as feat
 from lexicluster.operators import kmeans as km
 from lexicluster.operators import reviews as rv
 from lexicluster.plans.features import materialize_features
-from lexicluster.session import materialize, new_output_path, work_dir
+from lexicluster.session import is_folder, materialize, new_output_path, work_dir
 from lexicluster.sources.records import read_reviews
 from lexicluster.sources.table import VersionedTable
 from lexicluster.streaming import feed as fs
@@ -21,7 +21,9 @@ ITERATIONS = 20
 
 
 def _feed(spark: SparkSession, base_dir: str) -> DataFrame:
-    return fs.read_feed(spark, base_dir, "review_updates.parquet")
+    """The change feed, whether the table is one file or a folder of files."""
+    path = os.path.join(base_dir, "review_updates.parquet")
+    return fs.read_feed(spark, path) if is_folder(spark, path) else fs.read_feed(spark, base_dir, "review_updates.parquet")
 
 
 def review_feed_stream_merge(spark: SparkSession, base_dir: str,
