@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -65,11 +66,12 @@ def anchors(piece) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _blob(values: np.ndarray) -> pa.Array:
-    return pa.array([values.tobytes()], pa.binary())
+    """One value that holds all of ``values``, compressed well before it is shuffled."""
+    return pa.array([zstandard.compress(values.tobytes(), 1)], pa.binary())
 
 
 def _read(table: pa.Table, column: str, kind) -> np.ndarray:
-    return np.concatenate([np.frombuffer(x, kind) for x in table[column].to_pylist()])
+    return np.concatenate([np.frombuffer(zstandard.decompress(x), kind) for x in table[column].to_pylist()])
 
 
 def _by_key(keys: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, list[pa.Array]]:
@@ -82,7 +84,7 @@ def _by_key(keys: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, list[pa
 
 def _repeated(table: pa.Table) -> pa.Table:
     """Positions of the anchors that several texts share, as (text_key, positions)."""
-    hashes, keys, at = (_read(table, c, k) for c, k in (("hashes", "u8"), ("keys", "i8"), ("positions", "u4")))
+    hashes, keys, at = (_read(table, c, k) for c, k in (("hashes", "u4"), ("keys", "i8"), ("positions", "u4")))
     order = np.lexsort((keys, hashes))
     hashes, keys, at = hashes[order], keys[order], at[order]
     starts = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
@@ -94,7 +96,7 @@ def _repeated(table: pa.Table) -> pa.Table:
 
 def _covered(table: pa.Table) -> pa.Table:
     """Spans that an earlier document has as well, from the bytes around equal anchors."""
-    keys, documents, at = (_read(table, c, "i8") for c in ("keys", "documents", "starts"))
+    keys, documents, at = (_read(table, c, k) for c, k in (("keys", "i8"), ("documents", "i8"), ("starts", "i4")))
     low, high = (_read(table, c, "u1") for c in ("low", "high"))
     around = _read(table, "bytes", "u1").reshape(-1, _AROUND)
     # Equal surroundings are ordered once, for the earliest document that has them.
@@ -151,6 +153,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             for piece in pieces(batch["text"], PIECE_BYTES):
                 document, at, hashes = anchors(piece)
                 part = (hashes % np.uint64(parts)).astype(np.int64)
+                # A part holds so few anchors that half a hash tells nearly all apart; the bytes decide later.
+                hashes = (mix(hashes) >> np.uint64(32)).astype(np.uint32)
                 order = np.argsort(part, kind="stable")
                 edges = np.searchsorted(part[order], np.arange(parts + 1))
                 for p in np.flatnonzero(np.diff(edges)):
@@ -173,7 +177,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 at = np.array(positions, np.int64)
                 around = np.lib.stride_tricks.sliding_window_view(np.pad(data, (_BEFORE, LENGTH)), _AROUND)[at]
                 value = np.ascontiguousarray(around[:, _BEFORE:_BEFORE + 8]).view(">u8").ravel().astype(np.uint64)
-                rows.append((mix(value) % np.uint64(around_parts), np.full(len(at), key), np.full(len(at), document), at - _BEFORE,
+                rows.append((mix(value) % np.uint64(around_parts), np.full(len(at), key), np.full(len(at), document), (at - _BEFORE).astype(np.int32),
                              np.maximum(0, _BEFORE - at).astype(np.uint8),
                              np.minimum(_AROUND, len(data) - at + _BEFORE).astype(np.uint8), around))
                 if sum(len(r[0]) for r in rows) > 50_000:
@@ -191,8 +195,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                     [pa.array([p], pa.int32()), *[_blob(c[order[edges[p]:edges[p + 1]]]) for c in columns]],
                     ["part", "keys", "documents", "starts", "low", "high", "bytes"])
 
-    spans = (keyed.join(firsts.join(shared, "text_key"), "text_key").where(place == F.col("first"))
-             .dropDuplicates(["text_key", "doc_id"]).select("text_key", place.alias("place"), "text", "positions")
+    # A row that is there twice may send its surroundings twice; that is cheaper than another exchange of texts.
+    spans = (keyed.join(firsts.join(shared, "text_key"), "text_key").where(place == F.col("first")).select("text_key", place.alias("place"), "text", "positions")
              .mapInArrow(surroundings, "part int, keys binary, documents binary, starts binary, low binary, high binary, bytes binary")
              .groupBy("part").applyInArrow(_covered, "text_key long, starts array<int>, ends array<int>")
              .groupBy("text_key").agg(F.flatten(F.collect_list("starts")).alias("starts"), F.flatten(F.collect_list("ends")).alias("ends")))
