@@ -31,33 +31,32 @@ def _local_heavy_terms(error: float):
     def run(batches):
         import pandas as pd
 
-        n_docs = 0
-        parts = []
+        # ``missed`` bounds how often a term may have come up before it was last counted from zero.
+        counts, missed, n_docs = pd.Series(dtype="float64"), pd.Series(dtype="float64"), 0
         for pdf in batches:
+            counts = counts.add(pdf["terms"].explode().dropna().value_counts(), fill_value=0)
+            missed = missed.reindex(counts.index, fill_value=error * n_docs)
             n_docs += len(pdf)
-            parts.append(pdf["terms"].explode().dropna())
-        if n_docs == 0:
-            return
-        counts = pd.concat(parts).value_counts() if parts else pd.Series(dtype="int64")
-        keep = counts[counts >= error * n_docs]
-        yield pd.DataFrame({"term": keep.index.astype(str), "local_df": keep.values.astype("int64"),
-                            "docs": 0})
-        yield pd.DataFrame({"term": [None], "local_df": [0], "docs": [n_docs]})
+            heavy = counts + missed > error * n_docs
+            counts, missed = counts[heavy], missed[heavy]
+        if n_docs:
+            yield pd.DataFrame({"term": counts.index.astype(str), "local_df": counts.values.astype("int64"), "docs": 0})
+            yield pd.DataFrame({"term": [None], "local_df": [0], "docs": [n_docs]})
     return run
 
 
 def frequent_terms(tokens: DataFrame, support: float = 0.01, error: float = 0.0025) -> DataFrame:
     """Terms held by at least ``support`` of the documents: (term, df_approx).
 
-    One pass over the corpus.  Each task counts the document frequency of
-    the terms in its own partition of n_p documents and reports only those
-    with local count >= error * n_p.  A term missing from a report has fewer
-    than error * n_p documents there, so summing the reports underestimates
-    df by less than error * N and never overestimates it.  Listing the terms
-    whose estimate reaches (support - error) * N therefore includes every
-    term with df >= support * N, excludes every term below
-    (support - 2 * error) * N, and gives each within error * N.  A task
-    reports at most (distinct terms per document) / error rows, whatever N.
+    One pass over the corpus.  Each task counts the terms of its own n_p
+    documents and, after every batch, forgets those that cannot have reached
+    error * n documents of the n read so far, so it holds about 1 / error
+    terms per term of a document, whatever n_p.  A count misses at most
+    error * n_p documents and never has too many, so summing them
+    underestimates df by at most error * N.  Listing the terms whose estimate
+    reaches (support - error) * N therefore includes every term with
+    df >= support * N, excludes every term below (support - error) * N, and
+    gives each within error * N.
     """
     if not 0 < error < support:
         raise ValueError("need 0 < error < support")

@@ -21,6 +21,11 @@ def term_counts(tokens: DataFrame) -> DataFrame:
             .agg(F.count("*").cast("double").alias("weight")))
 
 
+def terms_held(tokens: DataFrame) -> DataFrame:
+    """(doc_id, term): every distinct term of every document, without a shuffle."""
+    return tokens.select("doc_id", F.explode(F.array_distinct("tokens")).alias("term"))
+
+
 def max_norm_tf(counts: DataFrame) -> DataFrame:
     """tf = count / the document's largest count."""
     per_doc = Window.partitionBy("doc_id")

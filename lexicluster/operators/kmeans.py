@@ -176,6 +176,16 @@ def distances(features: DataFrame, centroids: DataFrame, metric: str = "sqeuclid
     return per_doc.select("doc_id", F.inline(pairs))
 
 
+def labelled_distances(features: DataFrame, labels: DataFrame, centroids: DataFrame,
+                       max_broadcast_terms: int = MAX_BROADCAST_TERMS) -> DataFrame:
+    """(doc_id, cluster_id, sq_dist): squared distance to the centroid each document is labelled with."""
+    per_doc, dist = _cluster_distances(features, centroids, "sqeuclidean",
+                                       max_broadcast_terms=max_broadcast_terms)
+    own = F.coalesce(*[F.when(F.col("cluster_id") == c, d) for c, d in dist.items()])
+    return (per_doc.join(labels.select("doc_id", "cluster_id"), "doc_id")
+            .select("doc_id", "cluster_id", own.alias("sq_dist")))
+
+
 def assign(features: DataFrame, centroids: DataFrame, metric: str = "sqeuclidean",
            summary: CentroidSummary | None = None, dist_col: str | None = None,
            max_broadcast_terms: int = MAX_BROADCAST_TERMS) -> DataFrame:

@@ -42,16 +42,23 @@ def to_vectors(packed: DataFrame, partitions: int | None = None) -> DataFrame:
             .select("doc_id", pack_sparse("size", "indices", "values").alias("features")))
 
 
-def dense_vectors(features: DataFrame, terms: list[str], doc_ids: DataFrame,
-                  partitions: int | None = None) -> DataFrame:
-    """(doc_id, features): dense vectors over a short term list, built on the JVM."""
-    spark = features.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    wanted = F.array(*[F.lit(t) for t in terms])
-    per_doc = (features.where(F.col("term").isin(terms))
+def hashed_vectors(features: DataFrame, doc_ids: DataFrame, width: int,
+                   partitions: int | None = None) -> DataFrame:
+    """(doc_id, features): every term folded into ``width`` columns, built on the JVM.
+
+    A hash of the term picks the column its weight is added to, and the sign
+    it is added with, so every term counts and distances between documents are
+    kept on average.  The model's size depends on ``width``, not on the
+    vocabulary.
+    """
+    n = partitions or int(features.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    term = F.xxhash64("term")
+    signed = F.when(F.pmod(F.shiftright(term, 32), F.lit(2)) == 0, F.col("weight")).otherwise(-F.col("weight"))
+    column = F.pmod(term, F.lit(width))
+    per_doc = (features.select("doc_id", column.alias("column"), signed.alias("signed"))
                .groupBy("doc_id")
-               .agg(F.map_from_entries(F.collect_list(F.struct("term", "weight"))).alias("m")))
-    values = F.transform(wanted, lambda t: F.coalesce(F.col("m")[t], F.lit(0.0)))
+               .agg(*[F.sum(F.when(F.col("column") == i, F.col("signed"))).alias(f"c{i}") for i in range(width)]))
+    values = F.array(*[F.coalesce(f"c{i}", F.lit(0.0)) for i in range(width)])
     return (doc_ids.join(per_doc, "doc_id", "left")
             .repartition(n, "doc_id").sortWithinPartitions("doc_id")
             .select("doc_id", array_to_vector(values).alias("features")))
@@ -95,17 +102,13 @@ def saved_kmeans_centers(spark: SparkSession, model_path: str) -> DataFrame:
             .where(F.col("weight") != 0))
 
 
-def driver_centers(spark: SparkSession, model) -> DataFrame:
-    """(cluster_id, term_id, weight) non-zeros of a fitted model's centres.
-
-    For models whose saved form does not list the leaf centres directly; the
-    centres are already on the driver, at most k vectors.
-    """
-    rows = []
-    for cid, center in enumerate(model.clusterCenters()):
-        nz = center.nonzero()[0]
-        rows.extend((cid, int(i), float(center[i])) for i in nz)
-    return spark.createDataFrame(rows, "cluster_id int, term_id int, weight double")
+def saved_bisecting_centers(spark: SparkSession, model_path: str) -> DataFrame:
+    """(cluster_id, term_id, weight) non-zeros of the leaf centres of a saved bisecting model."""
+    nodes = spark.read.parquet(f"{model_path}/data/data")
+    return (nodes.where(F.size("children") == 0)
+            .select(F.col("index").cast("int").alias("cluster_id"),
+                    F.posexplode(vector_to_array("center")).alias("term_id", "weight"))
+            .where(F.col("weight") != 0))
 
 
 def centers_with_terms(centers: DataFrame, vocab_index: DataFrame, all_ids: list[int]) -> DataFrame:

@@ -24,8 +24,8 @@ MERGED_COLUMNS = ("review_id", "user_id", "business_id", "stars", "text", "updat
 
 # Valid ratings and the period a review date must fall in (UTC).
 STARS_RANGE = (1, 5)
-FIRST_DATE = "2005-01-01 00:00:00"
-END_DATE = "2019-01-01 00:00:00"
+FIRST_DATE = "2005-01-01 00:00:00Z"
+END_DATE = "2019-01-01 00:00:00Z"
 
 # Key sets up to this many rows are broadcast to the side holding the reviews.
 MAX_BROADCAST_KEYS = 5_000_000
@@ -58,21 +58,18 @@ def _whitespace_only(text: Column) -> Column:
     return text.isNull() | text.rlike(r"(?U)^\s*$")
 
 
-def validate_reviews(reviews: DataFrame, businesses: DataFrame, reviewers: DataFrame,
-                     max_broadcast_keys: int = MAX_BROADCAST_KEYS):
-    """Split records into (quarantine, passed).
+def check_reviews(reviews: DataFrame, businesses: DataFrame, reviewers: DataFrame,
+                  max_broadcast_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """(record, reasons): one row per (review_id, date), with every reason against it and the rows it counts.
 
-    quarantine: (review_id, date, reason, rows), one row per reason that
-    applies.  'repeat' counts the extra copies of a (review_id, date); every
-    other reason counts the record's copies.  passed: the input records with
-    no reason, unchanged (repeats included: only the check reports them).
+    'repeat' counts the extra copies of a record; every other reason counts
+    all of its copies.
     """
     records = (reviews.groupBy("review_id", "date")
                .agg(F.count("*").alias("copies"),
-                    F.first("text").alias("text"), F.first("stars").alias("stars"),
-                    F.first("business_id").alias("business_id"),
-                    F.first("user_id").alias("user_id")))
+                    F.first(F.struct(*reviews.columns)).alias("record")))
     records = (records
+               .withColumns({c: F.col(f"record.{c}") for c in ("text", "stars", "business_id", "user_id")})
                .join(key_set(businesses, "business_id", max_broadcast_keys), "business_id", "left")
                .join(key_set(reviewers, "user_id", max_broadcast_keys), "user_id", "left"))
     lo, hi = STARS_RANGE
@@ -90,11 +87,17 @@ def validate_reviews(reviews: DataFrame, businesses: DataFrame, reviewers: DataF
                                         rows.cast("long").alias("rows")))
                   for name, cond, rows in checks]),
         lambda r: r.isNotNull())
-    flagged = records.select("review_id", "date", reasons.alias("reasons"))
-    quarantine = flagged.select("review_id", "date", F.inline("reasons"))
-    bad_keys = flagged.where(F.size("reasons") > 0).select("review_id", "date")
-    passed = reviews.join(bad_keys, ["review_id", "date"], "left_anti")
-    return quarantine, passed
+    return records.select("record", reasons.alias("reasons"))
+
+
+def quarantined(checked: DataFrame) -> DataFrame:
+    """(review_id, date, reason, rows): one row per reason against a checked record."""
+    return checked.select("record.review_id", "record.date", F.inline("reasons"))
+
+
+def passed(checked: DataFrame) -> DataFrame:
+    """The checked records with nothing against them, unchanged; of a repeated record, one copy."""
+    return checked.where(F.forall("reasons", lambda r: r["reason"] == "repeat")).select("record.*")
 
 
 # Columns a merged table carries beyond the public ones: the (event_at,

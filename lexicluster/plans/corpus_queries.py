@@ -42,6 +42,11 @@ def kept(spark: SparkSession, base_dir: str) -> DataFrame:
     return kept_corpus(corpus(spark, base_dir))
 
 
+def kept_in_place(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The kept corpus (doc_id, tokens) as it is read, for jobs that never group by document."""
+    return kept_corpus(corpus(spark, base_dir), partitioned=False)
+
+
 # ---------------------------------------------------------------- scan and prep
 
 
@@ -69,23 +74,23 @@ def tokenize_keep_empty(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def min_words_filter(spark: SparkSession, base_dir: str) -> DataFrame:
-    return kept(spark, base_dir)
+    return kept_in_place(spark, base_dir)
 
 
 # ---------------------------------------------------------------- statistics
 
 
 def corpus_stats(spark: SparkSession, base_dir: str) -> DataFrame:
-    return vocab.corpus_stats(kept(spark, base_dir))
+    return vocab.corpus_stats(kept_in_place(spark, base_dir))
 
 
 def vocabulary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return vocab.vocabulary(kept(spark, base_dir))
+    return vocab.vocabulary(kept_in_place(spark, base_dir))
 
 
 def vocab_index(spark: SparkSession, base_dir: str) -> DataFrame:
     work_dir(spark)
-    return vocab.index_vocabulary(vocab.vocabulary(kept(spark, base_dir)))
+    return vocab.index_vocabulary(vocab.vocabulary(kept_in_place(spark, base_dir)))
 
 
 def doc_term_sets(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -96,11 +101,12 @@ def doc_term_sets(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def corpus_term_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return vocab.corpus_term_counts(feat.term_counts(kept(spark, base_dir)))
+    occurrences = kept_in_place(spark, base_dir).select(F.explode("tokens").alias("term"), F.lit(1).alias("weight"))
+    return vocab.corpus_term_counts(occurrences)
 
 
 def document_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
-    return vocab.document_frequency(feat.term_counts(kept(spark, base_dir)))
+    return vocab.document_frequency(feat.terms_held(kept_in_place(spark, base_dir)))
 
 
 # ---------------------------------------------------------------- features
@@ -115,8 +121,8 @@ def max_norm_tf(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _idf(spark: SparkSession, base_dir: str, base: str) -> DataFrame:
-    tokens = kept(spark, base_dir)
-    return feat.idf(feat.term_counts(tokens), feat.n_docs_of(tokens), base)
+    tokens = kept_in_place(spark, base_dir)
+    return feat.idf(feat.terms_held(tokens), feat.n_docs_of(tokens), base)
 
 
 def idf_ln(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -340,5 +346,5 @@ def report_json_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
 def corpus_sink_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the kept corpus as a text folder, one document per line; read it back."""
     out = new_output_path(spark, "corpus-text")
-    write_text_lines(joined_tokens(kept(spark, base_dir)), out)
+    write_text_lines(joined_tokens(kept_in_place(spark, base_dir)), out)
     return read_text_lines(spark, out)

@@ -30,9 +30,9 @@ KMEANS_K = 8
 BISECTING_K = 5
 GMM_K = 5
 ITERATIONS = 20
-# Width of the Gaussian-mixture features: each component holds a full
-# covariance matrix of this many terms squared.
-GMM_TERMS = 20
+# Columns that the terms are hashed into for the Gaussian mixture: each component
+# holds a full covariance matrix of this many columns squared.
+GMM_WIDTH = 20
 
 
 class LibraryInputs:
@@ -46,14 +46,12 @@ class LibraryInputs:
         n_terms = self.vocab.count()
         packed = feat.to_sparse_arrays(self.features, self.vocab,
                                        self.tokens.select("doc_id"), n_terms)
+        self.packed = packed
         self.vectors = models.to_vectors(packed).persist(StorageLevel.MEMORY_AND_DISK)
 
-
-def _labelled(inputs: LibraryInputs, labels: DataFrame, centroids: DataFrame) -> DataFrame:
-    """(doc_id, cluster_id, sq_dist): the model's labels with the squared distance."""
-    dist = km.distances(inputs.features, centroids, "sqeuclidean")
-    return (labels.join(dist, ["doc_id", "cluster_id"])
-            .select("doc_id", "cluster_id", F.col("dist").alias("sq_dist")))
+    def most_clusters(self, k: int) -> int:
+        """``k``, or the number of different documents if there are fewer."""
+        return self.packed.select("indices", "values").distinct().limit(k).count()
 
 
 def kmeans_model(inputs: LibraryInputs, k: int, iterations: int, seed: int,
@@ -61,7 +59,7 @@ def kmeans_model(inputs: LibraryInputs, k: int, iterations: int, seed: int,
     """Fit and save library k-means, or load it if this exact fit was saved."""
     spark = inputs.tokens.sparkSession
     if not path_exists(spark, os.path.join(model_path, "metadata", "_SUCCESS")):
-        model = models.fit_kmeans(inputs.vectors, k, iterations, seed)
+        model = models.fit_kmeans(inputs.vectors, inputs.most_clusters(k), iterations, seed)
         model.write().overwrite().save(model_path)
     return KMeansModel.load(model_path)
 
@@ -76,7 +74,7 @@ def fit_kmeans_job(inputs: LibraryInputs, k: int, iterations: int, seed: int, mo
     model = kmeans_model(inputs, k, iterations, seed, model_path)
     centroids = kmeans_centroids(inputs, model_path, len(model.clusterCenters()))
     labels = models.predict(model, inputs.vectors)
-    return model, centroids, materialize(_labelled(inputs, labels, centroids), "labelled")
+    return model, centroids, materialize(km.labelled_distances(inputs.features, labels, centroids), "labelled")
 
 
 def fit_bisecting_job(inputs: LibraryInputs, k: int, iterations: int, seed: int,
@@ -87,9 +85,9 @@ def fit_bisecting_job(inputs: LibraryInputs, k: int, iterations: int, seed: int,
     spark = inputs.tokens.sparkSession
     n_leaves = len(model.clusterCenters())
     centroids = materialize(models.centers_with_terms(
-        models.driver_centers(spark, model), inputs.vocab, list(range(n_leaves))), "centers")
+        models.saved_bisecting_centers(spark, model_path), inputs.vocab, list(range(n_leaves))), "centers")
     labels = models.predict(model, inputs.vectors)
-    return model, centroids, materialize(_labelled(inputs, labels, centroids), "labelled")
+    return model, centroids, materialize(km.labelled_distances(inputs.features, labels, centroids), "labelled")
 
 
 def library_report(tokens: DataFrame, mode: str, k: int, iterations: int,
@@ -144,8 +142,8 @@ def model_predict(spark: SparkSession, base_dir: str) -> DataFrame:
     """Nearest saved-model centre of every document, ties to the lowest id."""
     inputs = _inputs(spark, base_dir)
     path = _kmeans_path(spark, base_dir)
-    kmeans_model(inputs, KMEANS_K, ITERATIONS, LIBRARY_SEED, path)
-    centroids = kmeans_centroids(inputs, path, KMeansModel.load(path).getK())
+    model = kmeans_model(inputs, KMEANS_K, ITERATIONS, LIBRARY_SEED, path)
+    centroids = kmeans_centroids(inputs, path, len(model.clusterCenters()))
     return km.assign(inputs.features, centroids)
 
 
@@ -163,23 +161,21 @@ def bisecting_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     return labelled
 
 
-def _gmm(spark: SparkSession, base_dir: str, k: int = GMM_K, n_terms: int = GMM_TERMS):
-    """Fit a mixture on the n_terms terms carrying the most TF-IDF weight."""
-    inputs = _inputs(spark, base_dir)
-    top = (inputs.features.groupBy("term").agg(F.sum("weight").alias("mass"))
-           .orderBy(F.col("mass").desc(), F.col("term")).limit(n_terms).collect())
-    terms = sorted(r.term for r in top)
-    vectors = models.dense_vectors(inputs.features, terms, inputs.tokens.select("doc_id"))
-    vectors = vectors.persist(StorageLevel.MEMORY_AND_DISK)
+def _gmm(spark: SparkSession, base_dir: str, k: int = GMM_K, width: int = GMM_WIDTH):
+    """Features of the kept corpus, all terms of them hashed into vectors, and a mixture fitted on these."""
+    work_dir(spark)
+    tokens = kept_corpus(read_corpus(spark, os.path.join(base_dir, "review_lines.parquet")))
+    features = materialize_features(tokens, "tfidf_log10")
+    vectors = models.hashed_vectors(features, tokens.select("doc_id"), width).persist(StorageLevel.MEMORY_AND_DISK)
     model = models.fit_gmm(vectors, k, ITERATIONS, LIBRARY_SEED)
-    key = run_state_key(input_fingerprint(spark, os.path.join(base_dir, "review_lines.parquet")), "G", k, ITERATIONS, LIBRARY_SEED, n_terms)
+    key = run_state_key(input_fingerprint(spark, os.path.join(base_dir, "review_lines.parquet")), "G", k, ITERATIONS, LIBRARY_SEED, f"hashed-{width}")
     model.write().overwrite().save(state_path(spark, f"gmm-model-{key}"))
-    return inputs, terms, vectors, model
+    return features, vectors, model
 
 
 def gaussian_mixture_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     """(doc_id, cluster_id, probabilities): most likely component and all probabilities."""
-    _, _, vectors, model = _gmm(spark, base_dir)
+    _, vectors, model = _gmm(spark, base_dir)
     return (model.transform(vectors)
             .select("doc_id", F.col("prediction").cast("int").alias("cluster_id"),
                     vector_to_array_col("probability").alias("probabilities")))
@@ -192,23 +188,14 @@ def vector_to_array_col(name: str):
 
 
 def cluster_gmm_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Mixture report: per component size, squared error to its mean, leading terms."""
-    inputs, terms, vectors, model = _gmm(spark, base_dir)
-    means = [(cid, terms[i], float(w))
-             for cid, g in enumerate(model.gaussians)
-             for i, w in enumerate(g.mean.toArray()) if w != 0]
-    centroids = spark.createDataFrame(means, km.CENTROID_SCHEMA)
-    ids = spark.createDataFrame([(i,) for i in range(len(model.gaussians))], "cluster_id int")
-    centroids = centroids.unionByName(
-        ids.join(centroids.select("cluster_id").distinct(), "cluster_id", "left_anti")
-        .select("cluster_id", F.lit(None).cast("string").alias("term"), F.lit(0.0).alias("weight")))
-    restricted = inputs.features.where(F.col("term").isin(terms))
-    restricted = inputs.tokens.select("doc_id").join(restricted, "doc_id", "left").select(
-        "doc_id", F.coalesce("term", F.lit(terms[0])).alias("term"),
-        F.coalesce("weight", F.lit(0.0)).alias("weight"))
-    labels = (model.transform(vectors)
-              .select("doc_id", F.col("prediction").cast("int").alias("cluster_id")))
-    dist = km.distances(restricted, centroids, "sqeuclidean")
-    labelled = (labels.join(dist, ["doc_id", "cluster_id"])
-                .select("doc_id", "cluster_id", F.col("dist").alias("sq_dist")))
+    """Mixture report: per component size, squared error to its mean, leading terms.
+
+    The members of a component are the documents most likely in it; its mean,
+    error and terms come from their full TF-IDF features.  A component without
+    members is left out.
+    """
+    features, vectors, model = _gmm(spark, base_dir)
+    labels = materialize(models.predict(model, vectors), "labels")
+    centroids = materialize(km.update_centroids(features, labels), "centers")
+    labelled = materialize(km.labelled_distances(features, labels, centroids), "labelled")
     return rep.build_report("Gaussian Mixture", labelled, centroids)

@@ -53,14 +53,15 @@ def review_dedup_latest(spark: SparkSession, base_dir: str) -> DataFrame:
     return rv.latest_versions(reviews(spark, base_dir))
 
 
-def review_validation(spark: SparkSession, base_dir: str,
-                      output_path: str | None = None) -> DataFrame:
-    """Quarantine table of bad review records, written as Parquet and returned."""
-    quarantine, _ = rv.validate_reviews(reviews(spark, base_dir),
-                                        read_businesses(spark, _path(base_dir, "businesses")),
-                                        read_reviewers(spark, _path(base_dir, "reviewers")))
+def review_validation(spark: SparkSession, base_dir: str, output_path: str | None = None,
+                      passed_path: str | None = None) -> DataFrame:
+    """Quarantine table of bad review records, written as Parquet and returned; the other records are written too."""
+    checked = materialize(rv.check_reviews(reviews(spark, base_dir),
+                                           read_businesses(spark, _path(base_dir, "businesses")),
+                                           read_reviewers(spark, _path(base_dir, "reviewers"))), "checked-reviews")
+    rv.passed(checked).write.parquet(passed_path or new_output_path(spark, "passed-reviews"))
     out = output_path or new_output_path(spark, "quarantine")
-    quarantine.write.parquet(out)
+    rv.quarantined(checked).write.parquet(out)
     return spark.read.parquet(out)
 
 
@@ -84,15 +85,15 @@ def corpus_line_checks(spark: SparkSession, base_dir: str,
 
 
 def approx_corpus_stats(spark: SparkSession, base_dir: str) -> DataFrame:
-    from lexicluster.plans.corpus_queries import kept
+    from lexicluster.plans.corpus_queries import kept_in_place
 
-    return approx.approx_corpus_stats(kept(spark, base_dir))
+    return approx.approx_corpus_stats(kept_in_place(spark, base_dir))
 
 
 def approx_frequent_terms(spark: SparkSession, base_dir: str) -> DataFrame:
-    from lexicluster.plans.corpus_queries import kept
+    from lexicluster.plans.corpus_queries import kept_in_place
 
-    return approx.frequent_terms(kept(spark, base_dir))
+    return approx.frequent_terms(kept_in_place(spark, base_dir))
 
 
 # ---------------------------------------------------------------- change feed

@@ -64,13 +64,13 @@ def merge_feed_stream(spark: SparkSession, feed: DataFrame, table: VersionedTabl
                       checkpoint: str) -> None:
     """Upsert each micro-batch of changes into the merge table.
 
-    Batch b turns version b into version b + 1.  A replay of b after a stop
-    rewrites b + 1 from version b: since applying changes is idempotent and
-    order-free, the final table equals the one-shot merge.
+    Each batch turns the latest version into the next one.  Since applying
+    changes is idempotent and order-free, a replayed batch changes nothing,
+    a second feed adds to what the first one left, and the final table equals
+    the one-shot merge.
     """
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        base = table.read(min(batch_id, table.latest_version()))
-        table.commit(rv.apply_changes(base, batch), version=batch_id + 1)
+        table.commit(rv.apply_changes(table.read(), batch))
 
     _run(feed, merge_batch, checkpoint)
 
@@ -127,8 +127,10 @@ def daily_term_df_stream(spark: SparkSession, feed: DataFrame, table: VersionedT
     change is dropped, so the state holds every day seen.
     """
     use_rocksdb_state(spark)
+    # Whole days since 1970 in UTC, whatever the session's time zone.
+    day = F.floor(F.unix_seconds("event_at") / 86400)
     triples = (upserts_with_tokens(feed)
-               .select(F.to_date("event_at").alias("day"), "review_id",
+               .select(F.date_add(F.lit("1970-01-01").cast("date"), day.cast("int")).alias("day"), "review_id",
                        F.explode(F.array_distinct("tokens")).alias("term"))
                .dropDuplicates(["day", "term", "review_id"]))
     counts = triples.groupBy("day", "term").agg(F.count("*").alias("reviews"))

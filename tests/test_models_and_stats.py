@@ -5,7 +5,7 @@ import os
 import numpy as np
 import pytest
 
-from lexicluster.operators import approx, vocab
+from lexicluster.operators import approx, models, vocab
 from lexicluster.operators import kmeans as km
 from lexicluster.plans import corpus_queries as cq
 from lexicluster.plans import library_models as lm
@@ -42,6 +42,22 @@ def test_mixture_probabilities_sum_to_one(spark, folder):
         assert r.cluster_id == int(np.argmax(r.probabilities))
 
 
+def test_every_term_counts_in_hashed_vectors(spark):
+    schema = "doc_id long, term string, weight double"
+    rows = [(1, "often", 2.0), (2, "often", 2.0), (2, "rare", 0.5)]
+    ids = spark.createDataFrame([(1,), (2,), (3,)], "doc_id long")
+    got = {r.doc_id: r.features.toArray() for r in models.hashed_vectors(spark.createDataFrame(rows, schema), ids, 8).collect()}
+    assert sorted(abs(got[1])) == [0.0] * 7 + [2.0]
+    assert abs(got[2] - got[1]).sum() == 0.5
+    assert not got[3].any()
+
+
+def test_fewer_different_documents_than_clusters(spark):
+    tokens = spark.createDataFrame([(i, [f"w{i % 3}", "same"]) for i in range(12)], "doc_id long, tokens array<string>")
+    (report,) = lm.library_report(tokens, "K", 8, 5).collect()
+    assert sum(c.size for c in report.clusters) == 12 and len(report.clusters) <= 3
+
+
 def test_library_reports_are_consistent(spark, folder):
     for job, k in ((cq.cluster_kmeans_parallel_report, 8), (cq.cluster_bisecting_report, 5),
                    (lm.cluster_gmm_report, 5)):

@@ -9,6 +9,7 @@ from lexicluster.operators import features as feat
 from lexicluster.operators import kmeans as km
 from lexicluster.operators import report as rep
 from lexicluster.operators.prepare import kept_corpus
+from lexicluster.plans import corpus_queries as cq
 from lexicluster.plans.features import materialize_features
 from lexicluster.sources.corpus import read_corpus
 
@@ -46,6 +47,13 @@ def test_per_document_steps_share_one_shuffle(spark, lines_path):
     assert "REPARTITION_BY_COL" in plan
 
 
+@pytest.mark.parametrize("job", ["vocabulary", "document_frequency", "idf_ln", "corpus_term_counts", "corpus_stats"])
+def test_corpus_statistics_do_not_move_documents(spark, data_root, job):
+    spark.catalog.clearCache()
+    plan = _plan(spark, getattr(cq, job)(spark, os.path.join(data_root, "sf0.01")))
+    assert "REPARTITION" not in plan and "hashpartitioning(doc_id" not in plan
+
+
 def test_lloyd_round_has_no_shuffle_or_sort_before_its_window(spark, lines_path):
     features = materialize_features(kept_corpus(read_corpus(spark, lines_path)), "counts")
     features.count()

@@ -103,6 +103,10 @@ def test_stream_merge_with_restart(spark, tmp_path):
                          table, checkpoint)
     assert table.latest_version() == 3
     assert _as_dict(rv.current_rows(table.read())) == EXPECTED
+    # A second feed with progress of its own adds to the same table.
+    _updates(spark, [(9, "r7", "upsert", "u7", "b7", 1, "second feed", ts(6), ts(6))]).write.parquet(str(tmp_path / "more"))
+    fs.merge_feed_stream(spark, fs.read_feed(spark, str(tmp_path / "more")), table, str(tmp_path / "checkpoint2"))
+    assert _as_dict(rv.current_rows(table.read())) == {**EXPECTED, "r7": ("u7", "b7", 1, "second feed", ts(6), "feed")}
 
 
 def test_validation_reasons(spark):
@@ -112,16 +116,16 @@ def test_validation_reasons(spark):
     ]
     businesses = spark.createDataFrame([("b1",), ("b2",), ("b3",)], "business_id string")
     reviewers = spark.createDataFrame([("u1",), ("u2",), ("u3",)], "user_id string")
-    quarantine, passed = rv.validate_reviews(_reviews(spark, rows), businesses, reviewers)
-    got = sorted((r.review_id, r.reason, r.rows) for r in quarantine.collect())
+    checked = rv.check_reviews(_reviews(spark, rows), businesses, reviewers)
+    got = sorted((r.review_id, r.reason, r.rows) for r in rv.quarantined(checked).collect())
     assert got == sorted([
         ("r1", "repeat", 1),
         ("r7", "null_text", 1), ("r7", "bad_stars", 1), ("r7", "bad_date", 1),
         ("r7", "unknown_business", 1), ("r7", "unknown_user", 1),
         ("r8", "null_text", 1), ("r8", "bad_stars", 1), ("r8", "bad_date", 1),
     ])
-    # Records with no reason pass unchanged; r1's repeated version is held back.
-    assert sorted(r.review_id for r in passed.collect()) == ["r1", "r2", "r3"]
+    # The other records pass unchanged, one copy of r1's repeated version among them.
+    assert sorted(tuple(r) for r in rv.passed(checked).collect()) == sorted(set(BASE))
 
 
 def test_prepared_corpus(spark):
