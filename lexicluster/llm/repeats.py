@@ -65,9 +65,14 @@ def anchors(piece) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return document, at - piece.offsets[document], hashes[at]
 
 
-def _blob(values: np.ndarray) -> pa.Array:
-    """One value that holds all of ``values``, compressed well before it is shuffled."""
-    return pa.array([zstandard.compress(values.tobytes(), 1)], pa.binary())
+def _packed(part: np.ndarray, **columns: np.ndarray) -> pa.Table:
+    """One row per part: each column's values in one blob, compressed well before it is shuffled."""
+    order = np.argsort(part, kind="stable")
+    parts, starts = np.unique(part[order], return_index=True)
+    rows = np.split(order, starts[1:]) if len(parts) else []
+    return pa.table({"part": pa.array(parts, pa.int32()),
+                     **{name: pa.array([zstandard.compress(values[r].tobytes(), 1) for r in rows], pa.binary())
+                        for name, values in columns.items()}})
 
 
 def _read(table: pa.Table, column: str, kind) -> np.ndarray:
@@ -82,20 +87,29 @@ def _by_key(keys: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, list[pa
     return keys[order][starts], [pa.ListArray.from_arrays(bounds, pa.array(c[order].astype(np.int32))) for c in columns]
 
 
-def _repeated(table: pa.Table) -> pa.Table:
-    """Positions of the anchors that several texts share, as (text_key, positions)."""
+def _repeated(table: pa.Table, parts: int) -> pa.Table:
+    """Positions of the anchors that several texts share, packed by parts of the texts."""
     hashes, keys, at = (_read(table, c, k) for c, k in (("hashes", "u4"), ("keys", "i8"), ("positions", "u4")))
     order = np.lexsort((keys, hashes))
     hashes, keys, at = hashes[order], keys[order], at[order]
     starts = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
     ends = np.append(starts[1:], len(hashes)) - 1
     several = np.repeat(keys[starts] != keys[ends], ends - starts + 1)
-    found, (positions,) = _by_key(keys[several], at[several])
+    return _packed(keys[several] % parts, keys=keys[several], positions=at[several])
+
+
+def _positions(table: pa.Table) -> pa.Table:
+    """One row per text with the positions of its shared anchors."""
+    keys, at = _read(table, "keys", "i8"), _read(table, "positions", "u4")
+    order = np.lexsort((at, keys))
+    keys, at = keys[order], at[order]
+    new = np.append(True, (keys[1:] != keys[:-1]) | (at[1:] != at[:-1]))
+    found, (positions,) = _by_key(keys[new], at[new])
     return pa.table({"text_key": found, "positions": positions})
 
 
-def _covered(table: pa.Table) -> pa.Table:
-    """Spans that an earlier document has as well, from the bytes around equal anchors."""
+def _covered(table: pa.Table, parts: int) -> pa.Table:
+    """Spans that an earlier document has as well, from the bytes around equal anchors; packed by parts of the texts."""
     keys, documents, at = (_read(table, c, k) for c, k in (("keys", "i8"), ("documents", "i8"), ("starts", "i4")))
     low, high = (_read(table, c, "u1") for c in ("low", "high"))
     around = _read(table, "bytes", "u1").reshape(-1, _AROUND)
@@ -128,7 +142,20 @@ def _covered(table: pa.Table) -> pa.Table:
     edge = np.diff(np.pad(removed, ((0, 0), (1, 1))).astype(np.int8), axis=1)
     row, start = np.nonzero(edge == 1)
     end = np.nonzero(edge == -1)[1] - 1 + LENGTH
-    found, (starts, ends) = _by_key(keys[row], at[row] + start, at[row] + end)
+    return _packed(keys[row] % parts, keys=keys[row], starts=at[row] + start, ends=at[row] + end)
+
+
+def _spans(table: pa.Table) -> pa.Table:
+    """One row per text with its spans, those that touch joined into one."""
+    keys, starts, ends = (_read(table, c, "i8") for c in ("keys", "starts", "ends"))
+    order = np.lexsort((starts, keys))
+    keys, starts, ends = keys[order], starts[order], ends[order]
+    # Texts one after the other on a single line, so that no span reaches into the next text.
+    text = np.cumsum(np.diff(keys, prepend=keys[:1]) != 0) << 32
+    reach = np.maximum.accumulate(text + ends)
+    new = np.append(True, (text + starts)[1:] > reach[:-1])
+    last = np.append(new[1:], True)
+    found, (starts, ends) = _by_key(keys[new], starts[new], (reach - text)[last])
     return pa.table({"text_key": found, "starts": starts, "ends": ends})
 
 
@@ -146,28 +173,24 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     place = F.coalesce("doc_id", F.lit(last))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts, around_parts = int(size // ANCHOR_BYTES) + 1, int(size // AROUND_BYTES) + 1
+    firsts = keyed.groupBy("text_key").agg(F.min(place).alias("first"))
+    # "At most", not "equal": an equality would become a second join key, and the texts be shuffled once more for it.
+    first_copies = (keyed.join(firsts, "text_key").where(place <= F.col("first"))
+                    .select("text_key", place.alias("place"), "text"))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = batch["text_key"].to_numpy()
             for piece in pieces(batch["text"], PIECE_BYTES):
                 document, at, hashes = anchors(piece)
-                part = (hashes % np.uint64(parts)).astype(np.int64)
                 # A part holds so few anchors that half a hash tells nearly all apart; the bytes decide later.
-                hashes = (mix(hashes) >> np.uint64(32)).astype(np.uint32)
-                order = np.argsort(part, kind="stable")
-                edges = np.searchsorted(part[order], np.arange(parts + 1))
-                for p in np.flatnonzero(np.diff(edges)):
-                    rows = order[edges[p]:edges[p + 1]]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([p], pa.int32()), _blob(hashes[rows]), _blob(keys[piece.first + document[rows]]),
-                         _blob(at[rows].astype(np.uint32))], ["part", "hashes", "keys", "positions"])
-
-    shared = (keyed.select("text", "text_key")
+                yield from _packed(hashes % np.uint64(parts), hashes=(mix(hashes) >> np.uint64(32)).astype(np.uint32),
+                                   keys=keys[piece.first + document], positions=at.astype(np.uint32)).to_batches()
+
+    shared = (first_copies.select("text", "text_key")
               .mapInArrow(find, "part int, hashes binary, keys binary, positions binary")
-              .groupBy("part").applyInArrow(_repeated, "text_key long, positions array<int>")
-              .groupBy("text_key").agg(F.array_distinct(F.flatten(F.collect_list("positions"))).alias("positions")))
-    firsts = keyed.groupBy("text_key").agg(F.min(place).alias("first"))
+              .groupBy("part").applyInArrow(lambda table: _repeated(table, parts), "part int, keys binary, positions binary")
+              .groupBy("part").applyInArrow(_positions, "text_key long, positions array<int>"))
 
     def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -187,19 +210,14 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     def _send(rows: list[tuple]) -> Iterator[pa.RecordBatch]:
         if rows:
-            part, *columns = (np.concatenate(c) for c in zip(*rows, strict=True))
-            order = np.argsort(part, kind="stable")
-            edges = np.searchsorted(part[order], np.arange(around_parts + 1).astype(np.uint64))
-            for p in np.flatnonzero(np.diff(edges)):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([p], pa.int32()), *[_blob(c[order[edges[p]:edges[p + 1]]]) for c in columns]],
-                    ["part", "keys", "documents", "starts", "low", "high", "bytes"])
+            part, keys, documents, starts, low, high, around = (np.concatenate(c) for c in zip(*rows, strict=True))
+            yield from _packed(part, keys=keys, documents=documents, starts=starts, low=low, high=high, bytes=around).to_batches()
 
     # A row that is there twice may send its surroundings twice; that is cheaper than another exchange of texts.
-    spans = (keyed.join(firsts.join(shared, "text_key"), "text_key").where(place == F.col("first")).select("text_key", place.alias("place"), "text", "positions")
+    spans = (first_copies.join(shared, "text_key")
              .mapInArrow(surroundings, "part int, keys binary, documents binary, starts binary, low binary, high binary, bytes binary")
-             .groupBy("part").applyInArrow(_covered, "text_key long, starts array<int>, ends array<int>")
-             .groupBy("text_key").agg(F.flatten(F.collect_list("starts")).alias("starts"), F.flatten(F.collect_list("ends")).alias("ends")))
+             .groupBy("part").applyInArrow(lambda table: _covered(table, parts), "part int, keys binary, starts binary, ends binary")
+             .groupBy("part").applyInArrow(_spans, "text_key long, starts array<int>, ends array<int>"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
