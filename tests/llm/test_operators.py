@@ -106,6 +106,31 @@ def test_language_model_base_scores_and_better_scores(docs, empty):
     assert language_model.score_texts(empty, F.lit(True)).count() == 0
 
 
+def test_language_model_counts_pairs_after_rare_words(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "PART_BYTES", 50_000)
+    texts = [" ".join(f"w{(i * i + j * j * 31) % 6007}" for j in range(900)) for i in range(30)] + ["rare pair", "rare end", "new rare pair"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    learned = [[None, *words(t), None] for t in texts[:-1]]
+    pairs = Counter(p for t in learned for p in zip(t, t[1:]))
+    singles, after = Counter(w for t in learned for w in t[1:]), {}
+    for (a, b), n in pairs.items():
+        after.setdefault(a, {})[b] = n
+    total, of = sum(singles.values()), Counter(pairs.values())
+    base = lambda w: (singles[w] + 0.1) / (total + 0.1 * (len(singles) + 1))
+    factor = language_model._discounts([of[r] for r in range(7)])
+
+    def probability(a, b):
+        seen = after.get(a, {})
+        kept = {w: n * factor[min(n, 6)] / (sum(seen.values()) + 1) for w, n in seen.items()}
+        return kept[b] if b in kept else (1 - sum(kept.values())) / (1 - sum(map(base, seen))) * base(b)
+
+    scored = {r.doc_id: r for r in language_model.score_texts(table, F.col("doc_id") < len(texts) - 1).collect()}
+    assert len(scored) == len(texts)
+    for i in (0, 17, 30, 31, 32):
+        text = [None, *words(texts[i]), None]
+        assert scored[i].score == pytest.approx(sum(math.log10(probability(a, b)) for a, b in zip(text, text[1:])))
+
+
 def test_leaks_are_found(spark, empty):
     items = spark.createDataFrame([(1, COMMON + ". Where do the owls sit? In a tree."), (2, None), (3, "")], "item_id long, text string")
     index = decontamination.item_index(items)
