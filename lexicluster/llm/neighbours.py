@@ -96,10 +96,13 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
 
     Both tables have ``vec_id`` and ``embedding``; a row is no neighbour of the
     query with its own vec_id.  Ties go to the smaller vec_id.  Vectors without
-    a direction, or not as long as most, take no part on either side.
+    a direction, or not as long as most distinct ones, take no part on either side.
     """
     vectors, queries = usable(vectors), usable(queries).dropDuplicates(["vec_id"])
-    sample = vectors.orderBy(F.xxhash64("embedding")).limit(4 * PIVOTS).collect()
+    # Pivots come from distinct vectors, so that copies of one do not fill the sample.
+    hashed = vectors.select(F.xxhash64("embedding").alias("hash"), "embedding")
+    lowest = hashed.select("hash").distinct().orderBy("hash").limit(4 * PIVOTS)
+    sample = hashed.join(F.broadcast(lowest), "hash").dropDuplicates(["hash"]).orderBy("hash").collect()
     sizes = [len(row.embedding) for row in sample]
     size = max(set(sizes), key=sizes.count, default=0)
     pivots = np.unique(np.array([r.embedding for r in sample if len(r.embedding) == size] or np.zeros((0, 1))), axis=0)

@@ -4,6 +4,7 @@ import math
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -154,6 +155,22 @@ def test_neighbours_of_a_small_table_are_exact(spark):
     assert len(found) == 15
 
 
+def test_neighbours_are_found_beside_many_copies_of_one_vector(spark):
+    x = np.random.default_rng(1).normal(size=(8000, 8))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    # A third of the rows hold the vector with the tenth lowest hash.
+    copied = table.orderBy(F.xxhash64("embedding")).limit(10).collect()[-1].vec_id
+    x[np.arange(8000) % 3 == 1] = x[copied].copy()
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>").coalesce(1)
+    found = neighbours.nearest(table, table.where("vec_id % 60 = 0"), 5).collect()
+    x /= np.sqrt((x * x).sum(1))[:, None]
+    hits = 0
+    for query in range(0, 8000, 60):
+        cosine = np.delete(x @ x[query], query)
+        hits += sum(r.score >= np.sort(cosine)[-5] - 1e-9 for r in found if r.query_id == query)
+    assert hits >= 0.95 * len(found)
+
+
 def test_disguised_words_are_restored():
     # Made-up training texts; "blorp" and "snarfle" stand in for insults.
     sample = [(f"a calm note about {w} and rain number{i}", 0) for i in range(60) for w in ("tea", "trains")]
