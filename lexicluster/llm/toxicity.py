@@ -3,8 +3,10 @@
 Words written with look-alike characters ("1d10t"), separators ("s.c.u.m",
 "s c u m") or drawn-out letters ("stuuupid") are first restored by a noisy
 channel: every way to read the characters is a path through a lattice, and the
-Viterbi path under a character language model is taken as the word meant.  The
-restored words are then scored with markers, words and word beginnings that set
+Viterbi path under a character language model is taken as the word meant.  Where
+there are separators, a second path may also end words at them, so that several
+words spelled letter by letter ("a s c u m") are told apart.  The restored words
+are then scored with markers, words and word beginnings that set
 toxic training texts apart from clean ones.
 
 The language model and the markers are fitted on a bounded sample of labelled
@@ -37,20 +39,30 @@ LOOK_ALIKES = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6":
 SEPARATORS = " .-_*~'`,:;/"
 # Log probabilities that a writer disguises a letter, adds a separator or draws out a letter.
 LOOK_ALIKE_COST, SEPARATOR_COST, REPEAT_COST = -1.5, -0.5, -0.7
+# Log probability that a word is none of the plain words of the sample.
+UNKNOWN_COST = -6.0
 
 _EDGE = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~…«»„“”‘’¡¿"
 _EDGE_LEFT = _EDGE.replace("$", "").replace("@", "").replace("!", "").replace("(", "")
 _DRAWN_OUT = re.compile(r"(\w)\1\1")
 _SPACED = re.compile(r"(?<!\S)(?:[^\s%&#|] ){2,}[^\s%&#|](?!\S)")
-_LONGEST_DISGUISE = 60
+# Longer disguises are read in windows of this many characters, each half over the one before.
+_WINDOW = 60
+# A character, alone or with a separator, that is repeated more often than any reading needs.
+_REPEATED = re.compile(r"([^\W\d_][ .\-_*~'`,:;/]?)\1{3,}")
 _BEGINNINGS = (4, 5, 6)
 _REMEMBERED = 400_000
 
 
 class CharacterModel:
-    """Trigram model of the letters of plain words, with marks for start and end."""
+    """Trigram model of the letters of plain words, with marks for start and end.
 
-    def __init__(self, words: Iterable[str], smoothing: float = 0.05):
+    ``words`` maps each word to the number of texts that have it.
+    """
+
+    def __init__(self, words: Counter[str], smoothing: float = 0.05):
+        total = math.log(max(1, words.total()))
+        self.words = {word: math.log(n) - total for word, n in words.items()}
         self.triples: Counter[str] = Counter()
         self.pairs: Counter[str] = Counter()
         for word in words:
@@ -84,6 +96,44 @@ class CharacterModel:
             paths, before = steps, char
         return max((score + self.log_probability(pair, " "), word) for pair, (score, word) in paths.items())[1]
 
+    def split(self, seen: str) -> list[str]:
+        """The likeliest plain words behind the characters seen, where any separator may end a word."""
+        # The best words up to each place where one may start, and by start and last letters
+        # the word begun there with its cost of disguise and the log probability of its letters.
+        ended: dict[int, tuple[float, list[str]]] = {0: (0.0, [])}
+        paths = {(0, "  "): (0.0, 0.0, "")}
+        before = ""
+
+        def finish() -> tuple[float, list[str]]:
+            score, start, word = max(
+                ((ended[start][0] + cost + self.words.get(word, UNKNOWN_COST + letters + self.log_probability(pair, " ")), start, word)
+                 for (start, pair), (cost, letters, word) in paths.items() if word), default=(-math.inf, 0, ""))
+            return score, [*ended[start][1], word] if word else []
+
+        for at, char in enumerate(seen):
+            separator = char in SEPARATORS
+            if separator:
+                reached = finish()
+            steps: dict[tuple[int, str], tuple[float, float, str]] = {}
+            readings = [(char, 0.0)] if char.isalpha() else []
+            readings += [(letter, LOOK_ALIKE_COST) for letter in LOOK_ALIKES.get(char, "")]
+            skip = SEPARATOR_COST if separator else REPEAT_COST if char == before else None
+            if not readings and skip is None:
+                skip = 4 * SEPARATOR_COST
+            for (start, pair), (cost, letters, word) in paths.items():
+                options = [((start, pair), (cost + skip, letters, word))] if skip is not None else []
+                options += [((start, pair[1] + letter), (cost + more, letters + self.log_probability(pair, letter), word + letter))
+                            for letter, more in readings]
+                for key, path in options:
+                    if key not in steps or path[0] + path[1] > steps[key][0] + steps[key][1]:
+                        steps[key] = path
+            if separator and reached[1]:
+                ended[at + 1] = (reached[0] + SEPARATOR_COST, reached[1])
+                steps[at + 1, "  "] = (0.0, 0.0, "")
+            paths = steps
+            before = before if separator else char
+        return finish()[1]
+
 
 def plain_word(token: str) -> str | None:
     """The bare word of a token if its spelling is plain, else None."""
@@ -102,22 +152,39 @@ def tokens_of(text: str | None) -> set[str]:
     return tokens
 
 
+def _features_of_word(word: str) -> list[str]:
+    return [word, *(word[:n] + "*" for n in _BEGINNINGS if len(word) >= n)]
+
+
 @dataclass
 class ToxicityModel:
     letters: CharacterModel
     markers: dict[str, float]       # word, or word beginning followed by "*" -> log-odds weight
     base: float                     # log odds of a text without markers
-    marked: dict[str, str] = field(default_factory=dict)    # tokens seen so far that carry a marker
+    marked: dict[str, str] = field(default_factory=dict)    # tokens seen so far that carry a marker, with the strongest
     seen: set[str] = field(default_factory=set)
 
     def features(self, token: str) -> list[str]:
         word = plain_word(token)
         if word is None:
             token = token.rstrip(_EDGE).lstrip(_EDGE_LEFT)
-            if len(token) > _LONGEST_DISGUISE or not any(c.isalpha() or c in LOOK_ALIKES for c in token) or token.isdigit():
+            if not any(c.isalpha() or c in LOOK_ALIKES for c in token) or token.isdigit():
                 return []
-            word = self.letters.restore(token)
-        return [word, *(word[:n] + "*" for n in _BEGINNINGS if len(word) >= n)]
+            return list(dict.fromkeys(f for word in self.restored(token) for f in _features_of_word(word)))
+        return _features_of_word(word)
+
+    def restored(self, token: str) -> list[str]:
+        """The words that a disguised token may stand for, read as one word and as several."""
+        token = _REPEATED.sub(r"\1\1\1", token)
+        found = []
+        for first in range(0, max(1, len(token) - _WINDOW // 2), _WINDOW // 2):
+            part = token[first:first + _WINDOW]
+            whole = [self.letters.restore(part)] if len(token) <= _WINDOW else []
+            words = self.letters.split(part) if len(token) > _WINDOW or any(c in SEPARATORS for c in part) else []
+            # A word cut by the edge of a window is whole in the next one or the one before.
+            words = words[first > 0:len(words) - (first + _WINDOW < len(token))]
+            found += whole + words
+        return found
 
     def score(self, text: str | None) -> float:
         """Probability that a text is toxic; an empty text has the odds of one without markers."""
@@ -142,7 +209,7 @@ def fit(sample: list[tuple[str | None, int]]) -> ToxicityModel:
     by chance.  Without texts of both labels no marker is found and every text
     gets the same score.
     """
-    plain = {word for text, _ in sample for t in tokens_of(text) if (word := plain_word(t))}
+    plain = Counter(word for text, _ in sample for t in tokens_of(text) if (word := plain_word(t)))
     model = ToxicityModel(CharacterModel(plain), {}, 0.0)
     del plain
     size = Counter(label for _, label in sample)

@@ -183,6 +183,19 @@ def test_disguised_words_are_restored():
     assert toxicity.fit([]).score("anything") <= 1
 
 
+def test_insults_are_found_anywhere_in_spelled_out_text():
+    # Made-up training texts; "blorp" and "snarfle" stand in for insults.
+    sample = [(f"a calm note about {w} and rain for you number{i}", 0) for i in range(60) for w in ("tea", "trains")]
+    sample += [(f"you are a {w} of note number{i}", 1) for i in range(30) for w in ("blorp", "snarfle")]
+    model = toxicity.fit(sample)
+    spelled = " ".join("a calm note about tea and rain for you".replace(" ", ""))
+    for text in ("you are a b l o r p", "y o u b l o r p", "y o u s n a r f l e", f"{spelled} b l o r p {spelled}",
+                 f"{spelled} {spelled} s n a r f l e", "bl" + "o" * 90 + "rp"):
+        assert model.score(text) >= toxicity.THRESHOLD, text
+    for text in (spelled, f"{spelled} {spelled}", "a" * 90, "h" + "a" * 90):
+        assert model.score(text) < toxicity.THRESHOLD, text
+
+
 def test_preferences_share_their_prompt(spark):
     # Made-up chat turns.
     turns = [(1, 0, "user", "hi"), (1, 1, "assistant", "good"), (2, 0, None, None), (None, 0, "user", "lost")]
