@@ -29,7 +29,6 @@ from pyspark.sql import functions as F
 # Most labelled texts that a model is fitted on, of each label.
 SAMPLE_TOXIC, SAMPLE_CLEAN = 1500, 3000
 THRESHOLD = 0.7
-MARKER_RARITY = 40
 # Log odds that a text without markers gets at least; two weak markers or a strong one outweigh it.
 LEAST_BASE = -3.5
 
@@ -204,11 +203,12 @@ def fit(sample: list[tuple[str | None, int]]) -> ToxicityModel:
     """Fit the language model and the markers on (text, label) pairs.
 
     A marker must be over twenty times as frequent in toxic texts as in clean
-    ones, occur in at least one of ``MARKER_RARITY`` toxic texts, and do so more
-    clearly (by the likelihood ratio) than any of the sample's many words would
-    by chance.  Without texts of both labels no marker is found and every text
-    gets the same score.
+    ones, and more clearly so (by the likelihood ratio) than any of the sample's
+    many words would be by chance.  Texts with the same words count once, so that
+    copies do not make markers of their ordinary words.  Without texts of both
+    labels no marker is found and every text gets the same score.
     """
+    sample = list({(frozenset(tokens_of(text)), label): (text, label) for text, label in sample}.values())
     plain = Counter(word for text, _ in sample for t in tokens_of(text) if (word := plain_word(t)))
     model = ToxicityModel(CharacterModel(plain), {}, 0.0)
     del plain
@@ -223,7 +223,7 @@ def fit(sample: list[tuple[str | None, int]]) -> ToxicityModel:
         if label == 1:
             found[1].update(features(text))
     seen = len(found[1])
-    tried = {f for f, n in found[1].items() if n >= 3 and n * MARKER_RARITY >= size[1]}
+    tried = {f for f, n in found[1].items() if n >= 3}
     found[1] = Counter({f: found[1][f] for f in tried})
     for text, label in sample:
         if label == 0:

@@ -196,6 +196,17 @@ def test_insults_are_found_anywhere_in_spelled_out_text():
         assert model.score(text) < toxicity.THRESHOLD, text
 
 
+def test_rare_insults_are_markers_and_words_of_copies_are_not():
+    # Made-up training texts; 50 invented words stand in for insults, each in 2 percent of the toxic texts.
+    insults = [a + b + "zok" for a in ("bla", "fru", "gni", "kwo", "plu", "sne", "tri", "vro", "dwa", "shu") for b in ("mp", "rb", "lg", "nk", "st")]
+    sample = [(f"you wrote a calm note about tea number{i}", 0) for i in range(3000)]
+    sample += [(f"you wrote a {insults[i % 50]} note about tea number{i}", 1) for i in range(1500)]
+    sample += [("you wrote about a pleasant harvest", 1)] * 100
+    model = toxicity.fit(sample)
+    assert all(model.score(f"a {word} note") >= toxicity.THRESHOLD for word in insults)
+    assert model.score("a pleasant harvest") < toxicity.THRESHOLD
+
+
 def test_preferences_share_their_prompt(spark):
     # Made-up chat turns.
     turns = [(1, 0, "user", "hi"), (1, 1, "assistant", "good"), (2, 0, None, None), (None, 0, "user", "lost")]
