@@ -1,10 +1,9 @@
 """Removes passages that an earlier document already has, byte by byte.
 
 A byte goes when a string of ``LENGTH`` bytes around it also starts in a document
-with a smaller doc_id; the first copy stays.  What decides is the longest
-previous factor of each position: in the order of the suffixes, the nearest
-neighbour from an earlier document (the previous smaller value) shares the
-longest beginning, and it matters only whether that reaches ``LENGTH`` bytes.
+with a smaller doc_id; the first copy stays.  It matters only whether an earlier
+document shares ``LENGTH`` bytes, not how many more: strings of that length are
+ranked, and the smallest doc_id of each rank decides.
 
 All suffixes of a large corpus cannot be sorted together, nor need they be.
 Every string of ``LENGTH`` bytes holds an anchor, the ``ANCHOR`` bytes in it
