@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from lexicluster.llm import (
     decontamination,
+    filter_audit,
     language_model,
+    licences,
     mixing,
     near_duplicates,
     neighbours,
@@ -78,3 +80,24 @@ def remove_repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     docs = spark.read.parquet(f"{tables}/documents.parquet")
     return repeats.remove_repeats(docs).select("doc_id", "n_bytes", "n_removed", "n_spans",
                                                F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def find_licences(spark: SparkSession, tables: str) -> DataFrame:
+    """Licences named or quoted in every document, with the places of three common phrases."""
+    docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
+    found = licences.find_licences(docs, licences.licence_index(docs)).select("doc_id", "licences.*")
+    places = F.filter("matches", lambda m: m["template"] < len(licences.PHRASES))
+
+    def labels(matches):
+        return F.array_join(F.array_sort(F.array_distinct(matches["label"])), ",")
+
+    return found.withColumn("places", places).select(
+        "doc_id", "n_words", F.size("places").cast("long").alias("n_base"),
+        F.array_min("places.first_word").alias("first_word"), F.array_max("places.first_word").alias("last_word"),
+        labels(F.col("places")).alias("base_labels"), labels(F.col("matches")).alias("labels"),
+        F.coalesce(F.array_max("matches.score"), F.lit(0.0)).alias("score"))
+
+
+def audit_filters(spark: SparkSession, tables: str) -> DataFrame:
+    """What five quality filters remove in every order, for each language."""
+    return filter_audit.audit(spark.read.parquet(f"{tables}/documents.parquet"), spark.read.parquet(f"{tables}/labels.parquet"))
