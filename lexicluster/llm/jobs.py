@@ -15,6 +15,7 @@ from lexicluster.llm import (
     neighbours,
     repeats,
     sharding,
+    token_alignment,
     toxicity,
 )
 
@@ -101,3 +102,9 @@ def find_licences(spark: SparkSession, tables: str) -> DataFrame:
 def audit_filters(spark: SparkSession, tables: str) -> DataFrame:
     """What five quality filters remove in every order, for each language."""
     return filter_audit.audit(spark.read.parquet(f"{tables}/documents.parquet"), spark.read.parquet(f"{tables}/labels.parquet"))
+
+
+def align_tokenizers(spark: SparkSession, tables: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece tokenizer correspond in every document."""
+    docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
+    return token_alignment.link_statistics(docs, token_alignment.default_tokenizers())
