@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexicluster.llm.words import PLAIN, mix, pieces, words
+from lexicluster.session import materialize
 
 MOST_ITEM_BYTES = 16 << 20
 # Share of an item's BM25 weight that a passage must hold for a closer look.
@@ -33,6 +34,7 @@ K1, B = 1.2, 0.75
 # Items are cut into this many blocks, each with a bound for every word.
 BLOCKS = 64
 
+_EARLIER = "leaks of earlier parts"
 LEAKS = "array<struct<item_id: bigint, score: double, question_overlap: double, answer_overlap: double>>"
 _LAST_SENTENCE = re.compile(r"(?<=[.!?])\s+(?=\S[^.!?]*[.!?]?\s*\Z)")
 
@@ -200,10 +202,25 @@ def item_index(items: DataFrame, **options) -> ItemIndex:
     """Index the rows (item_id, text) of a benchmark; null or empty items are left out."""
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     if size > MOST_ITEM_BYTES:
-        raise ValueError(f"the test items take {size} bytes; index them in parts of {MOST_ITEM_BYTES} bytes")
+        raise ValueError(f"the test items take {size} bytes; search them in parts with find_benchmark_leaks")
     return ItemIndex([tuple(row) for row in items.select("item_id", "text").orderBy("item_id", "text").collect()], **options)
 
 
+def item_parts(items: DataFrame, most_bytes: int = MOST_ITEM_BYTES) -> list[DataFrame]:
+    """``items`` in as few parts as keep each one's texts within ``most_bytes``; a longer item is an error."""
+    size, longest = items.agg(F.sum(F.octet_length("text")), F.max(F.octet_length("text"))).first()
+    if (longest or 0) > most_bytes:
+        raise ValueError(f"a test item takes {longest} bytes; at most {most_bytes} can be indexed")
+    parts = -(-(size or 0) // most_bytes)
+    while parts > 1:
+        part = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))
+        largest = items.groupBy(part).agg(F.sum(F.octet_length("text")).alias("size")).agg(F.max("size")).first()[0]
+        if largest <= most_bytes:
+            return [items.where(part == i) for i in range(parts)]
+        parts += 1
+    return [items]
+
+
 def find_leaks(docs: DataFrame, index: ItemIndex, leaks: str = "leaks") -> DataFrame:
     """``docs`` with an array of the test items that its column ``text`` holds; null text has none."""
     shared = docs.sparkSession.sparkContext.broadcast(index)
@@ -213,3 +230,19 @@ def find_leaks(docs: DataFrame, index: ItemIndex, leaks: str = "leaks") -> DataF
         return shared.value.leaks(texts)
 
     return docs.withColumn(leaks, found(F.lower("text")))
+
+
+def find_benchmark_leaks(docs: DataFrame, items: DataFrame, leaks: str = "leaks",
+                         most_bytes: int = MOST_ITEM_BYTES) -> DataFrame:
+    """``find_leaks`` for a benchmark of any size.
+
+    One beyond ``most_bytes`` is searched in parts, and what is found so far is
+    written between them, so a task holds one part's index at a time.  Words are
+    weighed by how rare they are in their part.
+    """
+    first, *rest = item_parts(items, most_bytes)
+    found = find_leaks(docs, item_index(first), leaks)
+    for part in rest:
+        found = materialize(found.withColumnRenamed(leaks, _EARLIER), "leaks")
+        found = find_leaks(found, item_index(part), leaks).withColumn(leaks, F.concat(_EARLIER, leaks)).drop(_EARLIER)
+    return found

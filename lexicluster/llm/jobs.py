@@ -56,9 +56,9 @@ def group_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
 
 def find_benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
     """Benchmark items found in the documents, one row for each document and item."""
-    index = decontamination.item_index(spark.read.parquet(f"{tables}/benchmark.parquet"))
     docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
-    return decontamination.find_leaks(docs, index).select("doc_id", F.inline("leaks"))
+    items = spark.read.parquet(f"{tables}/benchmark.parquet")
+    return decontamination.find_benchmark_leaks(docs, items).select("doc_id", F.inline("leaks"))
 
 
 def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:

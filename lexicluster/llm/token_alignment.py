@@ -301,7 +301,9 @@ def link_statistics(docs: DataFrame, tokenizers: tuple[Tokenizer, Tokenizer],
     else:
         links, times = links.groupBy("row", "pair").agg(F.count("*").alias("times")), F.col("times")
     judged = links.join(scored, "pair").groupBy("row").agg(F.sum(F.col("best") * times).alias("n_best"), F.sum(F.col("n") * times).alias("count_sum"))
-    return texts.join(judged, "row", "left").select(
-        "doc_id", "n_a", "n_b", "n_groups", F.size("links").cast("long").alias("n_links"),
+    # The links themselves stay behind when texts and their figures are joined.
+    counts = texts.select("doc_id", "row", "n_a", "n_b", "n_groups", F.size("links").cast("long").alias("n_links"), "groups_sha256")
+    return counts.join(judged, "row", "left").select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links",
         F.coalesce("n_best", F.lit(0)).cast("long").alias("n_best"), F.coalesce("count_sum", F.lit(0)).cast("long").alias("count_sum"),
         "groups_sha256")
