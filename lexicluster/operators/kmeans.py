@@ -18,21 +18,25 @@ broadcast, the features never move, and the per-document aggregation runs on
 the doc_id partitioning of the features without a shuffle.  Otherwise the
 join shuffles on term and adaptive execution splits hot terms.
 
-The Lloyd loop runs on the Spark driver but only ever collects k-row
-summaries; each round's centroids are written to the shared folder, so
-lineage stays one round deep and a lost executor costs at most one round.
+The Lloyd loop works on packed documents instead (see ``packed``): each round is
+one pass over them, and a lost executor costs at most one round.
 """
 
 from __future__ import annotations
 
 import dataclasses
 import os
+from collections.abc import Callable
+from functools import partial
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexicluster.functions.text import seed_order_key
+from lexicluster.operators.packed import (MAX_BROADCAST_TERMS, MAX_MODEL_BYTES, Figures, Model, Packed, from_entries,
+                                          gather, labels, pack, shared_sums, to_entries)
+from lexicluster.session import materialize
 
 # Seed of the hash order that picks the starting documents.
 DEFAULT_SEED = 20181031
@@ -41,15 +45,11 @@ DEFAULT_SEED = 20181031
 # equal rounded distances the lowest cluster id wins.
 TIE_DECIMALS = 6
 
-# Largest regrouped centroid table (rows = distinct centroid terms) that is
-# broadcast to the tasks holding the features.
-MAX_BROADCAST_TERMS = 2_000_000
-
 CENTROID_SCHEMA = "cluster_id int, term string, weight double"
 
 # Layout of the per-round state the loop writes; part of every restart key,
 # so state written in another layout is never resumed.
-STATE_FORMAT = "wide-sums-1"
+STATE_FORMAT = "packed-sums-1"
 
 METRICS = ("sqeuclidean", "euclidean", "manhattan")
 
@@ -240,14 +240,10 @@ def lloyd_step(features: DataFrame, centroids: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------
 # The loop
 #
-# Inside the loop the centroids of a round are one wide table: a row per
-# term with the running sum s<c> of the members' weights for every cluster c
-# in play, and one row with a null term holding each cluster's size (s<c>)
-# and squared error (e<c>).  The weight of a term in centroid c is
-# s<c> / size<c>.  One job per round joins the features to this table,
-# finds every document's nearest centroid with window sums over the
-# document, and aggregates the next table by term; partial aggregation runs
-# before the shuffle, so a hot term costs one row per map task.
+# Inside the loop documents are packed (one row each, terms as integers) and a
+# round is one pass over them: the nearest centroid of every document, and the
+# sums of the terms of each centroid's documents.  A round's table of sums holds
+# all there is to know of the next centroids; it is what a restart begins from.
 
 
 @dataclasses.dataclass
@@ -267,168 +263,59 @@ class KMeansResult:
     rounds_run: int        # updates actually computed (a fixed point stops early)
 
 
+def share_nearest(sq_norms: np.ndarray, dots: np.ndarray, squared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each document goes whole to its nearest centroid, ties to the first."""
+    distances = np.maximum(squared[:, None] + sq_norms - 2 * dots, 0)
+    best = np.round(distances, TIE_DECIMALS).argmin(1)
+    return np.eye(len(sq_norms))[best], distances[np.arange(len(best)), best]
+
+
+def means_of(live: np.ndarray, sizes: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Means and their squared norms, from the sums of those columns that have documents."""
+    means = sums[live] / sizes[live, None]
+    return means, (means * means).sum(1)
+
+
 @dataclasses.dataclass
 class _Round:
-    """A round's wide centroid table and its k-row summary."""
+    """Centroids in play: their ids, sizes, weights and squared norms, and the squared error that led to them."""
 
-    table: DataFrame
     ids: list[int]
-    sizes: dict[int, float]
-    errors: dict[int, float]
-    sq_norms: dict[int, float]   # squared norm of each centroid (weights, not sums)
-    n_terms: int                 # rows of the table with a term
-
-    def weight(self, c: int):
-        return F.coalesce(F.col(f"s{c}"), F.lit(0.0)) / F.lit(self.sizes[c])
-
-
-def _sum_col(c: int) -> str:
-    return f"s{c}"
-
-
-def _err_col(c: int) -> str:
-    return f"e{c}"
-
-
-def _summary_exprs(ids: list[int]) -> list:
-    """Aggregates giving sizes, errors and squared norms of a wide table."""
-    has_term = F.col("term").isNotNull()
-    exprs = [F.count(F.when(has_term, 1)).alias("n_terms")]
-    for c in ids:
-        sc = F.col(_sum_col(c))
-        exprs += [F.sum(F.when(~has_term, sc)).alias(f"size{c}"),
-                  F.sum(F.when(~has_term, F.col(_err_col(c)))).alias(f"err{c}"),
-                  F.sum(F.when(has_term, sc * sc)).alias(f"sq{c}")]
-    return exprs
-
-
-def _round_from_summary(table: DataFrame, ids: list[int], row) -> _Round:
-    live = [c for c in ids if (row[f"size{c}"] or 0) > 0]
-    sizes = {c: float(row[f"size{c}"]) for c in live}
-    return _Round(
-        table=table.select("term", *[_sum_col(c) for c in live], *[_err_col(c) for c in live]),
-        ids=live, sizes=sizes,
-        errors={c: float(row[f"err{c}"] or 0.0) for c in live},
-        sq_norms={c: float(row[f"sq{c}"] or 0.0) / (sizes[c] * sizes[c]) for c in live},
-        n_terms=int(row["n_terms"]))
-
-
-def _table_ids(table: DataFrame) -> list[int]:
-    return sorted(int(name[1:]) for name in table.columns if name.startswith("s"))
-
-
-def _summarize_round(table: DataFrame) -> _Round:
-    """Collect sizes, errors and norms of a wide table: one row to the driver."""
-    ids = _table_ids(table)
-    return _round_from_summary(table, ids, table.agg(*_summary_exprs(ids)).first())
-
-
-def _wide_from_long(centroids: DataFrame) -> DataFrame:
-    """A centroid table (cluster_id, term, weight) as a wide table of size 1 each."""
-    ids = sorted(r.cluster_id for r in centroids.select("cluster_id").distinct().collect())
-    terms = (centroids.where(F.col("term").isNotNull())
-             .groupBy("term")
-             .agg(*[F.sum(F.when(F.col("cluster_id") == c, F.col("weight"))).alias(_sum_col(c))
-                    for c in ids],
-                  *[F.lit(None).cast("double").alias(_err_col(c)) for c in ids]))
-    spark = _spark(centroids)
-    sizes = spark.createDataFrame(
-        [tuple([None] + [1.0] * len(ids) + [None] * len(ids))],
-        ", ".join(["term string"] + [f"{_sum_col(c)} double" for c in ids]
-                  + [f"{_err_col(c)} double" for c in ids]))
-    return terms.unionByName(sizes)
-
-
-def _long_from_wide(rnd: _Round) -> DataFrame:
-    """The centroids (cluster_id, term, weight) of a wide table; all-zero ones get a null row."""
-    spark = _spark(rnd.table)
-    if not rnd.ids:
-        return spark.createDataFrame([], CENTROID_SCHEMA)
-    entries = F.array(*[F.struct(F.lit(c).alias("cluster_id"), rnd.weight(c).alias("weight"))
-                        for c in rnd.ids])
-    rows = (rnd.table.where(F.col("term").isNotNull())
-            .select("term", F.inline(entries))
-            .where(F.col("weight") != 0)
-            .select(F.col("cluster_id").cast("int"), "term", "weight"))
-    ids = spark.createDataFrame([(c,) for c in rnd.ids], "cluster_id int")
-    empty = (ids.join(rows.select("cluster_id").distinct(), "cluster_id", "left_anti")
-             .select("cluster_id", F.lit(None).cast("string").alias("term"),
-                     F.lit(0.0).alias("weight")))
-    return rows.unionByName(empty)
+    sizes: np.ndarray
+    figures: Figures
+    sq_norms: np.ndarray
+    wsse: float
 
+    def model(self) -> Model:
+        return Model(self.figures, (1,) * len(self.ids), partial(share_nearest, self.sq_norms))
 
-def _nearest_rows(feats: DataFrame, rnd: _Round, max_broadcast_terms: int) -> DataFrame:
-    """Every feature row with its document's nearest centroid and distance.
 
-    Columns: doc_id, term, weight, cluster_id, sq_dist, first (one row per
-    document is marked first).  Window sums over the document run on the
-    doc_id partitioning of the features.
-    """
-    table = rnd.table.where(F.col("term").isNotNull()).select(
-        "term", *[_sum_col(c) for c in rnd.ids])
-    if rnd.n_terms <= max_broadcast_terms:
-        table = F.broadcast(table)
-    joined = feats.join(table, "term", "left")
-    doc = Window.partitionBy("doc_id")
-    w = F.col("weight")
-    # Window sums first, as plain columns, so each is computed once.
-    sums = joined.select(
-        "doc_id", "term", "weight",
-        F.sum(w * w).over(doc).alias("x2"),
-        *[F.sum(w * rnd.weight(c)).over(doc).alias(f"dot{c}") for c in rnd.ids],
-        (F.col("term") == F.min("term").over(doc)).alias("first"))
-    candidates = []
-    for c in rnd.ids:
-        d = F.greatest(F.col("x2") + F.lit(rnd.sq_norms[c]) - F.lit(2.0) * F.col(f"dot{c}"),
-                       F.lit(0.0))
-        candidates.append(F.struct(F.round(d, TIE_DECIMALS).alias("r"),
-                                   F.lit(c).alias("cluster_id"), d.alias("d")))
-    best = sums.select("doc_id", "term", "weight", "first",
-                       F.array_min(F.array(*candidates)).alias("best"))
-    return best.select("doc_id", "term", "weight",
-                       F.col("best.cluster_id").cast("int").alias("cluster_id"),
-                       F.col("best.d").alias("sq_dist"), "first")
-
-
-def _next_table(rows: DataFrame, ids: list[int]) -> DataFrame:
-    """Aggregate the next wide table from the assigned feature rows."""
-    contrib = rows.select(F.explode(F.array(
-        F.struct("term", "cluster_id", F.col("weight").alias("w"),
-                 F.lit(None).cast("double").alias("e")),
-        F.when(F.col("first"), F.struct(F.lit(None).cast("string").alias("term"), "cluster_id",
-                                        F.lit(1.0).alias("w"), F.col("sq_dist").alias("e"))),
-    )).alias("x")).where(F.col("x").isNotNull()).select("x.*")
-    return contrib.groupBy("term").agg(
-        *[F.sum(F.when(F.col("cluster_id") == c, F.col("w"))).alias(_sum_col(c)) for c in ids],
-        *[F.sum(F.when(F.col("cluster_id") == c, F.col("e"))).alias(_err_col(c)) for c in ids])
+def next_round(sums: DataFrame, ids: list[int], n_terms: int, max_bytes: int) -> _Round:
+    """The centroids of a table of sums; those without documents are dropped."""
+    figures, sizes, errors = gather(sums, len(ids), n_terms, max_bytes)
+    live = np.flatnonzero(sizes > 0)
+    if not len(live):
+        raise RuntimeError("a round of k-means holds no cluster sizes")
+    means, sq_norms = figures.transform(partial(means_of, live, sizes), len(live))
+    return _Round([ids[i] for i in live], sizes[live], means, sq_norms, float(errors.sum()))
 
 
 def _round_path(state_path: str, r: int) -> str:
     return os.path.join(state_path, f"round={r:05d}")
 
 
-def _write_round(table: DataFrame, state_path: str, r: int) -> DataFrame:
-    """Write one round's wide table to the shared folder and read it back.
-
-    The write computes the round once; reading the files back cuts the
-    lineage, and the files are the restart point of the loop.
-    """
+def _saved(sums: DataFrame, ids: list[int], state_path: str | None, r: int) -> DataFrame:
+    """Write a round's sums, columns named by cluster id, where a restart will look for them."""
+    if state_path is None:
+        return sums
     path = _round_path(state_path, r)
-    table.write.mode("overwrite").parquet(path)
-    return _spark(table).read.parquet(path)
-
-
-def _write_and_summarize(table: DataFrame, state_path: str, r: int) -> _Round:
-    """Write a round to the shared folder and collect its summary from the files."""
-    written = _write_round(table, state_path, r)
-    rnd = _summarize_round(written)
-    if not rnd.ids:
-        raise RuntimeError(f"round {r} at {state_path} holds no cluster sizes")
-    return rnd
+    named = sums.toDF("term_id", *[f"s{c}" for c in ids])
+    named.write.mode("overwrite").parquet(path)
+    return _spark(sums).read.schema(named.schema).parquet(path)
 
 
 def _last_saved_round(spark: SparkSession, state_path: str):
-    """(round, wide table) of the last fully written round, or None."""
+    """(round, table of sums, cluster ids) of the last fully written round, or None."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     path = jvm.org.apache.hadoop.fs.Path(state_path)
@@ -445,9 +332,9 @@ def _last_saved_round(spark: SparkSession, state_path: str):
         return None
     r = max(done)
     table = spark.read.parquet(_round_path(state_path, r))
-    if "term" not in table.columns or not _table_ids(table):
+    if table.columns[0] != "term_id":
         raise ValueError(f"{state_path} holds rounds of another layout; use a new state path")
-    return r, table
+    return r, table, [int(name[1:]) for name in table.columns[1:]]
 
 
 # Two centroid weights are the same when they differ by at most this much,
@@ -457,19 +344,18 @@ SAME_WEIGHT = 1e-12
 
 def _same_centroids(new: _Round, old: _Round) -> bool:
     """Whether two rounds hold the same centroids, up to the order of sums."""
-    if new.ids != old.ids or new.sizes != old.sizes:
+    if new.ids != old.ids or (new.sizes != old.sizes).any():
         return False
-    n = new.table.where(F.col("term").isNotNull()).select(
-        "term", *[new.weight(c).alias(f"n{c}") for c in new.ids])
-    o = old.table.where(F.col("term").isNotNull()).select(
-        F.col("term").alias("o_term"), *[old.weight(c).alias(f"o{c}") for c in old.ids])
-    joined = n.join(o, F.col("term") == F.col("o_term"), "full_outer")
+    if new.figures.memory is not None:
+        a, b = new.figures.memory, old.figures.memory
+        return bool((np.abs(a - b) <= SAME_WEIGHT * np.maximum(1.0, np.abs(b))).all())
+    columns = range(len(new.ids))
+    before = old.figures.table.toDF("term_id", *[f"o{i}" for i in columns])
     differs = F.lit(False)
-    for c in new.ids:
-        a = F.coalesce(F.col(f"n{c}"), F.lit(0.0))
-        b = F.coalesce(F.col(f"o{c}"), F.lit(0.0))
+    for i in columns:
+        a, b = (F.coalesce(F.col(f"{side}{i}"), F.lit(0.0)) for side in "so")
         differs = differs | (F.abs(a - b) > F.lit(SAME_WEIGHT) * F.greatest(F.lit(1.0), F.abs(b)))
-    return joined.where(differs).isEmpty()
+    return new.figures.table.join(before, "term_id", "full_outer").where(F.col("term_id") >= 0).where(differs).isEmpty()
 
 
 def assignment_stats(assigned: DataFrame) -> tuple[int, float]:
@@ -478,11 +364,23 @@ def assignment_stats(assigned: DataFrame) -> tuple[int, float]:
     return int(row.n), float(row.wsse or 0.0)
 
 
+def _start(packed: Packed, k: int | None, seed: int, init: DataFrame | None) -> tuple[DataFrame, list[int]]:
+    """The starting centroids as a table of sums, and their ids."""
+    if init is not None:
+        ids = sorted(row.cluster_id for row in init.select("cluster_id").distinct().collect())
+        return from_entries(init.join(packed.vocab, "term").select("cluster_id", "term_id", "weight"), ids), ids
+    chosen = seed_doc_ids(packed.docs, k, seed)
+    kind = packed.docs.schema["doc_id"].dataType.simpleString()
+    picks = _spark(packed.docs).createDataFrame(list(enumerate(chosen)), f"cluster_id int, doc_id {kind}")
+    entries = packed.docs.join(F.broadcast(picks), "doc_id").select("cluster_id", F.inline(F.arrays_zip("terms", "weights")))
+    return from_entries(entries.toDF("cluster_id", "term_id", "weight"), list(range(k))), list(range(k))
+
+
 def kmeans(features: DataFrame, k: int | None = None, iterations: int = 20,
            seed: int = DEFAULT_SEED, init: DataFrame | None = None,
            state_path: str | None = None, stop_at_fixed_point: bool = True,
            trace: bool = False, stop_after: int | None = None,
-           max_broadcast_terms: int = MAX_BROADCAST_TERMS) -> KMeansResult:
+           max_model_bytes: int = MAX_MODEL_BYTES) -> KMeansResult:
     """Fixed-iteration Lloyd k-means on long-form features.
 
     Exactly ``iterations`` updates (assign, then mean), then one final
@@ -498,75 +396,52 @@ def kmeans(features: DataFrame, k: int | None = None, iterations: int = 20,
     resumes after the last saved round.  ``stop_after`` ends the call after
     that many rounds (the state stays resumable).  With ``trace`` the result
     lists, for every round r, the squared error of assigning the documents
-    to the centroids after r updates.
+    to the centroids after r updates.  Centroids of more than
+    ``max_model_bytes`` are never collected (see ``packed``).
     """
     if iterations < 0:
         raise ValueError("iterations must be >= 0")
-    spark = _spark(features)
-    # Persist here only when the caller has not; never release the caller's copy.
-    owned = features.storageLevel == StorageLevel.NONE
-    feats = features.select("doc_id", "term", "weight")
-    if owned:
-        # Grouped by document once, so the per-round windows need no sort.
-        feats = feats.sortWithinPartitions("doc_id")
-        feats = feats.persist(StorageLevel.MEMORY_AND_DISK)
-
-    # Rounds are written under the restart folder when one is given, else
-    # under a folder of this run in the shared working folder.
-    from lexicluster.session import new_output_path
-
-    run_path = state_path or new_output_path(spark, "kmeans-run")
-    start_round, table = 0, None
-    if state_path is not None:
-        saved = _last_saved_round(spark, state_path)
-        if saved is not None:
-            start_round, table = saved
-    if table is None:
-        if init is not None:
-            start = init.select("cluster_id", "term", "weight")
-        else:
-            start = seed_centroids(feats, k, seed).select("cluster_id", "term", "weight")
-        table = _write_round(_wide_from_long(start), run_path, 0)
-    rnd = _summarize_round(table)
-    if not rnd.ids:
-        raise RuntimeError(f"the starting centroids in {run_path} hold no cluster sizes")
+    packed = pack(features, init)
+    try:
+        return lloyd(packed, partial(_start, packed, k, seed, init), iterations, state_path, stop_at_fixed_point, trace,
+                     stop_after, max_model_bytes)
+    finally:
+        packed.docs.unpersist()
+
+
+def lloyd(packed: Packed, start: Callable[[], tuple[DataFrame, list[int]]], iterations: int, state_path: str | None = None,
+          stop_at_fixed_point: bool = True, trace: bool = False, stop_after: int | None = None,
+          max_bytes: int = MAX_MODEL_BYTES) -> KMeansResult:
+    """The loop of ``kmeans`` on packed documents; ``start`` gives the first table of sums and its cluster ids."""
+    saved = None if state_path is None else _last_saved_round(_spark(packed.docs), state_path)
+    if saved is None:
+        start_round = 0
+        sums, ids = start()
+        sums = _saved(sums, ids, state_path, 0)
+    else:
+        start_round, sums, ids = saved
+    rnd = next_round(sums.toDF("term_id", *[f"s{i}" for i in range(len(ids))]), ids, packed.n_terms, max_bytes)
 
     history: list[RoundStats] = []
-    r = start_round
-    fixed = False
-    while r < iterations:
+    r, fixed = start_round, False
+    while r < iterations and not fixed:
         if stop_after is not None and r - start_round >= stop_after:
             break
-        # One job: assign every document and aggregate the next centroids.
-        rows = _nearest_rows(feats, rnd, max_broadcast_terms)
-        nxt = _write_and_summarize(_next_table(rows, rnd.ids), run_path, r + 1)
-        # The null-term row of the next table holds this round's assignment.
-        history.append(RoundStats(r, len(rnd.ids), sum(nxt.errors.values())))
+        sums = _saved(shared_sums(packed, rnd.model(), len(rnd.ids)), rnd.ids, state_path, r + 1)
+        nxt = next_round(sums.toDF("term_id", *[f"s{i}" for i in range(len(rnd.ids))]), rnd.ids, packed.n_terms, max_bytes)
+        history.append(RoundStats(r, len(rnd.ids), nxt.wsse))
+        # At a fixed point every remaining round would reproduce this one.
         fixed = stop_at_fixed_point and _same_centroids(nxt, rnd)
-        rnd = nxt
-        r += 1
-        if fixed:
-            # The next assignment depends only on the centroids, which
-            # repeat: every remaining round reproduces this one.
-            break
+        rnd, r = nxt, r + 1
     fixed = fixed and r < iterations
-    if fixed and state_path is not None:
-        _write_round(rnd.table, state_path, iterations)
-
-    final_path = os.path.join(run_path, f"final-{r:05d}")
-    (_nearest_rows(feats, rnd, max_broadcast_terms).where(F.col("first"))
-     .select("doc_id", "cluster_id", "sq_dist")
-     .write.mode("overwrite").parquet(final_path))
-    final = spark.read.parquet(final_path)
-    centroids_path = os.path.join(run_path, f"centroids-{r:05d}")
-    _long_from_wide(rnd).write.mode("overwrite").parquet(centroids_path)
-    centroids = spark.read.schema(CENTROID_SCHEMA).parquet(centroids_path)
+    if fixed:
+        _saved(sums, rnd.ids, state_path, iterations)
+
+    final = materialize(labels(packed, rnd.model(), rnd.ids).drop("shares"), "assigned")
+    centroids = materialize(to_entries(packed, rnd.figures, rnd.ids), "centroids")
     if trace:
-        n, wsse = assignment_stats(final)
-        history.append(RoundStats(r, len(rnd.ids), wsse))
-        for later in range(r + 1, iterations + 1) if fixed else []:
-            history.append(RoundStats(later, len(rnd.ids), wsse))
-    if owned:
-        feats.unpersist()
+        _, wsse = assignment_stats(final)
+        last = iterations if fixed else r
+        history += [RoundStats(later, len(rnd.ids), wsse) for later in range(r, last + 1)]
     return KMeansResult(centroids=centroids, assigned=final,
                         trace=history if trace else [], rounds_run=r - start_round)

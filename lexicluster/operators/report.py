@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lexicluster.operators.kmeans import distances, update_centroids
+from lexicluster.session import materialize
+
 # Terms are ranked by weight rounded to this many places, then by term.
 RANK_DECIMALS = 9
 
@@ -107,3 +110,34 @@ def flatten_report(report: DataFrame) -> DataFrame:
     return (report.select("algorithm", F.col("WSSE").alias("wsse"), F.inline("clusters"))
             .select("algorithm", "wsse", F.col("id").alias("cluster_id"), "size",
                     "error", "terms"))
+
+
+def silhouettes(features: DataFrame, labels: DataFrame) -> DataFrame:
+    """(doc_id, cluster_id, silhouette) from squared distances, without pairs of documents.
+
+    The mean squared distance from a document to a cluster is its squared distance
+    to the cluster's mean plus the cluster's own mean squared error, so each document
+    is only compared with one row per cluster.  A document alone in its cluster, or
+    in the only cluster, has 0.
+    """
+    means = materialize(update_centroids(features, labels), "cluster-means")
+    own = F.col("own_id") == F.col("cluster_id")
+    pairs = materialize(distances(features, means).join(
+        labels.select("doc_id", F.col("cluster_id").alias("own_id")), "doc_id"), "cluster-distances")
+    # One row per cluster.
+    sizes = pairs.where(own).groupBy("cluster_id").agg(F.count("*").alias("n"), F.sum("dist").alias("error"))
+    mean = F.col("dist") + F.col("error") / F.col("n")
+    within = F.when(F.col("n") > 1, mean * F.col("n") / (F.col("n") - 1))
+    judged = (pairs.join(F.broadcast(sizes), "cluster_id").groupBy("doc_id", "own_id")
+              .agg(F.max(F.when(own, within)).alias("a"), F.min(F.when(~own, mean)).alias("b")))
+    value = F.try_divide(F.col("b") - F.col("a"), F.greatest("a", "b"))
+    return judged.select("doc_id", F.col("own_id").alias("cluster_id"),
+                         F.when(F.col("a").isNotNull() & F.col("b").isNotNull(), F.coalesce(value, F.lit(0.0)))
+                         .otherwise(0.0).alias("silhouette"))
+
+
+def judge_clusters(features: DataFrame, labels: DataFrame) -> DataFrame:
+    """One row: clusters with members, size of the largest, and mean silhouette of all documents."""
+    per_cluster = silhouettes(features, labels).groupBy("cluster_id").agg(F.count("*").alias("n"), F.sum("silhouette").alias("sum"))
+    return per_cluster.agg(F.count("*").cast("int").alias("clusters"), F.max("n").alias("largest"),
+                           (F.sum("sum") / F.sum("n")).alias("silhouette"))

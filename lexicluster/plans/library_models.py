@@ -1,9 +1,7 @@
-"""Jobs around the library models: modes K and B, and the Gaussian mixture.
+"""Jobs around the models with a random start: modes K and B, and the Gaussian mixture.
 
-The features are base-10 TF-IDF, packed per document into sparse vectors
-over the indexed vocabulary.  Labels come from the fitted model; squared
-errors and leading terms come from the model's centres, joined back to the
-long-form features with the same distance code as the Lloyd jobs.
+The features are base-10 TF-IDF.  A fitted model is saved with the vocabulary and
+IDF of its corpus, so a later run can label other texts with it.
 """
 
 from __future__ import annotations
@@ -11,7 +9,6 @@ from __future__ import annotations
 import os
 
 from pyspark import StorageLevel
-from pyspark.ml.clustering import BisectingKMeansModel, KMeansModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,132 +16,127 @@ from lexicluster.operators import features as feat
 from lexicluster.operators import kmeans as km
 from lexicluster.operators import models
 from lexicluster.operators import report as rep
-from lexicluster.operators import vocab
+from lexicluster.operators import reviews as rv
+from lexicluster.operators.packed import MAX_BROADCAST_TERMS, labels, pack, to_entries
 from lexicluster.operators.prepare import kept_corpus
 from lexicluster.plans.features import materialize_features
 from lexicluster.plans.jobs import LIBRARY_SEED, run_state_key, validate
-from lexicluster.session import input_fingerprint, materialize, path_exists, state_path, work_dir
+from lexicluster.session import input_fingerprint, materialize, new_output_path, state_path, work_dir
 from lexicluster.sources.corpus import read_corpus
+from lexicluster.sources.models import SavedModel, is_saved, load_model, save_model
+from lexicluster.sources.records import read_reviews
 
 KMEANS_K = 8
 BISECTING_K = 5
 GMM_K = 5
 ITERATIONS = 20
-# Columns that the terms are hashed into for the Gaussian mixture: each component
-# holds a full covariance matrix of this many columns squared.
-GMM_WIDTH = 20
-
-
-class LibraryInputs:
-    """Materialised inputs of a library fit: features, vocabulary, vectors."""
-
-    def __init__(self, tokens: DataFrame):
-        work_dir(tokens.sparkSession)
-        self.tokens = tokens.persist(StorageLevel.MEMORY_AND_DISK)
-        self.features = materialize_features(self.tokens, "tfidf_log10")
-        self.vocab = vocab.index_vocabulary(vocab.vocabulary(self.tokens)).persist()
-        n_terms = self.vocab.count()
-        packed = feat.to_sparse_arrays(self.features, self.vocab,
-                                       self.tokens.select("doc_id"), n_terms)
-        self.packed = packed
-        self.vectors = models.to_vectors(packed).persist(StorageLevel.MEMORY_AND_DISK)
-
-    def most_clusters(self, k: int) -> int:
-        """``k``, or the number of different documents if there are fewer."""
-        return self.packed.select("indices", "values").distinct().limit(k).count()
-
-
-def kmeans_model(inputs: LibraryInputs, k: int, iterations: int, seed: int,
-                 model_path: str) -> KMeansModel:
-    """Fit and save library k-means, or load it if this exact fit was saved."""
-    spark = inputs.tokens.sparkSession
-    if not path_exists(spark, os.path.join(model_path, "metadata", "_SUCCESS")):
-        model = models.fit_kmeans(inputs.vectors, inputs.most_clusters(k), iterations, seed)
-        model.write().overwrite().save(model_path)
-    return KMeansModel.load(model_path)
-
-
-def kmeans_centroids(inputs: LibraryInputs, model_path: str, k: int) -> DataFrame:
-    spark = inputs.tokens.sparkSession
-    return materialize(models.centers_with_terms(
-        models.saved_kmeans_centers(spark, model_path), inputs.vocab, list(range(k))), "centers")
-
-
-def fit_kmeans_job(inputs: LibraryInputs, k: int, iterations: int, seed: int, model_path: str):
-    model = kmeans_model(inputs, k, iterations, seed, model_path)
-    centroids = kmeans_centroids(inputs, model_path, len(model.clusterCenters()))
-    labels = models.predict(model, inputs.vectors)
-    return model, centroids, materialize(km.labelled_distances(inputs.features, labels, centroids), "labelled")
-
-
-def fit_bisecting_job(inputs: LibraryInputs, k: int, iterations: int, seed: int,
-                      model_path: str):
-    model = models.fit_bisecting(inputs.vectors, k, iterations, seed)
-    model.write().overwrite().save(model_path)
-    model = BisectingKMeansModel.load(model_path)
-    spark = inputs.tokens.sparkSession
-    n_leaves = len(model.clusterCenters())
-    centroids = materialize(models.centers_with_terms(
-        models.saved_bisecting_centers(spark, model_path), inputs.vocab, list(range(n_leaves))), "centers")
-    labels = models.predict(model, inputs.vectors)
-    return model, centroids, materialize(km.labelled_distances(inputs.features, labels, centroids), "labelled")
+# Changes with what a fit computes, so models of an older fit are not taken for the same.
+FIT_FORMAT = "sparse-1"
+
+
+def idf_terms(tokens: DataFrame) -> DataFrame:
+    """(term, df, idf) of a corpus, base 10."""
+    return feat.idf(feat.terms_held(tokens), feat.n_docs_of(tokens), "10")
+
+
+def fit_kmeans_job(tokens: DataFrame, k: int, iterations: int, seed: int, path: str) -> tuple[DataFrame, DataFrame]:
+    """Centres and labels of k-means with a k-means|| start, which is saved to ``path``."""
+    packed = pack(materialize_features(tokens, "tfidf_log10"))
+    result = models.fit_kmeans(packed, k, iterations, seed)
+    packed.docs.unpersist()
+    save_model(path, idf_terms(tokens), result.centroids)
+    return result.centroids, result.assigned
+
+
+def fit_bisecting_job(tokens: DataFrame, k: int, iterations: int, seed: int, path: str) -> tuple[DataFrame, DataFrame]:
+    """Leaf centres and labels of bisecting k-means, which is saved to ``path`` with its tree."""
+    packed = pack(materialize_features(tokens, "tfidf_log10"))
+    tree = models.fit_bisecting(packed, k, iterations, seed)
+    assigned = materialize(models.tree_labels(packed, tree), "labelled")
+    centers = materialize(to_entries(packed, tree.centers, list(range(len(tree.parents)))), "centers")
+    packed.docs.unpersist()
+    names = {node: i for i, node in enumerate(tree.leaves())}
+    nodes = tokens.sparkSession.createDataFrame(
+        [(n, None if parent < 0 else parent, names.get(n)) for n, parent in enumerate(tree.parents)],
+        "node_id int, parent_id int, cluster_id int")
+    # The saved centres are those of all nodes, which the way down the tree needs.
+    save_model(path, idf_terms(tokens), centers, nodes)
+    leaves = F.broadcast(nodes.where("cluster_id IS NOT NULL").select("node_id", F.col("cluster_id").alias("leaf")))
+    return centers.join(leaves, F.col("cluster_id") == F.col("node_id")).select(
+        F.col("leaf").alias("cluster_id"), "term", "weight"), assigned
 
 
 def library_report(tokens: DataFrame, mode: str, k: int, iterations: int,
                    seed: int = LIBRARY_SEED) -> DataFrame:
     """Report of mode K (k-means||) or B (bisecting) over a (doc_id, tokens) corpus."""
     validate(mode, k)
-    if k > tokens.count():
+    if mode not in ("K", "B"):
+        raise ValueError(f"mode {mode!r} has no random start")
+    # Kept for the features, which read the same tokens.
+    if k > tokens.persist(StorageLevel.MEMORY_AND_DISK).count():
         raise ValueError(f"k={k} is more than the number of documents")
-    inputs = LibraryInputs(tokens)
-    spark = tokens.sparkSession
-    key = run_state_key(mode, k, iterations, seed, os.urandom(4).hex())
-    path = state_path(spark, f"model-{mode}-{key}")
-    if mode == "K":
-        _, centroids, labelled = fit_kmeans_job(inputs, k, iterations, seed, path)
-    elif mode == "B":
-        _, centroids, labelled = fit_bisecting_job(inputs, k, iterations, seed, path)
-    else:
-        raise ValueError(f"mode {mode!r} is not a library-model mode")
-    return rep.build_report(rep.ALGORITHM_LABELS[mode], labelled, centroids)
+    fit = fit_kmeans_job if mode == "K" else fit_bisecting_job
+    centers, assigned = fit(tokens, k, iterations, seed, new_output_path(tokens.sparkSession, f"model-{mode}"))
+    return rep.build_report(rep.ALGORITHM_LABELS[mode], assigned, centers)
+
+
+def label_texts(tokens: DataFrame, model: SavedModel) -> DataFrame:
+    """(doc_id, cluster_id, sq_dist, known_terms): the nearest centre of a saved k-means model for each document.
+
+    ``tokens`` is (doc_id, tokens) with a unique doc_id.  TF counts all tokens of
+    a document; terms that the model does not know then weigh nothing.  A document
+    without any known term gets the centre nearest to zero.
+    """
+    terms = model.terms.select("term", "idf")
+    if terms.count() <= MAX_BROADCAST_TERMS:
+        terms = F.broadcast(terms)
+    tf = feat.max_norm_tf(feat.term_counts(tokens)).join(terms, "term", "left")
+    known = materialize(tf.select("doc_id", "term", (F.col("weight") * F.coalesce("idf", F.lit(0.0))).alias("weight"),
+                                  F.col("idf").isNotNull().cast("int").alias("known")), "weighted-terms")
+    counts = known.groupBy("doc_id").agg(F.sum("known").cast("int").alias("known_terms"))
+    return km.assign(known.select("doc_id", "term", "weight"), model.centers).join(counts, "doc_id")
 
 
 # ---------------------------------------------------------------- named jobs
 
 
-def _inputs(spark: SparkSession, base_dir: str) -> LibraryInputs:
-    docs = read_corpus(spark, os.path.join(base_dir, "review_lines.parquet"))
-    return LibraryInputs(kept_corpus(docs))
+def _lines(base_dir: str) -> str:
+    return os.path.join(base_dir, "review_lines.parquet")
+
+
+def _tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    work_dir(spark)
+    return kept_corpus(read_corpus(spark, _lines(base_dir)))
+
+
+def _model_path(spark: SparkSession, base_dir: str, mode: str, k: int) -> str:
+    key = run_state_key(FIT_FORMAT, input_fingerprint(spark, _lines(base_dir)), mode, k, ITERATIONS, LIBRARY_SEED)
+    return state_path(spark, f"model-{mode}-{key}")
 
 
-def _kmeans_path(spark: SparkSession, base_dir: str) -> str:
-    key = run_state_key(input_fingerprint(spark, os.path.join(base_dir, "review_lines.parquet")), "K", KMEANS_K, ITERATIONS, LIBRARY_SEED)
-    return state_path(spark, f"kmeans-model-{key}")
+def _kmeans_model(spark: SparkSession, base_dir: str) -> SavedModel:
+    """The saved k-means model of this corpus, fitted first if there is none."""
+    path = _model_path(spark, base_dir, "K", KMEANS_K)
+    if not is_saved(spark, path):
+        fit_kmeans_job(_tokens(spark, base_dir), KMEANS_K, ITERATIONS, LIBRARY_SEED, path)
+    return load_model(spark, path)
 
 
 def kmeans_parallel_fit(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Library k-means (k=8, k-means|| start): label and squared distance per document."""
-    inputs = _inputs(spark, base_dir)
-    _, _, labelled = fit_kmeans_job(inputs, KMEANS_K, ITERATIONS, LIBRARY_SEED,
-                                    _kmeans_path(spark, base_dir))
-    return labelled
+    """k-means (k=8, k-means|| start): label and squared distance per document."""
+    return fit_kmeans_job(_tokens(spark, base_dir), KMEANS_K, ITERATIONS, LIBRARY_SEED,
+                          _model_path(spark, base_dir, "K", KMEANS_K))[1]
 
 
 def model_centers(spark: SparkSession, base_dir: str) -> DataFrame:
     """The fitted k-means model's centres as (cluster_id, term, weight)."""
-    inputs = _inputs(spark, base_dir)
-    path = _kmeans_path(spark, base_dir)
-    model = kmeans_model(inputs, KMEANS_K, ITERATIONS, LIBRARY_SEED, path)
-    return kmeans_centroids(inputs, path, len(model.clusterCenters()))
+    return _kmeans_model(spark, base_dir).centers
 
 
 def model_predict(spark: SparkSession, base_dir: str) -> DataFrame:
     """Nearest saved-model centre of every document, ties to the lowest id."""
-    inputs = _inputs(spark, base_dir)
-    path = _kmeans_path(spark, base_dir)
-    model = kmeans_model(inputs, KMEANS_K, ITERATIONS, LIBRARY_SEED, path)
-    centroids = kmeans_centroids(inputs, path, len(model.clusterCenters()))
-    return km.assign(inputs.features, centroids)
+    model = _kmeans_model(spark, base_dir)
+    return km.assign(materialize_features(_tokens(spark, base_dir), "tfidf_log10"), model.centers)
 
 
 def model_cost(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -152,50 +144,63 @@ def model_cost(spark: SparkSession, base_dir: str) -> DataFrame:
     return rep.wsse(model_predict(spark, base_dir)).select(F.col("wsse").alias("cost"))
 
 
-def bisecting_fit(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Bisecting k-means (k=5): the model's tree label and squared distance per document."""
-    inputs = _inputs(spark, base_dir)
-    key = run_state_key(input_fingerprint(spark, os.path.join(base_dir, "review_lines.parquet")), "B", BISECTING_K, ITERATIONS, LIBRARY_SEED)
-    _, _, labelled = fit_bisecting_job(inputs, BISECTING_K, ITERATIONS, LIBRARY_SEED,
-                                       state_path(spark, f"bisecting-model-{key}"))
-    return labelled
+def label_reviews_saved_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cluster of each prepared review under the k-means model that an earlier run saved for the corpus.
 
+    Only the saved model and the reviews are read; the model is fitted first if no run has saved it yet.
+    """
+    model = _kmeans_model(spark, base_dir)
+    prepared = rv.prepared_corpus(read_reviews(spark, os.path.join(base_dir, "reviews.parquet")))
+    tokens = prepared.select(F.col("review_id").alias("doc_id"), F.split("value", " ").alias("tokens"))
+    return label_texts(tokens, model).select(F.col("doc_id").alias("review_id"), "cluster_id", "sq_dist", "known_terms")
 
-def _gmm(spark: SparkSession, base_dir: str, k: int = GMM_K, width: int = GMM_WIDTH):
-    """Features of the kept corpus, all terms of them hashed into vectors, and a mixture fitted on these."""
-    work_dir(spark)
-    tokens = kept_corpus(read_corpus(spark, os.path.join(base_dir, "review_lines.parquet")))
-    features = materialize_features(tokens, "tfidf_log10")
-    vectors = models.hashed_vectors(features, tokens.select("doc_id"), width).persist(StorageLevel.MEMORY_AND_DISK)
-    model = models.fit_gmm(vectors, k, ITERATIONS, LIBRARY_SEED)
-    key = run_state_key(input_fingerprint(spark, os.path.join(base_dir, "review_lines.parquet")), "G", k, ITERATIONS, LIBRARY_SEED, f"hashed-{width}")
-    model.write().overwrite().save(state_path(spark, f"gmm-model-{key}"))
-    return features, vectors, model
 
+def bisecting_fit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bisecting k-means (k=5): the tree's leaf and the squared distance to its centre per document."""
+    return fit_bisecting_job(_tokens(spark, base_dir), BISECTING_K, ITERATIONS, LIBRARY_SEED,
+                             _model_path(spark, base_dir, "B", BISECTING_K))[1]
 
-def gaussian_mixture_fit(spark: SparkSession, base_dir: str) -> DataFrame:
-    """(doc_id, cluster_id, probabilities): most likely component and all probabilities."""
-    _, vectors, model = _gmm(spark, base_dir)
-    return (model.transform(vectors)
-            .select("doc_id", F.col("prediction").cast("int").alias("cluster_id"),
-                    vector_to_array_col("probability").alias("probabilities")))
 
+def _mixture(spark: SparkSession, base_dir: str, k: int = GMM_K) -> tuple[DataFrame, DataFrame]:
+    """Features of the kept corpus, and each document's component and probabilities."""
+    features = materialize_features(_tokens(spark, base_dir), "tfidf_log10")
+    packed = pack(features)
+    model = models.fit_mixture(packed, k, ITERATIONS, LIBRARY_SEED)
+    labelled = materialize(labels(packed, model, list(range(len(model.powers) // 2))), "mixture-labels")
+    packed.docs.unpersist()
+    return features, labelled.select("doc_id", "cluster_id", F.col("shares").alias("probabilities"))
 
-def vector_to_array_col(name: str):
-    from pyspark.ml.functions import vector_to_array
 
-    return vector_to_array(F.col(name))
+def gaussian_mixture_fit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(doc_id, cluster_id, probabilities): most likely component and all probabilities."""
+    return _mixture(spark, base_dir)[1]
 
 
 def cluster_gmm_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mixture report: per component size, squared error to its mean, leading terms.
 
-    The members of a component are the documents most likely in it; its mean,
-    error and terms come from their full TF-IDF features.  A component without
-    members is left out.
+    The members of a component are the documents most likely in it.  A component
+    without members is left out.
     """
-    features, vectors, model = _gmm(spark, base_dir)
-    labels = materialize(models.predict(model, vectors), "labels")
-    centroids = materialize(km.update_centroids(features, labels), "centers")
-    labelled = materialize(km.labelled_distances(features, labels, centroids), "labelled")
-    return rep.build_report("Gaussian Mixture", labelled, centroids)
+    features, labelled = _mixture(spark, base_dir)
+    centroids = materialize(km.update_centroids(features, labelled), "centers")
+    distances = materialize(km.labelled_distances(features, labelled, centroids), "labelled")
+    return rep.build_report("Gaussian Mixture", distances, centroids)
+
+
+def compare_methods(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
+    """Clusters, largest cluster and mean silhouette of every clustering method on the same corpus and measure."""
+    tokens = _tokens(spark, base_dir)
+    features = {kind: materialize_features(tokens, kind) for kind in ("counts", "tfidf_ln")}
+    labelled = {
+        "W": km.kmeans(features["counts"], k, ITERATIONS).assigned,
+        "T": km.kmeans(features["tfidf_ln"], k, ITERATIONS).assigned,
+        "K": fit_kmeans_job(tokens, k, ITERATIONS, LIBRARY_SEED, new_output_path(spark, "model-K"))[1],
+        "B": fit_bisecting_job(tokens, k, ITERATIONS, LIBRARY_SEED, new_output_path(spark, "model-B"))[1],
+        "G": _mixture(spark, base_dir, k)[1],
+    }
+    rows = [rep.judge_clusters(features["tfidf_ln"], found).select(F.lit(method).alias("method"), "*")
+            for method, found in labelled.items()]
+    for row in rows[1:]:
+        rows[0] = rows[0].unionByName(row)
+    return materialize(rows[0], "methods")

@@ -16,9 +16,9 @@ def spark(tmp_path_factory):
     session = build_session("local[4]", "lexicluster-tests",
                             {"spark.sql.shuffle.partitions": "8",
                              "spark.default.parallelism": "4",
-                             "spark.driver.memory": "4g"})
+                             "spark.driver.memory": "4g",
+                             # A fresh folder, so that nothing an earlier run saved is found.
+                             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints"))})
     session.sparkContext.setLogLevel("ERROR")
-    if not session.sparkContext.getCheckpointDir():
-        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     yield session
     session.stop()

@@ -5,10 +5,13 @@ import os
 import numpy as np
 import pytest
 
-from lexicluster.operators import approx, models, vocab
+from pyspark.sql import functions as F
+
+from lexicluster.operators import approx, models, packed, report, vocab
 from lexicluster.operators import kmeans as km
 from lexicluster.plans import corpus_queries as cq
 from lexicluster.plans import library_models as lm
+from lexicluster.sources.models import load_model
 
 
 @pytest.fixture(scope="module")
@@ -42,14 +45,105 @@ def test_mixture_probabilities_sum_to_one(spark, folder):
         assert r.cluster_id == int(np.argmax(r.probabilities))
 
 
-def test_every_term_counts_in_hashed_vectors(spark):
-    schema = "doc_id long, term string, weight double"
-    rows = [(1, "often", 2.0), (2, "often", 2.0), (2, "rare", 0.5)]
-    ids = spark.createDataFrame([(1,), (2,), (3,)], "doc_id long")
-    got = {r.doc_id: r.features.toArray() for r in models.hashed_vectors(spark.createDataFrame(rows, schema), ids, 8).collect()}
-    assert sorted(abs(got[1])) == [0.0] * 7 + [2.0]
-    assert abs(got[2] - got[1]).sum() == 0.5
-    assert not got[3].any()
+def planted(spark, seed=1, groups=4):
+    """Made-up documents of a few groups, each with words of its own among common ones."""
+    rng, rows = np.random.default_rng(seed), []
+    for i in range(240):
+        own = [f"g{i % groups}_{j}" for j in rng.choice(40, 12, replace=False)]
+        rows += [(i, term, float(rng.integers(1, 4))) for term in (*own, *(f"c{j}" for j in rng.choice(60, 12, replace=False)))]
+    rows += [(240, "g0_1", 0.0)]
+    return spark.createDataFrame(rows, "doc_id long, term string, weight double").repartition(3, "doc_id")
+
+
+def together(rows, groups=4):
+    """Whether each label holds exactly one planted group."""
+    found = {(r.cluster_id, r.doc_id % groups) for r in rows if r.doc_id < 240}
+    return len(found) == len({c for c, _ in found}) == groups
+
+
+@pytest.mark.parametrize("max_bytes", [0, packed.MAX_MODEL_BYTES])
+def test_models_find_planted_groups(spark, max_bytes):
+    docs = packed.pack(planted(spark))
+    assert together(models.fit_kmeans(docs, 4, 5, max_bytes=max_bytes).assigned.collect())
+    mixture = models.fit_mixture(docs, 4, 4, max_bytes=max_bytes)
+    assert together(packed.labels(docs, mixture, list(range(4))).collect())
+    docs.docs.unpersist()
+
+
+@pytest.mark.parametrize("max_bytes", [0, packed.MAX_MODEL_BYTES])
+def test_bisecting_splits_like_dense_vectors(spark, max_bytes):
+    features = planted(spark, seed=2)
+    docs = packed.pack(features)
+    tree = models.fit_bisecting(docs, 5, 6, max_bytes=max_bytes)
+    rows = models.tree_labels(docs, tree).collect()
+    terms = {r.term: r.term_id for r in docs.vocab.collect()}
+    dense = np.zeros((241, len(terms)))
+    for r in features.collect():
+        dense[r.doc_id, terms[r.term]] = r.weight
+    centers = np.zeros((len(tree.parents), len(terms)))
+    for r in packed.to_entries(docs, tree.centers, list(range(len(tree.parents)))).where("term IS NOT NULL").collect():
+        centers[r.cluster_id, terms[r.term]] = r.weight
+    leaves = tree.leaves()
+    assert len(leaves) == 5 and np.allclose(centers[0], dense.mean(0))
+    for r in rows:
+        node = 0
+        while node not in leaves:
+            left, right = (i for i, parent in enumerate(tree.parents) if parent == node)
+            node = left if ((dense[r.doc_id] - centers[left]) ** 2).sum() <= ((dense[r.doc_id] - centers[right]) ** 2).sum() else right
+        assert leaves[r.cluster_id] == node
+        assert r.sq_dist == pytest.approx(((dense[r.doc_id] - centers[node]) ** 2).sum(), abs=1e-6)
+    for node, parent in enumerate(tree.parents):
+        children = [i for i, p in enumerate(tree.parents) if p == node]
+        assert not children or tree.sizes[children].sum() == tree.sizes[node]
+    docs.docs.unpersist()
+
+
+def test_equal_documents_are_never_split(spark):
+    rows = [(i, term, 1.0) for i in range(9) for term in ("a", "b" if i < 5 else "c")]
+    docs = packed.pack(spark.createDataFrame(rows, "doc_id long, term string, weight double"))
+    assert len(models.fit_bisecting(docs, 4, 5).leaves()) == 2
+    docs.docs.unpersist()
+
+
+def test_both_sizes_of_model_give_the_same_clusters(spark):
+    features = planted(spark, seed=3)
+    some = km.kmeans(features, 5, 4, trace=True)
+    large = km.kmeans(features, 5, 4, trace=True, max_model_bytes=0)
+    a, b = ({r.doc_id: (r.cluster_id, round(r.sq_dist, 6)) for r in x.assigned.collect()} for x in (some, large))
+    assert a == b
+    assert [s.wsse for s in some.trace] == pytest.approx([s.wsse for s in large.trace])
+
+
+def test_silhouettes_match_all_pairs(spark):
+    features = planted(spark, seed=4).where("doc_id < 60 or doc_id = 240")
+    labels = features.select("doc_id").distinct().selectExpr("doc_id", "cast(if(doc_id = 240, 9, doc_id % 3) as int) as cluster_id")
+    terms = sorted({r.term for r in features.collect()})
+    x = {r.doc_id: np.zeros(len(terms)) for r in labels.collect()}
+    for r in features.collect():
+        x[r.doc_id][terms.index(r.term)] = r.weight
+    of = {r.doc_id: r.cluster_id for r in labels.collect()}
+    for r in report.silhouettes(features, labels).collect():
+        mean = {c: np.mean([((x[r.doc_id] - x[j]) ** 2).sum() for j in x if of[j] == c and j != r.doc_id] or [np.nan]) for c in set(of.values())}
+        a, b = mean.pop(r.cluster_id), min(mean.values())
+        assert r.silhouette == pytest.approx(0.0 if np.isnan(a) else (b - a) / max(a, b))
+    (one,) = report.judge_clusters(features, labels.withColumn("cluster_id", F.lit(1))).collect()
+    assert (one.clusters, one.largest, one.silhouette) == (1, 61, 0.0)
+
+
+def test_saved_model_labels_new_texts(spark, tmp_path):
+    # Made-up texts; the third has the same words as the first, the last none that the model knows.
+    rows = [(1, ["pizza", "pasta", "pizza", "good"]), (2, ["pasta", "pizza", "good"]), (3, ["tire", "car", "good"]), (4, ["car", "tire", "tire"])]
+    tokens = spark.createDataFrame(rows, "doc_id long, tokens array<string>")
+    _, assigned = lm.fit_kmeans_job(tokens, 2, 5, 42, str(tmp_path / "model"))
+    fitted = {r.doc_id: (r.cluster_id, r.sq_dist) for r in assigned.collect()}
+    model = load_model(spark, str(tmp_path / "model"))
+    new = spark.createDataFrame([("a", rows[0][1]), ("b", rows[3][1]), ("c", ["zebra"]), ("d", ["yak", "yak"])], "doc_id string, tokens array<string>")
+    got = {r.doc_id: r for r in lm.label_texts(new, model).collect()}
+    assert (got["a"].cluster_id, got["a"].known_terms) == (fitted[1][0], 3) and got["a"].sq_dist == pytest.approx(fitted[1][1])
+    assert got["b"].cluster_id == fitted[4][0]
+    assert got["c"].known_terms == 0 and (got["c"].cluster_id, got["c"].sq_dist) == (got["d"].cluster_id, got["d"].sq_dist)
+    with pytest.raises(FileNotFoundError):
+        load_model(spark, str(tmp_path / "none"))
 
 
 def test_fewer_different_documents_than_clusters(spark):

@@ -7,6 +7,7 @@ import pytest
 
 from lexicluster.operators import features as feat
 from lexicluster.operators import kmeans as km
+from lexicluster.operators import packed
 from lexicluster.operators import report as rep
 from lexicluster.operators.prepare import kept_corpus
 from lexicluster.plans import corpus_queries as cq
@@ -54,19 +55,16 @@ def test_corpus_statistics_do_not_move_documents(spark, data_root, job):
     assert "REPARTITION" not in plan and "hashpartitioning(doc_id" not in plan
 
 
-def test_lloyd_round_has_no_shuffle_or_sort_before_its_window(spark, lines_path):
+def test_lloyd_round_shuffles_only_sums(spark, lines_path):
     features = materialize_features(kept_corpus(read_corpus(spark, lines_path)), "counts")
-    features.count()
-    path = os.path.join(spark.sparkContext.getCheckpointDir(), f"plan-test-{time.time()}")
-    table = km._write_round(km._wide_from_long(km.seed_centroids(features, 3)), path, 0)
-    rnd = km._summarize_round(table)
-    plan = _plan(spark, km._next_table(km._nearest_rows(features, rnd, 10**9), rnd.ids))
-    below_window = _part(plan, "Window [", "InMemoryRelation")
-    assert "BroadcastHashJoin" in below_window
-    assert "Exchange" not in below_window and "Sort [" not in below_window
-    # The one shuffle of the round is the partially aggregated one on term.
-    assert plan.count("Exchange hashpartitioning(term") == 1
-    assert "partial_sum" in plan
+    docs = packed.pack(features)
+    rnd = km.next_round(*km._start(docs, 3, 1, None), docs.n_terms, packed.MAX_MODEL_BYTES)
+    plan = _plan(spark, packed.shared_sums(docs, rnd.model(), 3))
+    above_documents = plan[:plan.index("InMemoryRelation")]
+    # The one shuffle of the round is the partially aggregated one on term; documents stay where they are.
+    assert above_documents.count("Exchange") == 1 and "Exchange hashpartitioning(term_id" in above_documents
+    assert "partial_sum" in above_documents and "Sort [" not in above_documents
+    docs.docs.unpersist()
 
 
 def test_top_terms_limits_each_task_before_the_shuffle(spark):
