@@ -1,8 +1,8 @@
 """Distributed clustering of text reviews on Apache Spark.
 
 The library turns a corpus of reviews into sparse word-count or TF-IDF
-features, groups the documents with k-means (a Lloyd loop written as
-DataFrame joins and aggregations), library k-means with a k-means|| start,
+features, groups the documents with k-means (a Lloyd loop in passes over
+packed documents), k-means with a k-means|| start,
 bisecting k-means or a Gaussian mixture, and reports each cluster's size,
 squared error and leading terms as a DataFrame or a pretty-printed JSON file.
 

@@ -5,7 +5,7 @@
 
 CORPUS is a Parquet table (line_no, value) or, with --format text, a text
 folder with one document per line.  MODE is W (k-means on word counts),
-T (k-means on TF-IDF), K (library k-means, k-means|| start) or B (bisecting
+T (k-means on TF-IDF), K (k-means with a k-means|| start) or B (bisecting
 k-means).  Arguments are checked before any data is read: a bad mode or k
 writes nothing.
 """

@@ -3,8 +3,8 @@
 Modes:
   W  k-means on word counts (seeded hash order, fixed rounds)
   T  k-means on natural-log TF-IDF (same loop)
-  K  library k-means with a k-means|| start on base-10 TF-IDF
-  B  library bisecting k-means on base-10 TF-IDF
+  K  k-means with a k-means|| start on base-10 TF-IDF
+  B  bisecting k-means on base-10 TF-IDF
 """
 
 from __future__ import annotations
