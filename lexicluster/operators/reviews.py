@@ -10,7 +10,7 @@ under a bound.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexicluster.functions.text import clean_text, tokenize
@@ -174,6 +174,40 @@ def merge_changes(current: DataFrame, updates: DataFrame) -> DataFrame:
     return current_rows(apply_changes(start_tracking(current), updates))
 
 
+def history(reviews: DataFrame, updates: DataFrame) -> DataFrame:
+    """Every version of each review, from its start until the next version or delete.
+
+    (review_id, valid_from, valid_to, user_id, business_id, stars, text, source);
+    ``valid_to`` is null for the version in force.  Any change outranks the
+    original records: those dated at or after a review's first change are left
+    out.  Of changes at the same time the one with the highest update_id counts.
+
+    Texts are shuffled only to find copies.  The ends are worked out on the starting times
+    alone, within a day first and then from day to day, so a review that is edited all the
+    time is no hot spot.
+    """
+    content = ("user_id", "business_id", "stars", "text")
+    base = reviews.select("review_id", F.col("date").alias("start"), F.lit(None).cast("long").alias("update_id"),
+                          F.lit("upsert").alias("op"), *content)
+    feed = updates.select("review_id", F.col("event_at").alias("start"), "update_id", "op", *content)
+    versions = (base.unionByName(feed).groupBy("review_id", "start")
+                .agg(F.max_by(F.struct("op", "update_id", *content), F.coalesce("update_id", F.lit(-2**63))).alias("v")))
+    changed = updates.groupBy("review_id").agg(F.min("event_at").alias("first_change"))
+    times = (base.select("review_id", "start", F.lit(False).alias("change"))
+             .unionByName(feed.select("review_id", "start", F.lit(True).alias("change"))))
+    starts = (times.groupBy("review_id", "start").agg(F.max("change").alias("change")).join(changed, "review_id", "left")
+              .where(F.col("change") | F.col("first_change").isNull() | (F.col("start") < F.col("first_change")))
+              .select("review_id", "start", F.floor(F.unix_seconds("start") / 86400).alias("day")))
+    next_day = F.lead("opens").over(Window.partitionBy("review_id").orderBy("day"))
+    days = starts.groupBy("review_id", "day").agg(F.min("start").alias("opens")).withColumn("next_day", next_day)
+    same_day = F.lead("start").over(Window.partitionBy("review_id", "day").orderBy("start"))
+    periods = (starts.withColumn("same_day", same_day).join(days, ["review_id", "day"])
+               .select("review_id", "start", F.coalesce("same_day", "next_day").alias("valid_to")))
+    return (versions.where("v.op <> 'delete'").join(periods, ["review_id", "start"])
+            .select("review_id", F.col("start").alias("valid_from"), "valid_to", *[f"v.{c}" for c in content],
+                    F.when(F.col("v.update_id").isNull(), "base").otherwise("feed").alias("source")))
+
+
 def prepared_corpus(reviews: DataFrame, more_than: int = MIN_WORDS,
                     latest: bool = True) -> DataFrame:
     """(review_id, value): latest version, cleaned, > 50 words, tokens joined by spaces."""

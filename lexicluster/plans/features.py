@@ -35,7 +35,12 @@ def materialize_features(tokens: DataFrame, kind: str,
     counts = feat.term_counts(tokens)
     if kind == "counts":
         return counts.sortWithinPartitions("doc_id").persist(StorageLevel.MEMORY_AND_DISK)
-    n_docs = tokens.count()
+    return weigh(counts, tokens.count(), kind, max_broadcast_terms)
+
+
+def weigh(counts: DataFrame, n_docs: int, kind: str,
+          max_broadcast_terms: int = MAX_BROADCAST_TERMS) -> DataFrame:
+    """TF-IDF features of ``n_docs`` documents from their term counts, persisted as above."""
     base = "10" if kind == "tfidf_log10" else "e"
     idf_table = feat.idf(counts, n_docs, base).persist(StorageLevel.MEMORY_AND_DISK)
     n_terms = idf_table.count()

@@ -104,7 +104,8 @@ def _lines(base_dir: str) -> str:
     return os.path.join(base_dir, "review_lines.parquet")
 
 
-def _tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+def corpus_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(doc_id, tokens) of the prepared lines that are long enough."""
     work_dir(spark)
     return kept_corpus(read_corpus(spark, _lines(base_dir)))
 
@@ -118,13 +119,13 @@ def _kmeans_model(spark: SparkSession, base_dir: str) -> SavedModel:
     """The saved k-means model of this corpus, fitted first if there is none."""
     path = _model_path(spark, base_dir, "K", KMEANS_K)
     if not is_saved(spark, path):
-        fit_kmeans_job(_tokens(spark, base_dir), KMEANS_K, ITERATIONS, LIBRARY_SEED, path)
+        fit_kmeans_job(corpus_tokens(spark, base_dir), KMEANS_K, ITERATIONS, LIBRARY_SEED, path)
     return load_model(spark, path)
 
 
 def kmeans_parallel_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     """k-means (k=8, k-means|| start): label and squared distance per document."""
-    return fit_kmeans_job(_tokens(spark, base_dir), KMEANS_K, ITERATIONS, LIBRARY_SEED,
+    return fit_kmeans_job(corpus_tokens(spark, base_dir), KMEANS_K, ITERATIONS, LIBRARY_SEED,
                           _model_path(spark, base_dir, "K", KMEANS_K))[1]
 
 
@@ -136,7 +137,7 @@ def model_centers(spark: SparkSession, base_dir: str) -> DataFrame:
 def model_predict(spark: SparkSession, base_dir: str) -> DataFrame:
     """Nearest saved-model centre of every document, ties to the lowest id."""
     model = _kmeans_model(spark, base_dir)
-    return km.assign(materialize_features(_tokens(spark, base_dir), "tfidf_log10"), model.centers)
+    return km.assign(materialize_features(corpus_tokens(spark, base_dir), "tfidf_log10"), model.centers)
 
 
 def model_cost(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -157,13 +158,13 @@ def label_reviews_saved_model(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def bisecting_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bisecting k-means (k=5): the tree's leaf and the squared distance to its centre per document."""
-    return fit_bisecting_job(_tokens(spark, base_dir), BISECTING_K, ITERATIONS, LIBRARY_SEED,
+    return fit_bisecting_job(corpus_tokens(spark, base_dir), BISECTING_K, ITERATIONS, LIBRARY_SEED,
                              _model_path(spark, base_dir, "B", BISECTING_K))[1]
 
 
 def _mixture(spark: SparkSession, base_dir: str, k: int = GMM_K) -> tuple[DataFrame, DataFrame]:
     """Features of the kept corpus, and each document's component and probabilities."""
-    features = materialize_features(_tokens(spark, base_dir), "tfidf_log10")
+    features = materialize_features(corpus_tokens(spark, base_dir), "tfidf_log10")
     packed = pack(features)
     model = models.fit_mixture(packed, k, ITERATIONS, LIBRARY_SEED)
     labelled = materialize(labels(packed, model, list(range(len(model.powers) // 2))), "mixture-labels")
@@ -190,7 +191,7 @@ def cluster_gmm_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def compare_methods(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
     """Clusters, largest cluster and mean silhouette of every clustering method on the same corpus and measure."""
-    tokens = _tokens(spark, base_dir)
+    tokens = corpus_tokens(spark, base_dir)
     features = {kind: materialize_features(tokens, kind) for kind in ("counts", "tfidf_ln")}
     labelled = {
         "W": km.kmeans(features["counts"], k, ITERATIONS).assigned,

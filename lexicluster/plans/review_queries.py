@@ -115,6 +115,13 @@ def review_upsert_merge(spark: SparkSession, base_dir: str,
     return rv.current_rows(table.read())
 
 
+def review_history(spark: SparkSession, base_dir: str, output_path: str | None = None) -> DataFrame:
+    """Every version of each review with the time it was valid, written as a table."""
+    out = output_path or new_output_path(spark, "review-history")
+    rv.history(reviews(spark, base_dir), updates(spark, base_dir)).write.parquet(out)
+    return spark.read.parquet(out)
+
+
 # ---------------------------------------------------------------- clustering
 
 
@@ -166,18 +173,28 @@ def cluster_star_profile(spark: SparkSession, base_dir: str) -> DataFrame:
                     .alias("known_businesses")))
 
 
+def cluster_reviews(spark: SparkSession, base_dir: str) -> km.KMeansResult:
+    """Centroids and members of the TF-IDF clusters of the prepared reviews; doc_id is the review_id."""
+    return _cluster_reviews(spark, prepare_corpus(spark, base_dir))[0]
+
+
 def recluster_after_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     """Re-cluster the merged reviews from the previous run's centroids, keeping ids."""
+    return reports_around_merge(spark, base_dir)[1]
+
+
+def reports_around_merge(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Reports of the reviews and, with the same cluster ids, of the reviews after the change feed (written)."""
     from lexicluster.sources.report_io import write_report
 
-    previous, _ = _cluster_reviews(spark, prepare_corpus(spark, base_dir))
+    previous, before = _cluster_reviews(spark, prepare_corpus(spark, base_dir))
     merged = review_upsert_merge(spark, base_dir)
     refreshed = rv.prepared_corpus(merged, latest=False).persist(StorageLevel.MEMORY_AND_DISK)
     write_text_lines(refreshed, new_output_path(spark, "refreshed-corpus"))
     _, report = _cluster_reviews(spark, refreshed, init=previous.centroids)
     report = materialize(report, "report")
     write_report(report, new_output_path(spark, "report-refreshed"))
-    return report
+    return before, report
 
 
 def cluster_category_profile(spark: SparkSession, base_dir: str, top: int = 5) -> DataFrame:

@@ -64,6 +64,20 @@ SELECT review_id, user_id, business_id, stars, text, event_at, 'feed'
 FROM winners WHERE op <> 'delete'
 """
 
+REVIEW_HISTORY = r"""
+WITH feed AS (
+  SELECT * FROM review_updates
+  QUALIFY row_number() OVER (PARTITION BY review_id, event_at ORDER BY update_id DESC) = 1),
+versions AS (
+  SELECT DISTINCT review_id, date AS valid_from, user_id, business_id, stars, text, 'base' AS source, 'upsert' AS op
+  FROM reviews r WHERE NOT EXISTS (SELECT 1 FROM feed f WHERE f.review_id = r.review_id AND f.event_at <= r.date)
+  UNION ALL
+  SELECT review_id, event_at, user_id, business_id, stars, text, 'feed', op FROM feed),
+periods AS (
+  SELECT *, lead(valid_from) OVER (PARTITION BY review_id ORDER BY valid_from) AS valid_to FROM versions)
+SELECT review_id, valid_from, valid_to, user_id, business_id, stars, text, source FROM periods WHERE op <> 'delete'
+"""
+
 CORPUS_LINE_CHECKS = r"""
 WITH lines AS (
   SELECT line_no, value,
@@ -101,6 +115,7 @@ BY_QUERY = {
     "review_validation": REVIEW_VALIDATION,
     "prepare_corpus": PREPARE_CORPUS,
     "review_upsert_merge": REVIEW_UPSERT_MERGE,
+    "review_history": REVIEW_HISTORY,
     "review_feed_stream_merge": REVIEW_UPSERT_MERGE,
     "corpus_line_checks": CORPUS_LINE_CHECKS,
     "stream_term_df_daily": STREAM_TERM_DF_DAILY,
