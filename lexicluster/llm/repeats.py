@@ -1,9 +1,10 @@
 """Removes passages that an earlier document already has, byte by byte.
 
 A byte goes when a string of ``LENGTH`` bytes around it also starts in a document
-with a smaller doc_id; the first copy stays.  It matters only whether an earlier
-document shares ``LENGTH`` bytes, not how many more: strings of that length are
-ranked, and the smallest doc_id of each rank decides.
+with a smaller doc_id; the first copy stays.  Suffixes are ordered, and the
+nearest ones of earlier documents before and after each give its longest previous
+factor.  It matters only whether that has ``LENGTH`` bytes, so suffixes are ordered
+no deeper.
 
 All suffixes of a large corpus cannot be sorted together, nor need they be.
 Every string of ``LENGTH`` bytes holds an anchor, the ``ANCHOR`` bytes in it
@@ -64,6 +65,40 @@ def anchors(piece) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return document, at - piece.offsets[document], hashes[at]
 
 
+def previous_smaller(values: np.ndarray) -> np.ndarray:
+    """Place of the nearest smaller value before each value, or -1.
+
+    Minima of ever larger blocks tell which block has one; its halves are then followed down.
+    """
+    minima = [values]
+    while len(minima[-1]) > 1:
+        odd = len(minima[-1]) % 2
+        even = np.append(minima[-1], np.full(odd, np.iinfo(values.dtype).max, values.dtype))
+        minima.append(np.minimum(even[::2], even[1::2]))
+    places = np.full(len(values), -1)
+    left, block = np.arange(len(values)), np.arange(len(values))
+    for level, lowest in enumerate(minima[:-1]):
+        hit = (block % 2 == 1) & (lowest[block - 1] < values[left])
+        at, sought = block[hit] - 1, values[left[hit]]
+        for below in minima[:level][::-1]:
+            at = 2 * at + (below[2 * at + 1] < sought)
+        places[left[hit]] = at
+        left, block = left[~hit], block[~hit] // 2
+    return places
+
+
+def has_previous_factor(rank: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """Whether the longest previous factor of each suffix has ``LENGTH`` bytes or more.
+
+    Suffixes are given in their order; equal ranks mean that ``LENGTH`` bytes are
+    equal.  Of all suffixes of earlier documents, the nearest on either side
+    share the most bytes with a suffix, so no other has to be looked at.
+    """
+    before = previous_smaller(owner)
+    after = len(owner) - 1 - previous_smaller(owner[::-1])[::-1]
+    return ((before >= 0) & (rank[before] == rank)) | ((after < len(owner)) & (rank[np.minimum(after, len(owner) - 1)] == rank))
+
+
 def _packed(part: np.ndarray, **columns: np.ndarray) -> pa.Table:
     """One row per part: each column's values in one blob, compressed well before it is shuffled."""
     order = np.argsort(part, kind="stable")
@@ -132,11 +167,13 @@ def _covered(table: pa.Table, parts: int) -> pa.Table:
     inside = np.arange(_STRINGS)
     whole = (inside >= low[first][:, None]) & (inside + LENGTH <= high[first][:, None])
     owner = np.where(whole, documents[first][:, None], np.iinfo(np.int64).max)
-    suffixes = np.lexsort((owner.ravel(), rank.ravel()))
-    begins = np.append(True, np.diff(rank.ravel()[suffixes]) != 0)
-    earliest = np.empty(rank.size, np.int64)
-    earliest[suffixes] = owner.ravel()[suffixes][begins][np.cumsum(begins) - 1]
-    removed = (earliest.reshape(rank.shape)[group] < documents[:, None]) & whole[group]
+    suffixes = np.argsort(rank.ravel(), kind="stable")
+    by_order = has_previous_factor(rank.ravel()[suffixes], owner.ravel()[suffixes])
+    found = np.empty(rank.size, bool)
+    found[suffixes] = by_order
+    found = found.reshape(rank.shape)[group]
+    # Later documents with the same surroundings as the first have all of its strings from it.
+    removed = (found | (documents > documents[first][group])[:, None]) & whole[group]
 
     edge = np.diff(np.pad(removed, ((0, 0), (1, 1))).astype(np.int8), axis=1)
     row, start = np.nonzero(edge == 1)

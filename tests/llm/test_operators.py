@@ -93,6 +93,16 @@ def test_repeats_match_every_string(docs, empty):
     assert repeats.remove_repeats(empty).count() == 0
 
 
+def test_previous_factors_match_all_pairs():
+    rng = np.random.default_rng(3)
+    for n in (1, 2, 3, 64, 257):
+        rank, owner = np.sort(rng.integers(0, n // 3 + 1, n)), rng.integers(0, 9, n)
+        smaller = [max((j for j in range(i) if owner[j] < owner[i]), default=-1) for i in range(n)]
+        assert repeats.previous_smaller(owner).tolist() == smaller
+        expected = [any(rank[j] == rank[i] and owner[j] < owner[i] for j in range(n)) for i in range(n)]
+        assert repeats.has_previous_factor(rank, owner).tolist() == expected
+
+
 def test_language_model_base_scores_and_better_scores(docs, empty):
     counts = Counter(w for i, t, _ in ROWS if i != 3 for w in [*words(t), None])
     total, types = sum(counts.values()), len(counts)
