@@ -1,7 +1,7 @@
 """Toxicity scores that see through disguised spelling.
 
 Words written with look-alike characters ("1d10t"), separators ("s.c.u.m",
-"s c u m") or drawn-out letters ("stuuupid") are first restored by a noisy
+"s c u m", "sc um") or drawn-out letters ("stuuupid") are first restored by a noisy
 channel: every way to read the characters is a path through a lattice, and the
 Viterbi path under a character language model is taken as the word meant.  Where
 there are separators, a second path may also end words at them, so that several
@@ -44,7 +44,8 @@ UNKNOWN_COST = -6.0
 _EDGE = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~…«»„“”‘’¡¿"
 _EDGE_LEFT = _EDGE.replace("$", "").replace("@", "").replace("!", "").replace("(", "")
 _DRAWN_OUT = re.compile(r"(\w)\1\1")
-_SPACED = re.compile(r"(?<!\S)(?:[^\s%&#|] ){2,}[^\s%&#|](?!\S)")
+_SPACED = re.compile(r"(?<!\S)(?:[^\s%&#|]\s++){2,}[^\s%&#|](?!\S)")
+_DOUBLED = re.compile(r"(\w)\1")
 # Longer disguises are read in windows of this many characters, each half over the one before.
 _WINDOW = 60
 # A character, alone or with a separator, that is repeated more often than any reading needs.
@@ -137,7 +138,7 @@ class CharacterModel:
 def plain_word(token: str) -> str | None:
     """The bare word of a token if its spelling is plain, else None."""
     word = token.strip(_EDGE)
-    return word if word.isalpha() and not _DRAWN_OUT.search(word) and token[:1] not in "$@(" else None
+    return word if word.isalpha() and not _DRAWN_OUT.search(word) else None
 
 
 def tokens_of(text: str | None) -> set[str]:
@@ -147,7 +148,7 @@ def tokens_of(text: str | None) -> set[str]:
     text = text.lower()
     tokens = set(text.split())
     if sum(len(t) == 1 for t in tokens) >= 2:
-        tokens.update(_SPACED.findall(text))
+        tokens.update(" ".join(spelled.split()) for spelled in _SPACED.findall(text))
     return tokens
 
 
@@ -162,15 +163,41 @@ class ToxicityModel:
     base: float                     # log odds of a text without markers
     marked: dict[str, str] = field(default_factory=dict)    # tokens seen so far that carry a marker, with the strongest
     seen: set[str] = field(default_factory=set)
+    cut: dict[str, dict[str, str]] = field(default_factory=dict)    # first half of a marker word -> second half -> the word
 
     def features(self, token: str) -> list[str]:
         word = plain_word(token)
-        if word is None:
+        words = [] if word is None else [word, *self.without_doubling(word)]
+        # A bracket or sign before a plain word may also be its first letter.
+        if word is None or token[0] in "$@(":
             token = token.rstrip(_EDGE).lstrip(_EDGE_LEFT)
-            if not any(c.isalpha() or c in LOOK_ALIKES for c in token) or token.isdigit():
-                return []
-            return list(dict.fromkeys(f for word in self.restored(token) for f in _features_of_word(word)))
-        return _features_of_word(word)
+            if any(c.isalpha() or c in LOOK_ALIKES for c in token) and not token.isdigit():
+                words += self.restored(token)
+        return list(dict.fromkeys(f for word in words for f in _features_of_word(word)))
+
+    def without_doubling(self, word: str) -> list[str]:
+        """The words that are more usual than ``word`` and differ from it by letters written once, not twice."""
+        doubled = [m.start() for m in _DOUBLED.finditer(word)]
+        if not doubled:
+            return []
+        usual = self.letters.words
+        single = {word[:i] + word[i + 1:] for i in doubled} | {_DOUBLED.sub(r"\1", word)}
+        return sorted(w for w in single if w in usual and usual[w] > usual.get(word, -math.inf))
+
+    def find_cut_words(self) -> None:
+        """List the ways to cut each marker word in two that do not give two usual words."""
+        usual = self.letters.words
+        for word in self.markers:
+            for i in range(1, len(word)):
+                halves = word[:i], word[i:]
+                if word.isalpha() and len(word) > 3 and not (halves[0] in usual and halves[1] in usual):
+                    self.cut.setdefault(halves[0], {})[halves[1]] = word
+
+    def cut_words(self, text: str | None) -> set[str]:
+        """Marker words that a text has cut in two by white space."""
+        words = (text or "").lower().split()
+        return {word for i, left in enumerate(words[:-1]) if left in self.cut
+                if (word := self.cut[left].get(words[i + 1].rstrip(_EDGE)))}
 
     def restored(self, token: str) -> list[str]:
         """The words that a disguised token may stand for, read as one word and as several."""
@@ -193,7 +220,8 @@ class ToxicityModel:
             if marker in self.markers:
                 self.marked[token] = marker
             self.seen.add(token)
-        evidence = self.base + sum(self.markers[m] for m in {self.marked[t] for t in tokens & self.marked.keys()})
+        found = {self.marked[t] for t in tokens & self.marked.keys()} | self.cut_words(text)
+        evidence = self.base + sum(self.markers[m] for m in found)
         if len(self.seen) > _REMEMBERED:
             self.seen = set(self.marked)
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, evidence))))
@@ -239,6 +267,7 @@ def fit(sample: list[tuple[str | None, int]]) -> ToxicityModel:
             model.markers[f] = weight
     unmarked = Counter(label for text, label in sample if not features(text) & model.markers.keys())
     model.base = max(LEAST_BASE, math.log((unmarked[1] + 0.5) / (unmarked[0] + 0.5)))
+    model.find_cut_words()
     return model
 
 

@@ -236,3 +236,38 @@ def test_audit_names_each_fault(spark):
     other = records.where("offset <> 600000").withColumn("record", F.when(F.col("offset") == 900000, "rotten").otherwise(F.col("record")))
     assert {tuple(r) for r in fixity.audit(records, other).collect()} == {("0", 600000, "missing"), ("1", 900000, "damaged")}
     assert fixity.audit(records, records).count() == 0
+
+
+# Made-up texts; "zorkle" and "blunfic" stand for insults.
+TOXIC = [f"you are a {w} and everyone on floor {i} knows it" for i in range(60) for w in ("zorkle", "blunfic")]
+CLEAN = [f"you are a {w} and everyone on floor {i} knows it" for i in range(120) for w in ("teacher", "zoo keeper", "(good) neighbour")]
+
+
+@pytest.fixture(scope="module")
+def toxicity_model():
+    return toxicity.fit([(t, 1) for t in TOXIC] + [(t, 0) for t in CLEAN])
+
+
+@pytest.mark.parametrize("spelling", ["(zorkle)", "@zorkle", "zoorkle", "zorklle", "z  o  r  k  l  e", "z\to\tr\tk\tl\te",
+                                      "z\no\nr\nk\nl\ne", "zor kle", "zor kle!", "z0rkl3", "z.o.r.k.l.e", "zzzorkle", "ZORKLE"])
+def test_disguised_insults_score_like_plain_ones(toxicity_model, spelling):
+    plain = toxicity_model.score("you are a zorkle")
+    assert plain >= toxicity.THRESHOLD
+    assert toxicity_model.score(f"you are a {spelling}") == pytest.approx(plain, abs=0.05)
+
+
+@pytest.mark.parametrize("text", [None, "", " \n", "you are a teacher", "a good zoo keeper", "a  b  c\td", "((((", "zoo" + " " * 100_000 + "keeper"])
+def test_clean_and_odd_texts_are_not_toxic(toxicity_model, text):
+    assert toxicity_model.score(text) < toxicity.THRESHOLD
+
+
+def test_toxicity_of_tables(spark, empty):
+    texts = spark.createDataFrame([*enumerate(TOXIC + CLEAN), (None, "no id"), (10**6, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i < len(TOXIC))) for i in range(len(TOXIC + CLEAN))], "doc_id long, toxic int")
+    sample = toxicity.labelled_sample(texts, labels, F.col("doc_id") % 5 > 0)
+    assert sorted(sample) == sorted((t, int(i < len(TOXIC))) for i, t in enumerate(TOXIC + CLEAN) if i % 5)
+    scored = toxicity.score_texts(texts, toxicity.fit(sample)).collect()
+    assert len(scored) == texts.count()
+    assert {r.doc_id for r in scored if r.score >= toxicity.THRESHOLD} == set(range(len(TOXIC)))
+    nothing = toxicity.labelled_sample(empty, labels, F.lit(True))
+    assert nothing == [] and toxicity.score_texts(empty, toxicity.fit(nothing)).count() == 0
