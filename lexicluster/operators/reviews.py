@@ -223,27 +223,25 @@ def corpus_line_checks(lines: DataFrame, more_than: int = MIN_WORDS) -> DataFram
     Reasons: empty, short (1..50 tokens), not_clean (cleaning changes it),
     spacing (not its white-space-separated tokens joined by single spaces)
     and repeat (an earlier line holds the same value; first_line_no names
-    the earliest).  Repeats are found by grouping on a SHA-256 digest of the
-    line, so only digests and line numbers are shuffled, and the grouping
-    aggregates partially, so a value repeated very often is no hot spot.
+    the earliest).  Repeats are found by a SHA-256 digest of the line.  The other
+    reasons are worked out where the lines are read, so no text is shuffled, and only
+    digests that occur more than once are looked up.
     """
-    digest = F.sha2(F.col("value"), 256)
-    lines = lines.select("line_no", "value", digest.alias("digest"))
-    first = lines.groupBy("digest").agg(F.min("line_no").alias("first_line_no"))
     n_tokens = F.size(tokenize(clean_text("value")))
     raw_tokens = F.filter(F.split(F.col("value"), r"(?U)\s+"), lambda t: t != F.lit(""))
-    def reason(cond: Column, name: str, first_line: Column | None = None) -> Column:
-        first_line = first_line if first_line is not None else F.lit(None).cast("long")
-        return F.when(cond, F.struct(F.lit(name).alias("reason"),
-                                     first_line.alias("first_line_no")))
-
-    checked = lines.join(first, "digest").select(
-        "line_no",
-        F.filter(F.array(
-            reason(n_tokens == 0, "empty"),
-            reason((n_tokens >= 1) & (n_tokens <= more_than), "short"),
-            reason(clean_text("value") != F.col("value"), "not_clean"),
-            reason(F.array_join(raw_tokens, " ") != F.col("value"), "spacing"),
-            reason(F.col("first_line_no") < F.col("line_no"), "repeat", F.col("first_line_no")),
-        ), lambda r: r.isNotNull()).alias("reasons"))
-    return checked.select("line_no", F.inline("reasons"))
+
+    def reason(cond: Column, name: str) -> Column:
+        return F.when(cond, F.lit(name))
+
+    checked = lines.select("line_no", F.array_compact(F.array(
+        reason(n_tokens == 0, "empty"),
+        reason((n_tokens >= 1) & (n_tokens <= more_than), "short"),
+        reason(clean_text("value") != F.col("value"), "not_clean"),
+        reason(F.array_join(raw_tokens, " ") != F.col("value"), "spacing"))).alias("reasons"))
+    digests = lines.select("line_no", F.sha2(F.col("value"), 256).alias("digest"))
+    repeated = (digests.groupBy("digest").agg(F.min("line_no").alias("first_line_no"), F.count("*").alias("n"))
+                .where(F.col("n") > 1))
+    repeats = (digests.join(repeated, "digest").where(F.col("first_line_no") < F.col("line_no"))
+               .select("line_no", F.lit("repeat").alias("reason"), "first_line_no"))
+    return (checked.select("line_no", F.explode("reasons").alias("reason"), F.lit(None).cast("long").alias("first_line_no"))
+            .unionByName(repeats))

@@ -108,10 +108,10 @@ def review_upsert_merge(spark: SparkSession, base_dir: str,
     """
     from lexicluster.sources.table import VersionedTable
 
-    table = VersionedTable(spark, table_path or new_output_path(spark, "reviews-table"))
+    table = VersionedTable(spark, table_path or new_output_path(spark, "reviews-table"), key="review_id")
     if table.latest_version() is None:
         table.commit(rv.start_tracking(rv.latest_versions(reviews(spark, base_dir))))
-    table.commit(rv.apply_changes(table.read(), updates(spark, base_dir)))
+    table.merge(updates(spark, base_dir), rv.apply_changes)
     return rv.current_rows(table.read())
 
 

@@ -34,7 +34,7 @@ def review_feed_stream_merge(spark: SparkSession, base_dir: str,
     Run again with the same table and checkpoint folders, it resumes after
     the last committed micro-batch.
     """
-    table = VersionedTable(spark, table_path or new_output_path(spark, "reviews-stream"))
+    table = VersionedTable(spark, table_path or new_output_path(spark, "reviews-stream"), key="review_id")
     if table.latest_version() is None:
         base = rv.latest_versions(read_reviews(spark, os.path.join(base_dir, "reviews.parquet")))
         table.commit(rv.start_tracking(base), version=0)

@@ -9,6 +9,8 @@ checkpoint gives each change exactly one effect.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,12 +28,22 @@ from lexicluster.sources.table import VersionedTable
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Select the RocksDB state store unless the session already chose one."""
+@contextmanager
+def rocksdb_state(spark: SparkSession) -> Iterator[None]:
+    """Use the RocksDB state store meanwhile, unless the session already chose another."""
     key = "spark.sql.streaming.stateStore.providerClass"
     current = spark.conf.get(key, None)
-    if not current or current.endswith("HDFSBackedStateStoreProvider"):
-        spark.conf.set(key, ROCKSDB_PROVIDER)
+    if current and not current.endswith("HDFSBackedStateStoreProvider"):
+        yield
+        return
+    spark.conf.set(key, ROCKSDB_PROVIDER)
+    try:
+        yield
+    finally:
+        if current:
+            spark.conf.set(key, current)
+        else:
+            spark.conf.unset(key)
 
 
 def read_feed(spark: SparkSession, folder: str, file_glob: str | None = None,
@@ -64,13 +76,14 @@ def merge_feed_stream(spark: SparkSession, feed: DataFrame, table: VersionedTabl
                       checkpoint: str) -> None:
     """Upsert each micro-batch of changes into the merge table.
 
-    Each batch turns the latest version into the next one.  Since applying
+    Each batch turns the latest version into the next one; of a table with a key
+    it rewrites only the buckets that its changes fall into.  Since applying
     changes is idempotent and order-free, a replayed batch changes nothing,
     a second feed adds to what the first one left, and the final table equals
     the one-shot merge.
     """
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        table.commit(rv.apply_changes(table.read(), batch))
+        table.merge(batch, rv.apply_changes)
 
     _run(feed, merge_batch, checkpoint)
 
@@ -126,7 +139,6 @@ def daily_term_df_stream(spark: SparkSession, feed: DataFrame, table: VersionedT
     changed and they replace the stored ones.  Without a watermark no late
     change is dropped, so the state holds every day seen.
     """
-    use_rocksdb_state(spark)
     # Whole days since 1970 in UTC, whatever the session's time zone.
     day = F.floor(F.unix_seconds("event_at") / 86400)
     triples = (upserts_with_tokens(feed)
@@ -144,4 +156,5 @@ def daily_term_df_stream(spark: SparkSession, feed: DataFrame, table: VersionedT
             .unionByName(changed))
         table.commit(merged, version=batch_id + 1)
 
-    _run(counts, upsert, checkpoint, output_mode="update")
+    with rocksdb_state(spark):
+        _run(counts, upsert, checkpoint, output_mode="update")

@@ -86,12 +86,13 @@ def test_merge_is_idempotent_and_order_free(spark):
     assert _as_dict(rv.current_rows(step)) == EXPECTED
 
 
-def test_stream_merge_with_restart(spark, tmp_path):
+@pytest.mark.parametrize("key", [None, "review_id"])
+def test_stream_merge_with_restart(spark, tmp_path, key):
     feed_dir = tmp_path / "feed"
     # Three files, one micro-batch each, in arrival order.
     for i, chunk in enumerate([FEED[:3], FEED[3:6], FEED[6:]]):
         _updates(spark, chunk).coalesce(1).write.parquet(str(feed_dir / f"part{i}"))
-    table = VersionedTable(spark, str(tmp_path / "table"))
+    table = VersionedTable(spark, str(tmp_path / "table"), key)
     table.commit(rv.start_tracking(rv.latest_versions(_reviews(spark, BASE))), version=0)
     checkpoint = str(tmp_path / "checkpoint")
     stream = fs.read_feed(spark, str(feed_dir / "*"), files_per_batch=1)
@@ -192,6 +193,44 @@ def test_versioned_table_ignores_unfinished_versions(spark, tmp_path):
     assert table.read().count() == 3
 
 
+def test_merge_writes_only_the_buckets_it_touches(spark, tmp_path):
+    def replace(rows, changes):
+        return rows.join(changes.select("id"), "id", "left_anti").unionByName(changes)
+
+    def numbers(**values):
+        return spark.createDataFrame([*values.items()], "id string, n int")
+
+    start = {f"k{i}": i for i in range(100)}
+    table = VersionedTable(spark, str(tmp_path / "t"), "id", buckets=8)
+    table.commit(numbers(**start))
+    before = table.bucket_paths()
+    # Opened with another number of buckets, a table keeps its own.
+    table = VersionedTable(spark, str(tmp_path / "t"), "id", buckets=5)
+    table.merge(numbers(k7=-7), replace)
+    after = table.bucket_paths()
+    assert len(before) == 8 and before.keys() == after.keys()
+    assert sum(before[b] != after[b] for b in before) == 1
+    assert dict(map(tuple, table.read().collect())) == {**start, "k7": -7}
+    assert dict(map(tuple, table.read(0).collect())) == start
+    # A merge stopped before its end does not count, and no changes change nothing.
+    os.makedirs(table.version_path(2) + "-merge/bucket=0-of-8")
+    assert table.bucket_paths() == after
+    table.merge(numbers(), replace)
+    assert table.bucket_paths() == after
+    # A whole version replaces all buckets, also those it has no rows for.
+    table.commit(numbers(only=1))
+    assert [tuple(r) for r in table.read().collect()] == [("only", 1)]
+
+
+def test_keyed_table_can_start_empty(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "t"), "id")
+    none = spark.createDataFrame([], "id string, n int")
+    table.commit(none)
+    assert table.read().schema == none.schema and table.read().count() == 0
+    table.merge(spark.createDataFrame([(None, 1), ("a", 2)], none.schema), lambda rows, changes: rows.unionByName(changes))
+    assert {tuple(r) for r in table.read().collect()} == {(None, 1), ("a", 2)}
+
+
 def test_text_corpus_ordinals_ignore_splits(spark, tmp_path):
     from lexicluster.sources.corpus import read_text_corpus
 
