@@ -46,14 +46,18 @@ def leaves(records: DataFrame) -> DataFrame:
 
 
 def _levels(digests: DataFrame) -> list[DataFrame]:
-    """Nodes (file, node, digest) of each level, the lowest first; the last has one node a file."""
+    """Nodes (file, node, digest) of each level, the lowest first; the last has one node a file.
+
+    Each level is written once, and the next one is made from it.
+    """
     nodes, width, below = [], RANGE_BYTES, digests.withColumnRenamed("offset", "node")
     for level in range(LEVELS + 1):
         number = F.expr(f"node div {width}") if level < LEVELS else F.lit(0).cast("long")
         children = F.array_sort(F.collect_list(F.struct("node", "digest")))
-        below = (below.withColumn("parent", number).groupBy("file", "parent")
-                 .agg(F.sha2(F.array_join(F.transform(children, lambda c: F.concat_ws(":", c["node"], c["digest"])), "\n"), 256)
-                      .alias("digest")).withColumnRenamed("parent", "node"))
+        parents = (below.withColumn("parent", number).groupBy("file", "parent")
+                   .agg(F.sha2(F.array_join(F.transform(children, lambda c: F.concat_ws(":", c["node"], c["digest"])), "\n"), 256)
+                        .alias("digest")).withColumnRenamed("parent", "node"))
+        below = materialize(parents, "tree-level")
         nodes.append(below)
         width = FAN_OUT
     return nodes
