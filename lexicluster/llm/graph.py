@@ -7,14 +7,20 @@ from pyspark.sql import functions as F
 
 from lexicluster.session import materialize
 
+# A node with more than this share of all edges is joined where its edges are, not in one task.
+HOT_SHARE = 0.001
 
-def _to_smallest(edges: DataFrame, larger: bool) -> DataFrame:
+
+def _to_smallest(edges: DataFrame, larger: bool, hot_edges: float) -> DataFrame:
     """Link each node's larger (or else smaller) neighbours to its smallest neighbour."""
     turned = edges.select(F.col("b").alias("a"), F.col("a").alias("b"))
     near = edges.unionAll(turned) if larger else edges.select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    smallest = near.groupBy("a").agg(F.min("b").alias("m")).withColumn("m", F.least("a", "m"))
-    moved = near.join(smallest, "a")
+    smallest = materialize(near.groupBy("a").agg(F.least("a", F.min("b")).alias("m"), F.count("*").alias("n")), "smallest")
+    # Few nodes can have so many edges, whatever the size of the graph.
+    hot = F.broadcast(smallest.where(F.col("n") > hot_edges).drop("n"))
+    moved = near.join(hot, "a").unionByName(
+        near.join(hot, "a", "left_anti").join(smallest.where(F.col("n") <= hot_edges).drop("n"), "a"))
     if larger:
         moved = moved.where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
     else:
@@ -37,4 +43,5 @@ def components(edges: DataFrame) -> DataFrame:
         if checksum == state or checksum[0] == 0:
             return edges.select(F.greatest("a", "b").alias("id"), F.least("a", "b").alias("component"))
         state = checksum
-        edges = materialize(_to_smallest(_to_smallest(edges, True), False), "edges")
+        hot_edges = HOT_SHARE * checksum[0]
+        edges = materialize(_to_smallest(_to_smallest(edges, True, hot_edges), False, hot_edges), "edges")

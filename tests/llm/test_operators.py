@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lexicluster.llm import (decontamination, fixity, language_model, mixing, near_duplicates, neighbours, preferences,
+from lexicluster.llm import (decontamination, fixity, graph, language_model, mixing, near_duplicates, neighbours, preferences,
                              repeats, sharding, toxicity)
 
 COMMON = "the quick brown fox jumps over the lazy dog while seven wise owls watch from an old crooked tree"
@@ -230,6 +230,37 @@ def test_preferences_share_their_prompt(spark):
     assert row.rejected.text == "<|assistant|>\nbad<|end|>\n"
 
 
+@pytest.mark.parametrize("hot_share", [0.0, 0.05, 1.0])
+def test_components_match_a_walk_through_the_graph(spark, monkeypatch, hot_share):
+    """A third of all edges belong to one node; whether a node counts as hot changes nothing."""
+    monkeypatch.setattr(graph, "HOT_SHARE", hot_share)
+    rng = np.random.default_rng(4)
+    edges = [(500, int(b)) for b in rng.integers(400, 700, 60)] + [tuple(map(int, e)) for e in rng.integers(0, 400, (120, 2))]
+    edges += [(i, i + 1) for i in range(900, 920)] + edges[:5]
+    component = {n: n for e in edges for n in e}
+    changed = True
+    while changed:
+        changed = False
+        for a, b in edges:
+            low = min(component[a], component[b])
+            changed |= component[a] != low or component[b] != low
+            component[a] = component[b] = low
+    found = dict(map(tuple, graph.components(spark.createDataFrame(edges, "a long, b long")).collect()))
+    # A component's smallest node needs no row of its own.
+    assert {n: found.get(n, n) for n in component} == component
+
+
+def test_audit_of_odd_archives(spark):
+    """Null and repeated records, null files and offsets, and replicas without any record."""
+    schema = "file string, offset long, record string"
+    rows = [("a", 0, None), ("a", 10, "x"), ("a", 10, "x"), (None, 5, "y"), ("a", None, "z")]
+    one, none = spark.createDataFrame(rows, schema), spark.createDataFrame([], schema)
+    assert fixity.audit(one, one).count() == fixity.audit(none, none).count() == 0
+    assert {tuple(r) for r in fixity.audit(one, none).collect()} == {("a", 0, "missing"), ("a", 10, "missing"), ("", 5, "missing")}
+    once = spark.createDataFrame([("a", 0, ""), ("a", 10, "x"), ("", 5, "y")], schema)
+    assert {tuple(r) for r in fixity.audit(one, once).collect()} == {("a", 10, "damaged")}
+
+
 def test_audit_names_each_fault(spark):
     records = spark.createDataFrame([(i % 2, i * 300_000, f"record {i}") for i in range(40)], "file int, offset long, record string")
     # Deliberately damaged for the test: one record changed, one lost.
