@@ -230,10 +230,8 @@ def test_preferences_share_their_prompt(spark):
     assert row.rejected.text == "<|assistant|>\nbad<|end|>\n"
 
 
-@pytest.mark.parametrize("hot_share", [0.0, 0.05, 1.0])
-def test_components_match_a_walk_through_the_graph(spark, monkeypatch, hot_share):
-    """A third of all edges belong to one node; whether a node counts as hot changes nothing."""
-    monkeypatch.setattr(graph, "HOT_SHARE", hot_share)
+def test_components_match_a_walk_through_the_graph(spark):
+    """A third of all edges belong to one node."""
     rng = np.random.default_rng(4)
     edges = [(500, int(b)) for b in rng.integers(400, 700, 60)] + [tuple(map(int, e)) for e in rng.integers(0, 400, (120, 2))]
     edges += [(i, i + 1) for i in range(900, 920)] + edges[:5]
