@@ -31,7 +31,8 @@ def strip_special(text: Column | str) -> Column:
 
 def lowercase(text: Column | str) -> Column:
     """Lower-case character by character: sigma has one form, and no letter turns into two."""
-    return F.lower(F.translate(_col(text), "\u03a3\u0130", "\u03c3i"))
+    one_form = F.replace(F.replace(_col(text), F.lit("\u03a3"), F.lit("\u03c3")), F.lit("\u0130"), F.lit("i"))
+    return F.lower(one_form)
 
 
 def clean_text(text: Column | str) -> Column:

@@ -270,6 +270,13 @@ def share_nearest(sq_norms: np.ndarray, dots: np.ndarray, squared: np.ndarray) -
     return np.eye(len(sq_norms))[best], distances[np.arange(len(best)), best]
 
 
+def share_nearest_of_each(run_of: np.ndarray, sq_norms: np.ndarray, dots: np.ndarray,
+                          squared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each document goes whole to its nearest centroid of every run; errors are left at 0."""
+    shares = [share_nearest(sq_norms[run_of == run], dots[:, run_of == run], squared)[0] for run in np.unique(run_of)]
+    return np.concatenate(shares, 1), np.zeros(len(dots))
+
+
 def means_of(live: np.ndarray, sizes: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Means and their squared norms, from the sums of those columns that have documents."""
     means = sums[live] / sizes[live, None]
@@ -369,19 +376,24 @@ def _start(packed: Packed, k: int | None, seed: int, init: DataFrame | None) ->
     if init is not None:
         ids = sorted(row.cluster_id for row in init.select("cluster_id").distinct().collect())
         return from_entries(init.join(packed.vocab, "term").select("cluster_id", "term_id", "weight"), ids), ids
-    chosen = seed_doc_ids(packed.docs, k, seed)
+    return _copies(packed, seed_doc_ids(packed.docs, k, seed))
+
+
+def _copies(packed: Packed, chosen: list) -> tuple[DataFrame, list[int]]:
+    """Centroid i as a copy of document chosen[i]."""
+    ids = list(range(len(chosen)))
     kind = packed.docs.schema["doc_id"].dataType.simpleString()
     picks = _spark(packed.docs).createDataFrame(list(enumerate(chosen)), f"cluster_id int, doc_id {kind}")
     entries = packed.docs.join(F.broadcast(picks), "doc_id").select("cluster_id", F.inline(F.arrays_zip("terms", "weights")))
-    return from_entries(entries.toDF("cluster_id", "term_id", "weight"), list(range(k))), list(range(k))
+    return from_entries(entries.toDF("cluster_id", "term_id", "weight"), ids), ids
 
 
-def kmeans(features: DataFrame, k: int | None = None, iterations: int = 20,
+def kmeans(features: DataFrame | Packed, k: int | None = None, iterations: int = 20,
            seed: int = DEFAULT_SEED, init: DataFrame | None = None,
            state_path: str | None = None, stop_at_fixed_point: bool = True,
            trace: bool = False, stop_after: int | None = None,
            max_model_bytes: int = MAX_MODEL_BYTES) -> KMeansResult:
-    """Fixed-iteration Lloyd k-means on long-form features.
+    """Fixed-iteration Lloyd k-means on long-form features, or on packed ones (with the terms of ``init``).
 
     Exactly ``iterations`` updates (assign, then mean), then one final
     assignment to the last centroids.  There is no tolerance test: the loop
@@ -401,12 +413,49 @@ def kmeans(features: DataFrame, k: int | None = None, iterations: int = 20,
     """
     if iterations < 0:
         raise ValueError("iterations must be >= 0")
-    packed = pack(features, init)
+    packed = features if isinstance(features, Packed) else pack(features, init)
     try:
         return lloyd(packed, partial(_start, packed, k, seed, init), iterations, state_path, stop_at_fixed_point, trace,
                      stop_after, max_model_bytes)
     finally:
-        packed.docs.unpersist()
+        if packed is not features:
+            packed.docs.unpersist()
+
+
+def nearest(packed: Packed, centroids: DataFrame, keep: tuple[str, ...] = (), max_bytes: int = MAX_MODEL_BYTES) -> DataFrame:
+    """What ``assign`` gives for squared distances, in one pass over packed documents (with the terms of the centroids).
+
+    Columns of the packed documents named in ``keep`` follow.
+    """
+    sums, ids = _start(packed, None, DEFAULT_SEED, centroids)
+    return labels(packed, next_round(sums, ids, packed.n_terms, max_bytes).model(), ids, keep).drop("shares")
+
+
+def kmeans_side_by_side(packed: Packed, runs: list[tuple[int, int]], iterations: int = 20,
+                        max_bytes: int = MAX_MODEL_BYTES) -> list[DataFrame]:
+    """The assignments of several runs (k, seed) of ``kmeans``, whose rounds share their passes over the documents.
+
+    Runs whose centroids take more than ``max_bytes`` together go one after the other.
+    """
+    if sum(k for k, _ in runs) * packed.n_terms * 8 > max_bytes:
+        return [kmeans(packed, k, iterations, seed, max_model_bytes=max_bytes).assigned for k, seed in runs]
+    chosen = [doc_id for k, seed in runs for doc_id in seed_doc_ids(packed.docs, k, seed)]
+    rnd = next_round(*_copies(packed, chosen), packed.n_terms, max_bytes)
+    run_of = np.repeat(np.arange(len(runs)), [k for k, _ in runs])
+    for _ in range(iterations):
+        share = partial(share_nearest_of_each, run_of[rnd.ids], rnd.sq_norms)
+        sums = shared_sums(packed, Model(rnd.figures, (1,) * len(rnd.ids), share), len(rnd.ids))
+        before, rnd = rnd, next_round(sums, rnd.ids, packed.n_terms, max_bytes)
+        if _same_centroids(rnd, before):
+            break
+    assigned = []
+    for run in range(len(runs)):
+        own = np.flatnonzero(run_of[rnd.ids] == run)
+        figures = Figures(len(own), rnd.figures.memory[own], None)
+        first = int(np.argmax(run_of == run))
+        model = Model(figures, (1,) * len(own), partial(share_nearest, rnd.sq_norms[own]))
+        assigned.append(materialize(labels(packed, model, [rnd.ids[i] - first for i in own]).drop("shares"), "assigned"))
+    return assigned
 
 
 def lloyd(packed: Packed, start: Callable[[], tuple[DataFrame, list[int]]], iterations: int, state_path: str | None = None,

@@ -18,6 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -56,6 +57,71 @@ def pack(features: DataFrame, other_terms: DataFrame | None = None) -> Packed:
     return Packed(docs.persist(StorageLevel.MEMORY_AND_DISK), vocab, n_terms)
 
 
+def _counted(lists: pa.ListArray) -> tuple[np.ndarray, pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """How often each row holds each of its words: rows, all different words, places among them, counts, and each row's largest."""
+    rows = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy(zero_copy_only=False))
+    words = lists.flatten().dictionary_encode()
+    width = max(len(words.dictionary), 1)
+    held, counts = np.unique(rows * width + words.indices.to_numpy(), return_counts=True)
+    largest = np.zeros(len(lists))
+    np.maximum.at(largest, held // width, counts)
+    return held // width, words.dictionary, held % width, counts.astype(float), largest
+
+
+def frequencies_in_place(tokens: DataFrame) -> DataFrame:
+    """(doc_id, term, weight), weight = count / the document's largest count, worked out where each row of ``tokens`` is."""
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, words, places, counts, largest = _counted(batch.column("tokens"))
+            for first in range(0, len(rows), OUTPUT_ROWS):
+                some = slice(first, first + OUTPUT_ROWS)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id").take(pa.array(rows[some])), words.take(pa.array(places[some])),
+                     pa.array(counts[some] / largest[rows[some]])], ["doc_id", "term", "weight"])
+
+    kind = tokens.schema["doc_id"].dataType.simpleString()
+    return tokens.select("doc_id", "tokens").mapInArrow(counted, f"doc_id {kind}, term string, weight double")
+
+
+def weigh_in_place(tokens: DataFrame, terms: DataFrame, scaled: bool = True, unit: bool = False) -> Packed:
+    """Pack (doc_id, tokens), one row per document, where the rows are; ``terms`` (term, idf) are collected and sent to the tasks.
+
+    Weights are word counts or, if ``scaled``, count / the document's largest count x
+    idf; ``unit`` makes documents unit length.  Words not among the terms, or
+    without an idf, weigh nothing but may have the largest count.  Documents
+    without words are left out, as in the long form.  ``docs`` also has ``known``, the
+    number of different words of a document that are terms.
+    """
+    spark = tokens.sparkSession
+    table = terms.select("term", F.col("idf").cast("double").alias("idf")).toArrow().sort_by("term").combine_chunks()
+    names = table.column("term").cast(pa.string()).combine_chunks()
+    idf = np.nan_to_num(table.column("idf").to_numpy())
+    sent = spark.sparkContext.broadcast((names, idf))
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names, idf = sent.value
+        for batch in batches:
+            rows, words, places, weights, largest = _counted(batch.column("tokens"))
+            ids = pc.fill_null(pc.index_in(words, value_set=names), -1).to_numpy(zero_copy_only=False)[places]
+            known = np.bincount(rows[ids >= 0], minlength=batch.num_rows)
+            if scaled:
+                weights = weights / largest[rows] * np.where(ids >= 0, idf[ids], 0.0) if len(idf) else weights * 0
+            keep = (ids >= 0) & (weights != 0)
+            rows, ids, weights = rows[keep], ids[keep], weights[keep]
+            if unit:
+                weights = weights / np.sqrt(np.bincount(rows, weights * weights, batch.num_rows))[rows]
+            bounds = pa.array(np.searchsorted(rows, np.arange(batch.num_rows + 1)).astype(np.int32))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.ListArray.from_arrays(bounds, pa.array(ids.astype(np.int32))),
+                 pa.ListArray.from_arrays(bounds, pa.array(weights)), pa.array(known.astype(np.int32))],
+                ["doc_id", "terms", "weights", "known"])
+
+    kind = tokens.schema["doc_id"].dataType.simpleString()
+    docs = tokens.select("doc_id", "tokens").where(F.size("tokens") > 0).mapInArrow(packed, f"doc_id {kind}, terms array<int>, weights array<double>, known int")
+    vocab = spark.createDataFrame(pa.table({"term": names, "term_id": pa.array(np.arange(len(names), dtype=np.int32))}))
+    return Packed(docs.persist(StorageLevel.MEMORY_AND_DISK), vocab, len(names))
+
+
 class Figures(NamedTuple):
     """A number for every term and column, in memory (columns x terms) or as a table (term_id, s0, s1, ...)."""
     columns: int
@@ -228,8 +294,11 @@ def shared_sums(packed: Packed, model: Model, targets: int, powers: tuple[int, .
             .groupBy("term_id").agg(*[F.sum(f"s{i}").alias(f"s{i}") for i in range(columns)]))
 
 
-def labels(packed: Packed, model: Model, ids: list[int]) -> DataFrame:
-    """(doc_id, cluster_id, sq_dist, shares): the target with a document's largest share, and its error."""
+def labels(packed: Packed, model: Model, ids: list[int], keep: tuple[str, ...] = ()) -> DataFrame:
+    """(doc_id, cluster_id, sq_dist, shares): the target with a document's largest share, and its error.
+
+    Columns of the packed documents named in ``keep`` follow.
+    """
     docs, compare = _compared(packed.docs, model)
     kind = packed.docs.schema["doc_id"].dataType.simpleString()
     names = np.array(ids, np.int32)
@@ -241,9 +310,11 @@ def labels(packed: Packed, model: Model, ids: list[int]) -> DataFrame:
                 bounds = np.arange(0, shares.size + 1, shares.shape[1], np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id"), pa.array(names[shares.argmax(1)]), pa.array(errors),
-                     pa.ListArray.from_arrays(bounds, pa.array(shares.ravel()))], ["doc_id", "cluster_id", "sq_dist", "shares"])
+                     pa.ListArray.from_arrays(bounds, pa.array(shares.ravel())), *(batch.column(c) for c in keep)],
+                    ["doc_id", "cluster_id", "sq_dist", "shares", *keep])
 
-    return docs.mapInArrow(labelled, f"doc_id {kind}, cluster_id int, sq_dist double, shares array<double>")
+    kept = "".join(f", {c} {packed.docs.schema[c].dataType.simpleString()}" for c in keep)
+    return docs.mapInArrow(labelled, f"doc_id {kind}, cluster_id int, sq_dist double, shares array<double>{kept}")
 
 
 def from_entries(entries: DataFrame, ids: list[int]) -> DataFrame:

@@ -19,8 +19,11 @@ MIN_WORDS = 50
 
 
 def tokenize_docs(docs: DataFrame) -> DataFrame:
-    """(doc_id, text) -> (doc_id, tokens): clean, lower-case, split."""
-    return docs.select("doc_id", tokenize(clean_text("text")).alias("tokens"))
+    """(doc_id, text) -> (doc_id, tokens): clean, lower-case, split.
+
+    The one-element array keeps later filters on ``tokens`` from cleaning every text twice.
+    """
+    return docs.select("doc_id", F.explode(F.array(tokenize(clean_text("text")))).alias("tokens"))
 
 
 def filter_min_words(tokens: DataFrame, more_than: int = MIN_WORDS) -> DataFrame:

@@ -18,7 +18,7 @@ from lexicluster.operators import kmeans as km
 from lexicluster.operators import report as rep
 from lexicluster.operators import vocab
 from lexicluster.operators.prepare import joined_tokens, kept_corpus
-from lexicluster.plans.features import materialize_features
+from lexicluster.plans.features import materialize_features, pack_tokens, term_frequencies
 from lexicluster.plans.jobs import cluster_corpus, lloyd_report
 from lexicluster.session import input_fingerprint, materialize, new_output_path, work_dir
 from lexicluster.sources.corpus import read_corpus, read_text_lines, write_text_lines
@@ -117,7 +117,7 @@ def term_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def max_norm_tf(spark: SparkSession, base_dir: str) -> DataFrame:
-    return feat.max_norm_tf(feat.term_counts(kept(spark, base_dir)))
+    return term_frequencies(kept_in_place(spark, base_dir))
 
 
 def _idf(spark: SparkSession, base_dir: str, base: str) -> DataFrame:
@@ -220,8 +220,10 @@ def lloyd_step(spark: SparkSession, base_dir: str) -> DataFrame:
 def _run(spark: SparkSession, base_dir: str, kind: str, k: int = K,
          iterations: int = ITERATIONS, trace: bool = False) -> km.KMeansResult:
     work_dir(spark)
-    features = materialize_features(kept(spark, base_dir), kind)
-    return km.kmeans(features, k, iterations, trace=trace)
+    packed = pack_tokens(kept_in_place(spark, base_dir), kind)
+    result = km.kmeans(packed, k, iterations, trace=trace)
+    packed.docs.unpersist()
+    return result
 
 
 def kmeans_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -263,16 +265,12 @@ def wsse_by_round(spark: SparkSession, base_dir: str) -> DataFrame:
 def kmeans_k_sweep(spark: SparkSession, base_dir: str, ks=range(2, 11)) -> DataFrame:
     """WSSE and surviving clusters of TF-IDF k-means for each k (k <= N only)."""
     work_dir(spark)
-    tokens = kept(spark, base_dir)
-    features = materialize_features(tokens, "tfidf_ln")
-    n_docs = tokens.count()
-    rows = []
-    for k in ks:
-        if k > n_docs:
-            continue
-        result = km.kmeans(features, k, ITERATIONS)
-        n, total = km.assignment_stats(result.assigned)
-        rows.append((k, n, total))
+    packed = pack_tokens(kept_in_place(spark, base_dir), "tfidf_ln")
+    n_docs = packed.docs.count()
+    ks = [k for k in ks if k <= n_docs]
+    found = km.kmeans_side_by_side(packed, [(k, km.DEFAULT_SEED) for k in ks], ITERATIONS)
+    packed.docs.unpersist()
+    rows = [(k, *km.assignment_stats(assigned)) for k, assigned in zip(ks, found, strict=True)]
     return spark.createDataFrame(rows, "k int, n_clusters int, wsse double")
 
 
@@ -337,7 +335,7 @@ def cluster_bisecting_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def report_json_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the mode-T report as pretty JSON and read it back."""
-    report, _ = lloyd_report(kept(spark, base_dir), "T", K, ITERATIONS)
+    report, _ = lloyd_report(kept_in_place(spark, base_dir), "T", K, ITERATIONS)
     out = new_output_path(spark, "report-json")
     write_report(report, out)
     return read_report(spark, out)

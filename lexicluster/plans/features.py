@@ -1,8 +1,9 @@
 """Build and materialise clustering features from a corpus.
 
 These are the eager counterparts of the lazy operators: the feature table an
-iterative job reads many times is computed once, kept on the doc_id
-partitioning, and persisted.
+iterative job reads many times is computed once and persisted.  Clustering reads
+packed documents, which ``pack_tokens`` makes where the texts are read;
+``materialize_features`` gives the long form, kept on the doc_id partitioning.
 """
 
 from __future__ import annotations
@@ -13,10 +14,49 @@ from pyspark.sql import functions as F
 
 from lexicluster.operators import features as feat
 from lexicluster.operators.kmeans import MAX_BROADCAST_TERMS
+from lexicluster.operators.packed import Packed, frequencies_in_place, pack, weigh_in_place
+from lexicluster.session import materialize
 
 FEATURE_KINDS = ("counts", "tfidf_ln", "tfidf_log10", "tfidf_ln_l2")
 
 
+# Largest vocabulary that tasks look words up in.
+MAX_LOOKUP_TERMS = 1_000_000
+
+
+def pack_tokens(tokens: DataFrame, kind: str, other_terms: DataFrame | None = None,
+                max_lookup_terms: int = MAX_LOOKUP_TERMS) -> Packed:
+    """The same features as ``materialize_features`` gives, packed as ``pack`` does, without moving a document.
+
+    ``tokens`` need no partitioning; they are written once and read in several passes.  Where several rows share a doc_id, or
+    the vocabulary is too large to be sent to the tasks, the long form is packed.
+    """
+    if kind not in FEATURE_KINDS:
+        raise ValueError(f"unknown feature kind {kind!r}; expected one of {FEATURE_KINDS}")
+    tokens = materialize(tokens.select("doc_id", "tokens"), "tokens")
+    rows, most = (tokens.groupBy("doc_id").agg(F.count("*").alias("n"))
+                  .agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.max("n"), F.lit(0))).first())
+    if most <= 1:
+        terms = materialize(feat.idf(feat.terms_held(tokens), rows, "10" if kind == "tfidf_log10" else "e"), "idf")
+        if other_terms is not None:
+            others = other_terms.select("term").where("term IS NOT NULL").distinct()
+            terms = terms.join(others, "term", "full")
+        if terms.count() <= max_lookup_terms:
+            return weigh_in_place(tokens, terms, scaled=kind != "counts", unit=kind == "tfidf_ln_l2")
+    return pack(materialize_features(tokens.repartition("doc_id"), kind), other_terms)
+
+
+def term_frequencies(tokens: DataFrame) -> DataFrame:
+    """Max-normalised term frequencies (doc_id, term, weight) of (doc_id, tokens).
+
+    Documents are counted where they are read, without sorting or moving them.
+    Only if several rows share a doc_id are these brought together first.
+    """
+    if tokens.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return frequencies_in_place(tokens)
+    return feat.max_norm_tf(feat.term_counts(tokens.repartition("doc_id")))
+
+
 def materialize_features(tokens: DataFrame, kind: str,
                          max_broadcast_terms: int = MAX_BROADCAST_TERMS) -> DataFrame:
     """Long-form features of a doc_id-partitioned token table, persisted.

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lexicluster.operators.kmeans import DEFAULT_SEED, STATE_FORMAT, kmeans
 from lexicluster.operators.prepare import kept_corpus
 from lexicluster.operators.report import ALGORITHM_LABELS, build_report
-from lexicluster.plans.features import materialize_features
+from lexicluster.plans.features import pack_tokens
 from lexicluster.session import materialize
 from lexicluster.session import state_path as shared_state_path
 from lexicluster.sources.report_io import write_report
@@ -41,9 +41,10 @@ def lloyd_report(tokens: DataFrame, mode: str, k: int, iterations: int,
                  init: DataFrame | None = None):
     """Modes W and T: (report, KMeansResult) over a (doc_id, tokens) corpus."""
     kind = "counts" if mode == "W" else ("tfidf_ln_l2" if normalize else "tfidf_ln")
-    features = materialize_features(tokens, kind)
-    result = kmeans(features, k, iterations, seed, init=init, state_path=state_path,
+    packed = pack_tokens(tokens, kind, init)
+    result = kmeans(packed, k, iterations, seed, init=init, state_path=state_path,
                     stop_after=stop_after)
+    packed.docs.unpersist()
     report = build_report(ALGORITHM_LABELS[mode], result.assigned, result.centroids)
     return report, result
 
@@ -68,7 +69,7 @@ def cluster_corpus(spark: SparkSession, docs: DataFrame, mode: str, k: int,
     validate(mode, k)
     if iterations < 0:
         raise ValueError("iterations must be >= 0")
-    tokens = kept_corpus(docs)
+    tokens = kept_corpus(docs, partitioned=False)
     if mode in ("W", "T"):
         state = None
         if resume_key is not None:

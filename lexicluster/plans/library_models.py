@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,9 +16,9 @@ from lexicluster.operators import kmeans as km
 from lexicluster.operators import models
 from lexicluster.operators import report as rep
 from lexicluster.operators import reviews as rv
-from lexicluster.operators.packed import MAX_BROADCAST_TERMS, labels, pack, to_entries
+from lexicluster.operators.packed import MAX_BROADCAST_TERMS, labels, pack, to_entries, weigh_in_place
 from lexicluster.operators.prepare import kept_corpus
-from lexicluster.plans.features import materialize_features
+from lexicluster.plans.features import MAX_LOOKUP_TERMS, materialize_features, pack_tokens
 from lexicluster.plans.jobs import LIBRARY_SEED, run_state_key, validate
 from lexicluster.session import input_fingerprint, materialize, new_output_path, state_path, work_dir
 from lexicluster.sources.corpus import read_corpus
@@ -41,7 +40,7 @@ def idf_terms(tokens: DataFrame) -> DataFrame:
 
 def fit_kmeans_job(tokens: DataFrame, k: int, iterations: int, seed: int, path: str) -> tuple[DataFrame, DataFrame]:
     """Centres and labels of k-means with a k-means|| start, which is saved to ``path``."""
-    packed = pack(materialize_features(tokens, "tfidf_log10"))
+    packed = pack_tokens(tokens, "tfidf_log10")
     result = models.fit_kmeans(packed, k, iterations, seed)
     packed.docs.unpersist()
     save_model(path, idf_terms(tokens), result.centroids)
@@ -50,7 +49,7 @@ def fit_kmeans_job(tokens: DataFrame, k: int, iterations: int, seed: int, path:
 
 def fit_bisecting_job(tokens: DataFrame, k: int, iterations: int, seed: int, path: str) -> tuple[DataFrame, DataFrame]:
     """Leaf centres and labels of bisecting k-means, which is saved to ``path`` with its tree."""
-    packed = pack(materialize_features(tokens, "tfidf_log10"))
+    packed = pack_tokens(tokens, "tfidf_log10")
     tree = models.fit_bisecting(packed, k, iterations, seed)
     assigned = materialize(models.tree_labels(packed, tree), "labelled")
     centers = materialize(to_entries(packed, tree.centers, list(range(len(tree.parents)))), "centers")
@@ -72,8 +71,7 @@ def library_report(tokens: DataFrame, mode: str, k: int, iterations: int,
     validate(mode, k)
     if mode not in ("K", "B"):
         raise ValueError(f"mode {mode!r} has no random start")
-    # Kept for the features, which read the same tokens.
-    if k > tokens.persist(StorageLevel.MEMORY_AND_DISK).count():
+    if k > tokens.count():
         raise ValueError(f"k={k} is more than the number of documents")
     fit = fit_kmeans_job if mode == "K" else fit_bisecting_job
     centers, assigned = fit(tokens, k, iterations, seed, new_output_path(tokens.sparkSession, f"model-{mode}"))
@@ -88,7 +86,13 @@ def label_texts(tokens: DataFrame, model: SavedModel) -> DataFrame:
     without any known term gets the centre nearest to zero.
     """
     terms = model.terms.select("term", "idf")
-    if terms.count() <= MAX_BROADCAST_TERMS:
+    n_terms = terms.count()
+    if n_terms <= MAX_LOOKUP_TERMS:
+        packed = weigh_in_place(tokens.where("doc_id IS NOT NULL"), terms)
+        found = materialize(km.nearest(packed, model.centers, ("known",)).withColumnRenamed("known", "known_terms"), "labelled")
+        packed.docs.unpersist()
+        return found
+    if n_terms <= MAX_BROADCAST_TERMS:
         terms = F.broadcast(terms)
     tf = feat.max_norm_tf(feat.term_counts(tokens)).join(terms, "term", "left")
     known = materialize(tf.select("doc_id", "term", (F.col("weight") * F.coalesce("idf", F.lit(0.0))).alias("weight"),
@@ -107,7 +111,7 @@ def _lines(base_dir: str) -> str:
 def corpus_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     """(doc_id, tokens) of the prepared lines that are long enough."""
     work_dir(spark)
-    return kept_corpus(read_corpus(spark, _lines(base_dir)))
+    return kept_corpus(read_corpus(spark, _lines(base_dir)), partitioned=False)
 
 
 def _model_path(spark: SparkSession, base_dir: str, mode: str, k: int) -> str:
@@ -137,7 +141,10 @@ def model_centers(spark: SparkSession, base_dir: str) -> DataFrame:
 def model_predict(spark: SparkSession, base_dir: str) -> DataFrame:
     """Nearest saved-model centre of every document, ties to the lowest id."""
     model = _kmeans_model(spark, base_dir)
-    return km.assign(materialize_features(corpus_tokens(spark, base_dir), "tfidf_log10"), model.centers)
+    packed = pack_tokens(corpus_tokens(spark, base_dir), "tfidf_log10", model.centers)
+    found = materialize(km.nearest(packed, model.centers), "labelled")
+    packed.docs.unpersist()
+    return found
 
 
 def model_cost(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -164,7 +171,7 @@ def bisecting_fit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _mixture(spark: SparkSession, base_dir: str, k: int = GMM_K) -> tuple[DataFrame, DataFrame]:
     """Features of the kept corpus, and each document's component and probabilities."""
-    features = materialize_features(corpus_tokens(spark, base_dir), "tfidf_log10")
+    features = materialize_features(corpus_tokens(spark, base_dir).repartition("doc_id"), "tfidf_log10")
     packed = pack(features)
     model = models.fit_mixture(packed, k, ITERATIONS, LIBRARY_SEED)
     labelled = materialize(labels(packed, model, list(range(len(model.powers) // 2))), "mixture-labels")
@@ -192,7 +199,7 @@ def cluster_gmm_report(spark: SparkSession, base_dir: str) -> DataFrame:
 def compare_methods(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
     """Clusters, largest cluster and mean silhouette of every clustering method on the same corpus and measure."""
     tokens = corpus_tokens(spark, base_dir)
-    features = {kind: materialize_features(tokens, kind) for kind in ("counts", "tfidf_ln")}
+    features = {kind: materialize_features(tokens.repartition("doc_id"), kind) for kind in ("counts", "tfidf_ln")}
     labelled = {
         "W": km.kmeans(features["counts"], k, ITERATIONS).assigned,
         "T": km.kmeans(features["tfidf_ln"], k, ITERATIONS).assigned,

@@ -17,8 +17,7 @@ from lexicluster.operators import approx
 from lexicluster.operators import kmeans as km
 from lexicluster.operators import report as rep
 from lexicluster.operators import reviews as rv
-from lexicluster.operators.prepare import kept_corpus
-from lexicluster.plans.features import materialize_features
+from lexicluster.plans.features import pack_tokens
 from lexicluster.session import materialize, new_output_path, work_dir
 from lexicluster.sources.corpus import CORPUS_SCHEMA, write_text_lines
 from lexicluster.sources.records import (read_businesses, read_reviewers, read_reviews,
@@ -127,9 +126,11 @@ def review_history(spark: SparkSession, base_dir: str, output_path: str | None =
 
 def _cluster_reviews(spark: SparkSession, corpus: DataFrame, init: DataFrame | None = None):
     work_dir(spark)
-    docs = corpus.select(F.col("review_id").alias("doc_id"), F.col("value").alias("text"))
-    features = materialize_features(kept_corpus(docs), "tfidf_ln")
-    result = km.kmeans(features, K, ITERATIONS, init=init)
+    # The texts are clean and long enough, their words one space apart.
+    tokens = corpus.select(F.col("review_id").alias("doc_id"), F.split("value", " ").alias("tokens"))
+    packed = pack_tokens(tokens, "tfidf_ln", init)
+    result = km.kmeans(packed, K, ITERATIONS, init=init)
+    packed.docs.unpersist()
     return result, rep.build_report(rep.ALGORITHM_LABELS["T"], result.assigned,
                                     result.centroids)
 
@@ -148,7 +149,7 @@ def cluster_reviews_end_to_end(spark: SparkSession, base_dir: str) -> DataFrame:
 def cluster_star_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ratings and businesses of each review cluster's members."""
     result, _ = _cluster_reviews(spark, prepare_corpus(spark, base_dir))
-    latest = rv.latest_versions(reviews(spark, base_dir))
+    latest = rv.latest_versions(reviews(spark, base_dir), ("review_id", "stars", "business_id"))
     members = (result.assigned.select(F.col("doc_id").alias("review_id"), "cluster_id")
                .join(latest.select("review_id", "stars", "business_id"), "review_id"))
     lo, hi = rv.STARS_RANGE
@@ -210,7 +211,7 @@ def cluster_category_profile(spark: SparkSession, base_dir: str, top: int = 5) -
     from pyspark.sql import Window
 
     result, _ = _cluster_reviews(spark, prepare_corpus(spark, base_dir))
-    latest = rv.latest_versions(reviews(spark, base_dir)).select("review_id", "business_id")
+    latest = rv.latest_versions(reviews(spark, base_dir), ("review_id", "business_id"))
     members = result.assigned.select(F.col("doc_id").alias("review_id"), "cluster_id") \
         .join(latest, "review_id")
     sizes = members.groupBy("cluster_id").agg(F.count("*").alias("size"))
