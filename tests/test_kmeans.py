@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from lexicluster.operators import features as feat
 from lexicluster.operators import kmeans as km
 from lexicluster.operators import report as rep
+from lexicluster.operators.packed import pack
 from lexicluster.operators.prepare import tokenize_docs
+from lexicluster.plans.features import materialize_features, pack_tokens, term_frequencies
 
 SIX_DOCS = [
     (0, "pizza pizza pasta good"),
@@ -232,3 +234,38 @@ def test_doc_id_may_be_a_string(spark):
                               "doc_id string, term string, weight double")
     result = km.kmeans(f, 2, 3)
     assert result.assigned.count() == 3
+
+
+def test_runs_side_by_side_equal_single_runs(spark):
+    rng = np.random.default_rng(5)
+    texts = [(i, [f"w{t}" for t in rng.integers(0, 12, 15)]) for i in range(60)]
+    tokens = spark.createDataFrame(texts, "doc_id long, tokens array<string>")
+    packed = pack_tokens(tokens, "tfidf_ln")
+    runs = [(2, 1), (5, 1), (5, 7)]
+    for (k, seed), found in zip(runs, km.kmeans_side_by_side(packed, runs, 6), strict=True):
+        alone = km.kmeans(feat.tfidf_from_tokens(tokens), k, 6, seed).assigned
+        assert {r.doc_id: r.cluster_id for r in found.collect()} == {r.doc_id: r.cluster_id for r in alone.collect()}
+
+
+@pytest.mark.parametrize("repeated", [False, True])
+@pytest.mark.parametrize("kind", ["counts", "tfidf_ln", "tfidf_log10", "tfidf_ln_l2"])
+def test_packing_where_texts_are_read_equals_the_long_form(spark, kind, repeated):
+    texts = [(0, ["b", "a", "b"]), (1, ["a", "c"]), (2, ["a", "a"]), (None, ["d", "é"]), (4, [])]
+    texts += [(1, ["c", "d"])] if repeated else []
+    tokens = spark.createDataFrame(texts, "doc_id long, tokens array<string>").where("size(tokens) > 0")
+    assert _unpacked(pack_tokens(tokens, kind)) == pytest.approx(_unpacked(pack(materialize_features(tokens, kind))))
+
+
+def _unpacked(packed):
+    names = {r.term_id: r.term for r in packed.vocab.collect()}
+    return {(r.doc_id, names[t]): w for r in packed.docs.collect() for t, w in zip(r.terms, r.weights, strict=True)}
+
+
+def test_term_frequencies_are_worked_out_without_sorting(spark):
+    tokens = spark.createDataFrame([(0, ["aa", "bb", "aa"]), (1, ["bb"])], "doc_id long, tokens array<string>")
+    found = term_frequencies(tokens)
+    assert {tuple(r) for r in found.collect()} == {(0, "aa", 1.0), (0, "bb", 0.5), (1, "bb", 1.0)}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Sort" not in plan
+    twice = tokens.unionByName(spark.createDataFrame([(1, ["cc", "cc"])], tokens.schema))
+    assert {tuple(r) for r in term_frequencies(twice).where("doc_id = 1").collect()} == {(1, "bb", 0.5), (1, "cc", 1.0)}
