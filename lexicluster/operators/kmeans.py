@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from lexicluster.functions.text import seed_order_key
 from lexicluster.operators.packed import (MAX_BROADCAST_TERMS, MAX_MODEL_BYTES, Figures, Model, Packed, from_entries,
-                                          gather, labels, pack, shared_sums, to_entries)
+                                          gather, labels, pack, sent_terms, shared_sums, to_entries)
 from lexicluster.session import materialize
 
 # Seed of the hash order that picks the starting documents.
@@ -49,7 +49,7 @@ CENTROID_SCHEMA = "cluster_id int, term string, weight double"
 
 # Layout of the per-round state the loop writes; part of every restart key,
 # so state written in another layout is never resumed.
-STATE_FORMAT = "packed-sums-1"
+STATE_FORMAT = "packed-sums-2"
 
 METRICS = ("sqeuclidean", "euclidean", "manhattan")
 
@@ -353,9 +353,10 @@ def _same_centroids(new: _Round, old: _Round) -> bool:
     """Whether two rounds hold the same centroids, up to the order of sums."""
     if new.ids != old.ids or (new.sizes != old.sizes).any():
         return False
-    if new.figures.memory is not None:
-        a, b = new.figures.memory, old.figures.memory
-        return bool((np.abs(a - b) <= SAME_WEIGHT * np.maximum(1.0, np.abs(b))).all())
+    a, b = new.figures.memory, old.figures.memory
+    same = bool((np.abs(a - b) <= SAME_WEIGHT * np.maximum(1.0, np.abs(b))).all())
+    if not same or new.figures.table is None:
+        return same
     columns = range(len(new.ids))
     before = old.figures.table.toDF("term_id", *[f"o{i}" for i in columns])
     differs = F.lit(False)
@@ -408,8 +409,9 @@ def kmeans(features: DataFrame | Packed, k: int | None = None, iterations: int =
     resumes after the last saved round.  ``stop_after`` ends the call after
     that many rounds (the state stays resumable).  With ``trace`` the result
     lists, for every round r, the squared error of assigning the documents
-    to the centroids after r updates.  Centroids of more than
-    ``max_model_bytes`` are never collected (see ``packed``).
+    to the centroids after r updates.  Of centroids with
+    many terms, only the figures of the most frequent ones are collected, as many
+    as ``max_model_bytes`` allow (see ``packed``).
     """
     if iterations < 0:
         raise ValueError("iterations must be >= 0")
@@ -437,7 +439,7 @@ def kmeans_side_by_side(packed: Packed, runs: list[tuple[int, int]], iterations:
 
     Runs whose centroids take more than ``max_bytes`` together go one after the other.
     """
-    if sum(k for k, _ in runs) * packed.n_terms * 8 > max_bytes:
+    if sum(k for k, _ in runs) * packed.n_terms * 8 > max_bytes or sent_terms(packed.n_terms, max_bytes) < packed.n_terms:
         return [kmeans(packed, k, iterations, seed, max_model_bytes=max_bytes).assigned for k, seed in runs]
     chosen = [doc_id for k, seed in runs for doc_id in seed_doc_ids(packed.docs, k, seed)]
     rnd = next_round(*_copies(packed, chosen), packed.n_terms, max_bytes)

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from lexicluster.operators import kmeans as km
 from lexicluster.operators.kmeans import TIE_DECIMALS
-from lexicluster.operators.packed import (MAX_MODEL_BYTES, Figures, Model, Packed, from_entries, gather, labels, shared_sums,
-                                          side_by_side)
+from lexicluster.operators.packed import (MAX_MODEL_BYTES, Figures, Model, Packed, from_entries, gather, labels, sent_terms,
+                                          shared_sums, side_by_side)
 from lexicluster.session import materialize
 
 OVERSAMPLING, START_ROUNDS = 2, 2    # a start samples 2k documents in each of two rounds
@@ -54,7 +54,7 @@ def _entries(packed: Packed, documents: list[tuple[np.ndarray, np.ndarray]]) ->
 def _centred_on(packed: Packed, documents: list[tuple[np.ndarray, np.ndarray]], max_bytes: int) -> Model:
     """A model that finds the nearest of a few documents."""
     n = len(documents)
-    if n * packed.n_terms * 8 > max_bytes:
+    if sent_terms(packed.n_terms, max_bytes) < packed.n_terms:
         figures, _, _ = gather(from_entries(_entries(packed, documents), list(range(n))), n, packed.n_terms, max_bytes)
     else:
         figures = Figures(n, np.zeros((n, packed.n_terms)), None)
@@ -196,7 +196,7 @@ def fit_bisecting(packed: Packed, k: int, iterations: int = 20, seed: int = 42,
     All leaves that can be split go through the same passes.  A leaf whose
     documents are all alike is never split, so there may be fewer than k.
     """
-    nothing = Figures(1, np.zeros((1, packed.n_terms)), None)
+    nothing = Figures(1, np.zeros((1, sent_terms(packed.n_terms, max_bytes))), None)
     root = shared_sums(packed, Model(nothing, (1,), partial(km.share_nearest, np.zeros(1))), 1)
     sums, sizes, squares = gather(root, 1, packed.n_terms, max_bytes)
     center, norm = sums.transform(partial(km.means_of, np.array([0]), np.maximum(sizes, 1)), 1)

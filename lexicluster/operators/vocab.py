@@ -7,7 +7,7 @@ held by most documents does not overload one reducer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -35,8 +35,10 @@ def document_frequency(counts: DataFrame) -> DataFrame:
     return counts.groupBy("term").agg(F.count("*").alias("df"))
 
 
-def index_vocabulary(vocab: DataFrame) -> DataFrame:
-    """Dense ids 0..V-1 in binary term order: (term) -> (term, term_id).
+def index_vocabulary(vocab: DataFrame, *order: Column | str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Dense ids 0..V-1 in binary term order, or in another: (term) -> (term, term_id).
+
+    Columns named in ``keep`` follow.
 
     Terms are range-partitioned and sorted within each partition, so no single
     task sorts the whole vocabulary.  The partitions are materialised once
@@ -46,10 +48,10 @@ def index_vocabulary(vocab: DataFrame) -> DataFrame:
     """
     from lexicluster.session import materialize
 
-    ranged = materialize(vocab.select("term")
-                         .repartitionByRange("term")
-                         .sortWithinPartitions("term")
-                         .select("term",
+    order = order or ("term",)
+    ranged = materialize(vocab.repartitionByRange(*order)
+                         .sortWithinPartitions(*order)
+                         .select("term", *keep,
                                  F.spark_partition_id().alias("part"),
                                  F.monotonically_increasing_id().alias("mono")),
                          "vocab-ranges")
@@ -62,7 +64,7 @@ def index_vocabulary(vocab: DataFrame) -> DataFrame:
     return (ranged.join(F.broadcast(offsets), "part")
             .select("term",
                     (F.col("offset") + F.col("mono") - F.col("first_mono"))
-                    .cast("int").alias("term_id")))
+                    .cast("int").alias("term_id"), *keep))
 
 
 def doc_term_sets(counts: DataFrame, vocab_index: DataFrame) -> DataFrame:

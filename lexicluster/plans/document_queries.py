@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lexicluster.operators import kmeans as km
 from lexicluster.operators import report as rep
 from lexicluster.operators.prepare import kept_corpus
-from lexicluster.plans.features import materialize_features
+from lexicluster.plans.features import materialize_features, pack_tokens
 from lexicluster.session import work_dir
 from lexicluster.sources.corpus import read_documents
 
@@ -38,15 +38,18 @@ def kmeans_counts_documents(spark: SparkSession, base_dir: str, k: int = K,
                             updates=(3, 20)) -> DataFrame:
     """Word-count k-means after each given number of updates: (updates, cluster_id, size, error)."""
     work_dir(spark)
-    features = materialize_features(kept_corpus(documents(spark, base_dir)), "counts")
-    parts = []
-    for n in updates:
-        result = km.kmeans(features, k, n)
+    packed = pack_tokens(kept_corpus(documents(spark, base_dir), partitioned=False), "counts")
+    parts, done, centroids = [], 0, None
+    # Each run goes on from the centroids of the one before.
+    for n in sorted(updates):
+        result = km.kmeans(packed, k, n - done, init=centroids)
+        done, centroids = n, result.centroids
         parts.append(rep.cluster_stats(result.assigned)
                      .select(F.lit(n).cast("int").alias("updates"),
                              F.col("cluster_id").cast("int").alias("cluster_id"),
                              F.col("size").cast("long").alias("size"),
                              F.col("error").cast("double").alias("error")))
+    packed.docs.unpersist()
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

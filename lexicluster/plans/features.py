@@ -14,22 +14,18 @@ from pyspark.sql import functions as F
 
 from lexicluster.operators import features as feat
 from lexicluster.operators.kmeans import MAX_BROADCAST_TERMS
-from lexicluster.operators.packed import Packed, frequencies_in_place, pack, weigh_in_place
+from lexicluster.operators.packed import MAX_LOOKUP_TERMS, Packed, frequencies_in_place, pack, weigh_in_place
 from lexicluster.session import materialize
 
 FEATURE_KINDS = ("counts", "tfidf_ln", "tfidf_log10", "tfidf_ln_l2")
 
 
-# Largest vocabulary that tasks look words up in.
-MAX_LOOKUP_TERMS = 1_000_000
-
-
 def pack_tokens(tokens: DataFrame, kind: str, other_terms: DataFrame | None = None,
                 max_lookup_terms: int = MAX_LOOKUP_TERMS) -> Packed:
-    """The same features as ``materialize_features`` gives, packed as ``pack`` does, without moving a document.
+    """The same features as ``materialize_features`` gives, packed as ``pack`` does, where the texts are read.
 
-    ``tokens`` need no partitioning; they are written once and read in several passes.  Where several rows share a doc_id, or
-    the vocabulary is too large to be sent to the tasks, the long form is packed.
+    ``tokens`` need no partitioning; they are written once and read in several passes.  Where several rows share a doc_id,
+    the long form is packed.
     """
     if kind not in FEATURE_KINDS:
         raise ValueError(f"unknown feature kind {kind!r}; expected one of {FEATURE_KINDS}")
@@ -41,8 +37,7 @@ def pack_tokens(tokens: DataFrame, kind: str, other_terms: DataFrame | None = No
         if other_terms is not None:
             others = other_terms.select("term").where("term IS NOT NULL").distinct()
             terms = terms.join(others, "term", "full")
-        if terms.count() <= max_lookup_terms:
-            return weigh_in_place(tokens, terms, scaled=kind != "counts", unit=kind == "tfidf_ln_l2")
+        return weigh_in_place(tokens, terms, kind != "counts", kind == "tfidf_ln_l2", max_lookup_terms)
     return pack(materialize_features(tokens.repartition("doc_id"), kind), other_terms)
 
 

@@ -16,9 +16,9 @@ from lexicluster.operators import kmeans as km
 from lexicluster.operators import models
 from lexicluster.operators import report as rep
 from lexicluster.operators import reviews as rv
-from lexicluster.operators.packed import MAX_BROADCAST_TERMS, labels, to_entries, weigh_in_place
+from lexicluster.operators.packed import MAX_BROADCAST_TERMS, MAX_LOOKUP_TERMS, labels, to_entries, weigh_in_place
 from lexicluster.operators.prepare import kept_corpus
-from lexicluster.plans.features import MAX_LOOKUP_TERMS, materialize_features, pack_tokens
+from lexicluster.plans.features import materialize_features, pack_tokens
 from lexicluster.plans.jobs import LIBRARY_SEED, run_state_key, validate
 from lexicluster.session import input_fingerprint, materialize, new_output_path, state_path, work_dir
 from lexicluster.sources.corpus import read_corpus

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lexicluster.operators import features as feat
 from lexicluster.operators import kmeans as km
 from lexicluster.operators import report as rep
-from lexicluster.operators.packed import pack
+from lexicluster.operators.packed import MAX_MODEL_BYTES, MODEL_COLUMNS, pack
 from lexicluster.operators.prepare import tokenize_docs
 from lexicluster.plans.features import materialize_features, pack_tokens, term_frequencies
 
@@ -269,3 +269,18 @@ def test_term_frequencies_are_worked_out_without_sorting(spark):
     assert "Exchange" not in plan and "Sort" not in plan
     twice = tokens.unionByName(spark.createDataFrame([(1, ["cc", "cc"])], tokens.schema))
     assert {tuple(r) for r in term_frequencies(twice).where("doc_id = 1").collect()} == {(1, "bb", 0.5), (1, "cc", 1.0)}
+
+
+@pytest.mark.parametrize("kind", ["counts", "tfidf_ln_l2"])
+def test_rare_terms_are_never_collected(spark, kind):
+    rng = np.random.default_rng(3)
+    texts = [(i or None, [f"w{t}" for t in (40 * rng.random(15) ** 3).astype(int)]) for i in range(50)]
+    tokens = spark.createDataFrame(texts, "doc_id long, tokens array<string>")
+    whole, split = pack_tokens(tokens, kind), pack_tokens(tokens, kind, max_lookup_terms=6)
+    assert _unpacked(split) == pytest.approx(_unpacked(whole))
+    room_for_nine = 9 * 8 * MODEL_COLUMNS
+    rnd = km.next_round(*km._start(split, 3, 1, None), split.n_terms, room_for_nine)
+    assert rnd.figures.memory.shape == (3, 9) and rnd.figures.table.where("term_id BETWEEN 0 AND 8").isEmpty()
+    a, b = (km.kmeans(p, 3, 4, 1, max_model_bytes=size) for p, size in ((whole, MAX_MODEL_BYTES), (split, room_for_nine)))
+    (x, y) = ({r.doc_id: (r.cluster_id, r.sq_dist) for r in result.assigned.collect()} for result in (a, b))
+    assert x.keys() == y.keys() and all(x[i] == pytest.approx(y[i]) for i in x)
