@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lexicluster.operators import kmeans as km
 from lexicluster.operators import report as rep
 from lexicluster.operators.prepare import kept_corpus
-from lexicluster.plans.features import materialize_features, pack_tokens
+from lexicluster.plans.features import pack_tokens
 from lexicluster.session import work_dir
 from lexicluster.sources.corpus import read_documents
 
@@ -29,8 +29,9 @@ def minimum_slice_documents(spark: SparkSession, base_dir: str, k: int = K,
                             updates: int = 3) -> DataFrame:
     """Five TF-IDF topics of the documents: (cluster_id, size, error, terms)."""
     work_dir(spark)
-    features = materialize_features(kept_corpus(documents(spark, base_dir)), "tfidf_ln")
-    result = km.kmeans(features, k, updates)
+    packed = pack_tokens(kept_corpus(documents(spark, base_dir), partitioned=False), "tfidf_ln")
+    result = km.kmeans(packed, k, updates)
+    packed.docs.unpersist()
     return rep.cluster_table(result.assigned, result.centroids)
 
 
