@@ -26,7 +26,7 @@ def _col(c: Column | str) -> Column:
 
 def strip_special(text: Column | str) -> Column:
     """Delete every character that is not a letter, number, underscore or white space."""
-    return F.regexp_replace(_col(text), NOT_WORD_OR_SPACE, "")
+    return F.regexp_replace(_col(text), NOT_WORD_OR_SPACE + "+", "")
 
 
 def lowercase(text: Column | str) -> Column:
@@ -43,7 +43,7 @@ def clean_text(text: Column | str) -> Column:
 def tokenize(text: Column | str) -> Column:
     """Split at runs of white space; no empty tokens; null text gives []."""
     parts = F.split(F.coalesce(_col(text), F.lit("")), WHITE_SPACE_RUN)
-    return F.filter(parts, lambda t: t != F.lit(""))
+    return F.array_remove(parts, "")
 
 
 def tokenize_keep_empty(text: Column | str) -> Column:
