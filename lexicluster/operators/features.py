@@ -48,8 +48,12 @@ def idf(counts: DataFrame, n_docs, base: str | float = "e") -> DataFrame:
     ``n_docs`` is N as a column (for example a scalar subquery) or a number.
     A term in every document gets exactly 0.
     """
+    return idf_of(counts.groupBy("term").agg(F.count("*").alias("df")), n_docs, base)
+
+
+def idf_of(df: DataFrame, n_docs, base: str | float = "e") -> DataFrame:
+    """The same from (term, df)."""
     n = n_docs if not isinstance(n_docs, (int, float)) else F.lit(n_docs)
-    df = counts.groupBy("term").agg(F.count("*").alias("df"))
     return df.select("term", "df", _log(base, n.cast("double") / F.col("df")).alias("idf"))
 
 

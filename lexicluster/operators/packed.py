@@ -40,6 +40,10 @@ OUTPUT_ROWS = 1 << 16
 SIZES, ERRORS = -1, -2
 
 
+# Comes between the words of a text that is sent to tasks whole, since lists of words take longer to write and to send.
+SEPARATOR = "\0"
+
+
 class Packed(NamedTuple):
     docs: DataFrame     # doc_id, terms array<int>, weights array<double>; persisted
     vocab: DataFrame    # term, term_id; the terms of most documents come first
@@ -73,8 +77,14 @@ def _by_document(rows: DataFrame) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _owner())
 
 
-def _counted(lists: pa.ListArray) -> tuple[np.ndarray, pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+def words_joined(tokens: DataFrame) -> DataFrame:
+    """(doc_id, words) of (doc_id, tokens): the words as one string, null if there are none.  No word may hold the ``SEPARATOR``."""
+    return tokens.select("doc_id", F.when(F.size("tokens") > 0, F.array_join("tokens", SEPARATOR)).alias("words"))
+
+
+def _counted(texts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray, np.ndarray, np.ndarray]:
     """How often each row holds each of its words: rows, all different words, places among them, counts, and each row's largest."""
+    lists = pc.split_pattern(texts, SEPARATOR)
     rows = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy(zero_copy_only=False))
     words = lists.flatten().dictionary_encode()
     width = max(len(words.dictionary), 1)
@@ -84,11 +94,22 @@ def _counted(lists: pa.ListArray) -> tuple[np.ndarray, pa.Array, np.ndarray, np.
     return held // width, words.dictionary, held % width, counts.astype(float), largest
 
 
+def documents_of_terms(texts: DataFrame) -> DataFrame:
+    """(term, df) of (doc_id, words): the number of documents that hold each word, added up where the texts are read first."""
+    def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, words, places, _, _ = _counted(batch.column("words"))
+            yield pa.RecordBatch.from_arrays([words, pa.array(np.bincount(places, minlength=len(words)))], ["term", "df"])
+
+    parts = texts.where("words IS NOT NULL").select("words").mapInArrow(held, "term string, df long")
+    return parts.groupBy("term").agg(F.sum("df").alias("df"))
+
+
 def frequencies_in_place(tokens: DataFrame) -> DataFrame:
     """(doc_id, term, weight), weight = count / the document's largest count, worked out where each row of ``tokens`` is."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, words, places, counts, largest = _counted(batch.column("tokens"))
+            rows, words, places, counts, largest = _counted(batch.column("words"))
             for first in range(0, len(rows), OUTPUT_ROWS):
                 some = slice(first, first + OUTPUT_ROWS)
                 yield pa.RecordBatch.from_arrays(
@@ -96,12 +117,12 @@ def frequencies_in_place(tokens: DataFrame) -> DataFrame:
                      pa.array(counts[some] / largest[rows[some]])], ["doc_id", "term", "weight"])
 
     kind = tokens.schema["doc_id"].dataType.simpleString()
-    return tokens.select("doc_id", "tokens").mapInArrow(counted, f"doc_id {kind}, term string, weight double")
+    return words_joined(tokens).where("words IS NOT NULL").mapInArrow(counted, f"doc_id {kind}, term string, weight double")
 
 
-def weigh_in_place(tokens: DataFrame, terms: DataFrame, scaled: bool = True, unit: bool = False,
+def weigh_in_place(texts: DataFrame, terms: DataFrame, scaled: bool = True, unit: bool = False,
                    max_lookup_terms: int = MAX_LOOKUP_TERMS) -> Packed:
-    """Pack (doc_id, tokens), one row per document, where the rows are; ``terms`` are (term, idf).
+    """Pack (doc_id, words) of ``words_joined``, one row per document, where the rows are; ``terms`` are (term, idf).
 
     Weights are word counts or, if ``scaled``, count / the document's largest count x
     idf; ``unit`` makes documents unit length.  Words not among the terms, or
@@ -112,8 +133,8 @@ def weigh_in_place(tokens: DataFrame, terms: DataFrame, scaled: bool = True, uni
     The ``max_lookup_terms`` most frequent terms are collected and sent to the tasks.
     Only words that are not among these are joined to the other terms.
     """
-    spark = tokens.sparkSession
-    tokens = tokens.select("doc_id", "tokens").where(F.size("tokens") > 0)
+    spark = texts.sparkSession
+    texts = texts.where("words IS NOT NULL")
     terms = terms.select("term", F.col("idf").cast("double").alias("idf"))
     n_terms = terms.count()
     if n_terms > max_lookup_terms:
@@ -128,7 +149,7 @@ def weigh_in_place(tokens: DataFrame, terms: DataFrame, scaled: bool = True, uni
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, idf = sent.value
         for batch in batches:
-            rows, words, places, weights, largest = _counted(batch.column("tokens"))
+            rows, words, places, weights, largest = _counted(batch.column("words"))
             ids = pc.fill_null(pc.index_in(words, value_set=names), -1).to_numpy(zero_copy_only=False)[places]
             known = np.bincount(rows[ids >= 0], minlength=batch.num_rows)
             if scaled:
@@ -143,18 +164,18 @@ def weigh_in_place(tokens: DataFrame, terms: DataFrame, scaled: bool = True, uni
 
     def others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, words, places, weights, largest = _counted(batch.column("tokens"))
+            rows, words, places, weights, largest = _counted(batch.column("words"))
             unknown = pc.is_null(pc.index_in(words, value_set=sent.value[0])).to_numpy(zero_copy_only=False)[places]
             rows, places, weights = rows[unknown], places[unknown], weights[unknown]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(rows)), words.take(pa.array(places)),
                  pa.array(weights / largest[rows] if scaled else weights)], ["doc_id", "term", "weight"])
 
-    kind = tokens.schema["doc_id"].dataType.simpleString()
-    docs = tokens.mapInArrow(packed, f"doc_id {kind}, terms array<int>, weights array<double>, known int")
+    kind = texts.schema["doc_id"].dataType.simpleString()
+    docs = texts.mapInArrow(packed, f"doc_id {kind}, terms array<int>, weights array<double>, known int")
     if n_terms > max_lookup_terms:
         weight = F.col("weight") * F.coalesce("idf", F.lit(0.0)) if scaled else F.col("weight")
-        rare = (tokens.mapInArrow(others, f"doc_id {kind}, term string, weight double")
+        rare = (texts.mapInArrow(others, f"doc_id {kind}, term string, weight double")
                 .join(vocab.where(F.col("term_id") >= max_lookup_terms), "term")
                 .select("doc_id", F.struct("term_id", weight.alias("weight")).alias("entry"))
                 .groupBy(_owner().alias("owner")).agg(F.collect_list("entry").alias("rare")))

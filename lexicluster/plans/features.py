@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from lexicluster.operators import features as feat
 from lexicluster.operators.kmeans import MAX_BROADCAST_TERMS
-from lexicluster.operators.packed import MAX_LOOKUP_TERMS, Packed, frequencies_in_place, pack, weigh_in_place
+from lexicluster.operators.packed import (MAX_LOOKUP_TERMS, SEPARATOR, Packed, documents_of_terms, frequencies_in_place, pack,
+                                          weigh_in_place, words_joined)
 from lexicluster.session import materialize
 
 FEATURE_KINDS = ("counts", "tfidf_ln", "tfidf_log10", "tfidf_ln_l2")
@@ -29,15 +30,16 @@ def pack_tokens(tokens: DataFrame, kind: str, other_terms: DataFrame | None = No
     """
     if kind not in FEATURE_KINDS:
         raise ValueError(f"unknown feature kind {kind!r}; expected one of {FEATURE_KINDS}")
-    tokens = materialize(tokens.select("doc_id", "tokens"), "tokens")
-    rows, most = (tokens.groupBy("doc_id").agg(F.count("*").alias("n"))
+    texts = materialize(words_joined(tokens), "words")
+    rows, most = (texts.groupBy("doc_id").agg(F.count("*").alias("n"))
                   .agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.max("n"), F.lit(0))).first())
     if most <= 1:
-        terms = materialize(feat.idf(feat.terms_held(tokens), rows, "10" if kind == "tfidf_log10" else "e"), "idf")
+        terms = materialize(feat.idf_of(documents_of_terms(texts), rows, "10" if kind == "tfidf_log10" else "e"), "idf")
         if other_terms is not None:
             others = other_terms.select("term").where("term IS NOT NULL").distinct()
             terms = terms.join(others, "term", "full")
-        return weigh_in_place(tokens, terms, kind != "counts", kind == "tfidf_ln_l2", max_lookup_terms)
+        return weigh_in_place(texts, terms, kind != "counts", kind == "tfidf_ln_l2", max_lookup_terms)
+    tokens = texts.select("doc_id", F.split("words", SEPARATOR).alias("tokens"))
     return pack(materialize_features(tokens.repartition("doc_id"), kind), other_terms)
 
 

@@ -16,7 +16,7 @@ from lexicluster.operators import kmeans as km
 from lexicluster.operators import models
 from lexicluster.operators import report as rep
 from lexicluster.operators import reviews as rv
-from lexicluster.operators.packed import MAX_BROADCAST_TERMS, MAX_LOOKUP_TERMS, labels, to_entries, weigh_in_place
+from lexicluster.operators.packed import MAX_BROADCAST_TERMS, MAX_LOOKUP_TERMS, labels, to_entries, weigh_in_place, words_joined
 from lexicluster.operators.prepare import kept_corpus
 from lexicluster.plans.features import materialize_features, pack_tokens
 from lexicluster.plans.jobs import LIBRARY_SEED, run_state_key, validate
@@ -88,7 +88,7 @@ def label_texts(tokens: DataFrame, model: SavedModel) -> DataFrame:
     terms = model.terms.select("term", "idf")
     n_terms = terms.count()
     if n_terms <= MAX_LOOKUP_TERMS:
-        packed = weigh_in_place(tokens.where("doc_id IS NOT NULL"), terms)
+        packed = weigh_in_place(words_joined(tokens.where("doc_id IS NOT NULL")), terms)
         found = materialize(km.nearest(packed, model.centers, ("known",)).withColumnRenamed("known", "known_terms"), "labelled")
         packed.docs.unpersist()
         return found

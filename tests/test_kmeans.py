@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lexicluster.operators import features as feat
 from lexicluster.operators import kmeans as km
 from lexicluster.operators import report as rep
-from lexicluster.operators.packed import MAX_MODEL_BYTES, MODEL_COLUMNS, pack
+from lexicluster.operators.packed import MAX_MODEL_BYTES, MODEL_COLUMNS, documents_of_terms, pack, words_joined
 from lexicluster.operators.prepare import tokenize_docs
 from lexicluster.plans.features import materialize_features, pack_tokens, term_frequencies
 
@@ -284,3 +284,8 @@ def test_rare_terms_are_never_collected(spark, kind):
     a, b = (km.kmeans(p, 3, 4, 1, max_model_bytes=size) for p, size in ((whole, MAX_MODEL_BYTES), (split, room_for_nine)))
     (x, y) = ({r.doc_id: (r.cluster_id, r.sq_dist) for r in result.assigned.collect()} for result in (a, b))
     assert x.keys() == y.keys() and all(x[i] == pytest.approx(y[i]) for i in x)
+
+
+def test_documents_of_terms_are_counted_from_joined_words(spark):
+    tokens = spark.createDataFrame([(1, ["b", "a", "b"]), (2, []), (3, ["é", "b"]), (4, None), (5, ["b"])], "doc_id long, tokens array<string>")
+    assert {r.term: r.df for r in documents_of_terms(words_joined(tokens)).collect()} == {"a": 1, "b": 3, "é": 1}
