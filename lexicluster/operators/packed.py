@@ -34,7 +34,7 @@ MAX_MODEL_BYTES = 128 << 20
 MODEL_COLUMNS = 40    # columns that MAX_MODEL_BYTES has room for
 # Terms that tasks look words up in.
 MAX_LOOKUP_TERMS = 1_000_000
-BLOCK_ENTRIES = 1 << 20    # terms of documents that are worked on at once
+BLOCK_ENTRIES = 1 << 15    # terms of documents that are worked on at once, few enough for a processor's cache
 OUTPUT_ROWS = 1 << 16
 # Rows of a table of sums that hold no term: documents and squared errors of each column.
 SIZES, ERRORS = -1, -2
