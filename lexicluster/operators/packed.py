@@ -48,6 +48,7 @@ class Packed(NamedTuple):
     docs: DataFrame     # doc_id, terms array<int>, weights array<double>; persisted
     vocab: DataFrame    # term, term_id; the terms of most documents come first
     n_terms: int
+    idf: DataFrame | None = None    # term, df, idf, where these were worked out on the way
 
 
 def pack(features: DataFrame, other_terms: DataFrame | None = None) -> Packed:

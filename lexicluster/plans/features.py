@@ -34,11 +34,11 @@ def pack_tokens(tokens: DataFrame, kind: str, other_terms: DataFrame | None = No
     rows, most = (texts.groupBy("doc_id").agg(F.count("*").alias("n"))
                   .agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.max("n"), F.lit(0))).first())
     if most <= 1:
-        terms = materialize(feat.idf_of(documents_of_terms(texts), rows, "10" if kind == "tfidf_log10" else "e"), "idf")
+        idf = terms = materialize(feat.idf_of(documents_of_terms(texts), rows, "10" if kind == "tfidf_log10" else "e"), "idf")
         if other_terms is not None:
             others = other_terms.select("term").where("term IS NOT NULL").distinct()
             terms = terms.join(others, "term", "full")
-        return weigh_in_place(texts, terms, kind != "counts", kind == "tfidf_ln_l2", max_lookup_terms)
+        return weigh_in_place(texts, terms, kind != "counts", kind == "tfidf_ln_l2", max_lookup_terms)._replace(idf=idf)
     tokens = texts.select("doc_id", F.split("words", SEPARATOR).alias("tokens"))
     return pack(materialize_features(tokens.repartition("doc_id"), kind), other_terms)
 

@@ -16,7 +16,8 @@ from lexicluster.operators import kmeans as km
 from lexicluster.operators import models
 from lexicluster.operators import report as rep
 from lexicluster.operators import reviews as rv
-from lexicluster.operators.packed import MAX_BROADCAST_TERMS, MAX_LOOKUP_TERMS, labels, to_entries, weigh_in_place, words_joined
+from lexicluster.operators.packed import (MAX_BROADCAST_TERMS, MAX_LOOKUP_TERMS, Packed, labels, to_entries,
+                                          weigh_in_place, words_joined)
 from lexicluster.operators.prepare import kept_corpus
 from lexicluster.plans.features import materialize_features, pack_tokens
 from lexicluster.plans.jobs import LIBRARY_SEED, run_state_key, validate
@@ -33,9 +34,9 @@ ITERATIONS = 20
 FIT_FORMAT = "sparse-1"
 
 
-def idf_terms(tokens: DataFrame) -> DataFrame:
-    """(term, df, idf) of a corpus, base 10."""
-    return feat.idf(feat.terms_held(tokens), feat.n_docs_of(tokens), "10")
+def idf_terms(tokens: DataFrame, packed: Packed) -> DataFrame:
+    """(term, df, idf) of a corpus, base 10; packing it has worked them out unless several rows share a doc_id."""
+    return packed.idf if packed.idf is not None else feat.idf(feat.terms_held(tokens), feat.n_docs_of(tokens), "10")
 
 
 def fit_kmeans_job(tokens: DataFrame, k: int, iterations: int, seed: int, path: str) -> tuple[DataFrame, DataFrame]:
@@ -43,7 +44,7 @@ def fit_kmeans_job(tokens: DataFrame, k: int, iterations: int, seed: int, path:
     packed = pack_tokens(tokens, "tfidf_log10")
     result = models.fit_kmeans(packed, k, iterations, seed)
     packed.docs.unpersist()
-    save_model(path, idf_terms(tokens), result.centroids)
+    save_model(path, idf_terms(tokens, packed), result.centroids)
     return result.centroids, result.assigned
 
 
@@ -59,7 +60,7 @@ def fit_bisecting_job(tokens: DataFrame, k: int, iterations: int, seed: int, pat
         [(n, None if parent < 0 else parent, names.get(n)) for n, parent in enumerate(tree.parents)],
         "node_id int, parent_id int, cluster_id int")
     # The saved centres are those of all nodes, which the way down the tree needs.
-    save_model(path, idf_terms(tokens), centers, nodes)
+    save_model(path, idf_terms(tokens, packed), centers, nodes)
     leaves = F.broadcast(nodes.where("cluster_id IS NOT NULL").select("node_id", F.col("cluster_id").alias("leaf")))
     return centers.join(leaves, F.col("cluster_id") == F.col("node_id")).select(
         F.col("leaf").alias("cluster_id"), "term", "weight"), assigned

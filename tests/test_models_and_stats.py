@@ -146,6 +146,14 @@ def test_saved_model_labels_new_texts(spark, tmp_path):
         load_model(spark, str(tmp_path / "none"))
 
 
+def test_saving_a_model_does_not_count_terms_again(spark, tmp_path, monkeypatch):
+    tokens = spark.createDataFrame([(1, ["a", "b", "b"]), (2, ["a", "c"]), (3, ["c", "d"])], "doc_id long, tokens array<string>")
+    expected = {tuple(r) for r in lm.feat.idf(lm.feat.terms_held(tokens), 3, "10").collect()}
+    monkeypatch.setattr(lm.feat, "terms_held", None)
+    lm.fit_kmeans_job(tokens, 2, 3, 1, str(tmp_path / "model"))
+    assert {tuple(r) for r in load_model(spark, str(tmp_path / "model")).terms.collect()} == expected
+
+
 def test_fewer_different_documents_than_clusters(spark):
     tokens = spark.createDataFrame([(i, [f"w{i % 3}", "same"]) for i in range(12)], "doc_id long, tokens array<string>")
     (report,) = lm.library_report(tokens, "K", 8, 5).collect()
