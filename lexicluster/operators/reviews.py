@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexicluster.functions.text import clean_text, tokenize
-from lexicluster.operators.prepare import MIN_WORDS, joined_tokens, kept_corpus
+from lexicluster.operators.prepare import MIN_WORDS, kept_lines
 
 REVIEW_COLUMNS = ("review_id", "user_id", "business_id", "stars", "useful", "funny",
                   "cool", "text", "date")
@@ -212,8 +212,7 @@ def prepared_corpus(reviews: DataFrame, more_than: int = MIN_WORDS,
                     latest: bool = True) -> DataFrame:
     """(review_id, value): latest version, cleaned, > 50 words, tokens joined by spaces."""
     rows = latest_versions(reviews, ("review_id", "text")) if latest else reviews
-    kept = kept_corpus(rows.select(F.col("review_id").alias("doc_id"), "text"), more_than, partitioned=False)
-    return joined_tokens(kept).withColumnRenamed("doc_id", "review_id")
+    return kept_lines(rows.select(F.col("review_id").alias("doc_id"), "text"), more_than).withColumnRenamed("doc_id", "review_id")
 
 
 def corpus_line_checks(lines: DataFrame, more_than: int = MIN_WORDS) -> DataFrame:

@@ -16,7 +16,7 @@ from lexicluster.operators import kmeans as km
 from lexicluster.operators import models
 from lexicluster.operators import report as rep
 from lexicluster.operators import reviews as rv
-from lexicluster.operators.packed import (MAX_BROADCAST_TERMS, MAX_LOOKUP_TERMS, Packed, labels, to_entries,
+from lexicluster.operators.packed import (MAX_BROADCAST_TERMS, MAX_LOOKUP_TERMS, Packed, labels, sent_terms, to_entries,
                                           weigh_in_place, words_joined)
 from lexicluster.operators.prepare import kept_corpus
 from lexicluster.plans.features import materialize_features, pack_tokens
@@ -90,6 +90,8 @@ def label_texts(tokens: DataFrame, model: SavedModel) -> DataFrame:
     n_terms = terms.count()
     if n_terms <= MAX_LOOKUP_TERMS:
         packed = weigh_in_place(words_joined(tokens.where("doc_id IS NOT NULL")), terms)
+        if n_terms == sent_terms(n_terms):
+            packed.docs.unpersist()    # Read in a single pass, so keeping them would only take time.
         found = materialize(km.nearest(packed, model.centers, ("known",)).withColumnRenamed("known", "known_terms"), "labelled")
         packed.docs.unpersist()
         return found

@@ -9,6 +9,7 @@ import os
 import pytest
 
 from lexicluster.operators import reviews as rv
+from lexicluster.operators.prepare import filter_min_words, kept_corpus, tokenize_docs
 from lexicluster.sources.records import REVIEW_SCHEMA, UPDATE_SCHEMA
 from lexicluster.sources.table import VersionedTable
 from lexicluster.streaming import feed as fs
@@ -137,6 +138,18 @@ def test_prepared_corpus(spark):
     assert got == {"a": "didnt stopnow " + LONG}
 
 
+def test_batches_are_cleaned_like_single_texts(spark):
+    # Made-up texts: white space at both ends, characters that vanish, letters beyond ASCII.
+    texts = [None, "", " \t\n", "...", "Didn't  it?", " \u03a3\u0391\u03a3 \u0130x ", "a\x00b\x0bc\rd\u00a0e", "- a - b -", "\U0001f355 \U00010400 \u00bd_ \u00c9\u0301",
+             "x " * 300_000, "end"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    for more_than in (-1, 0, 2):
+        expected = filter_min_words(tokenize_docs(docs), more_than).orderBy("doc_id").collect()
+        assert kept_corpus(docs, more_than, partitioned=False).orderBy("doc_id").collect() == expected
+    corpus = rv.prepared_corpus(docs.selectExpr("string(doc_id) AS review_id", "text", "timestamp'2018-01-01' AS date"))
+    assert "regexp_replace" not in corpus._jdf.queryExecution().toString()
+
+
 def test_corpus_line_checks(spark):
     lines = spark.createDataFrame(
         [(0, LONG), (1, ""), (2, "short line"), (3, "Unclean " + LONG + "."),
