@@ -68,6 +68,15 @@ def test_latest_versions(spark):
     assert got == {"r1": "new text", "r2": "keep me", "r3": "delete me"}
 
 
+@pytest.mark.parametrize("max_keys", [0, 10])
+def test_latest_versions_in_place(spark, max_keys):
+    rows = [("a", 1, "old"), ("a", 2, "new"), ("b", 1, "only"), (None, 1, "x"), (None, 3, "y"), ("c", None, "undated"), ("d", 5, None), ("d", 5, None)]
+    table = spark.createDataFrame(rows, "review_id string, date int, text string")
+    found = rv.latest_in_place(table, ("review_id", "text"), max_keys)
+    expected = rv.latest_versions(table, ("review_id", "text"))
+    assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect()))
+
+
 def test_merge_changes(spark):
     current = rv.latest_versions(_reviews(spark, BASE))
     merged = rv.merge_changes(current, _updates(spark, FEED))
